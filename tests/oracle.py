@@ -1,0 +1,53 @@
+"""Compare a Spark result with DuckDB running a job's reference SQL."""
+
+from __future__ import annotations
+
+import datetime
+import math
+from collections import Counter
+
+import duckdb
+
+TABLES = ["readers", "books", "book_ratings", "rating_feed", "census", "wanted_readers"]
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6) + 0.0
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "toArray"):
+        return tuple(_norm(float(x)) for x in v.toArray())
+    return v
+
+
+def rows_of_spark(df) -> Counter:
+    return Counter(tuple(_norm(v) for v in row) for row in df.collect())
+
+
+def rows_of_sql(con, sql: str) -> Counter:
+    return Counter(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
+
+
+def assert_same(df, con, sql: str):
+    got = rows_of_spark(df)
+    want = rows_of_sql(con, sql)
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
+        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")
