@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import cleaning, reports
+from .plans import baseline, cleaning, reports, splits
 from .sources.tables import Tables
 
 
@@ -162,3 +162,66 @@ def sql_top_books(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     clean = _clean(t)
     return reports.sql_top_books(spark, clean, cleaning.clean_books(t.books, clean))
+
+
+# Splits, codes and the item-mean baseline --------------------------------------
+
+def _split(t: Tables) -> DataFrame:
+    return splits.rating_split(_clean(t))
+
+
+def rating_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings with a repeatable 80/20 train/test label."""
+    return _split(Tables(spark, data_dir))
+
+
+def nested_rating_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 20% sample of the feature table, split again 80/20."""
+    t = Tables(spark, data_dir)
+    features = cleaning.rating_feature_table(t.readers, t.books, t.book_ratings)
+    return splits.nested_split(features).select("user_id", "isbn", "rating", "split")
+
+
+def encode_reader_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense INT codes for the readers of the clean ratings."""
+    return splits.reader_codes(_clean(Tables(spark, data_dir)))
+
+
+def encode_isbns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense INT codes for the books of the clean ratings."""
+    return splits.isbn_codes(_clean(Tables(spark, data_dir)))
+
+
+def item_mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout RMSE of predicting each book's mean training rating."""
+    return baseline.holdout_rmse(_split(Tables(spark, data_dir)))
+
+
+def per_book_mse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline's mean squared error per test book."""
+    return baseline.per_book_mse(_split(Tables(spark, data_dir)))
+
+
+def baseline_macro_mse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted mean over books of the baseline's per-book error."""
+    return baseline.macro_mse(_split(Tables(spark, data_dir)))
+
+
+def baseline_top_five_unread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five unrated clean books with the best mean rating per requested reader."""
+    t = Tables(spark, data_dir)
+    clean = _clean(t)
+    return baseline.top_unread(t.wanted_readers, cleaning.clean_books(t.books, clean), clean)
+
+
+def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each requested reader has rated, with titles."""
+    t = Tables(spark, data_dir)
+    return baseline.reading_history(t.wanted_readers, _clean(t), t.books)
+
+
+def unseen_book_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean books each requested reader has and has not rated."""
+    t = Tables(spark, data_dir)
+    clean = _clean(t)
+    return baseline.unseen_book_counts(t.wanted_readers, clean, cleaning.clean_books(t.books, clean))

@@ -109,3 +109,29 @@ def last_rows(df: DataFrame, order_by, n: int = 5) -> DataFrame:
     """Preview: the last ``n`` rows in order of ``order_by`` (largest first)."""
     return df.orderBy(*[F.col(c).desc() if isinstance(c, str) else c.desc()
                         for c in _cols(order_by)]).limit(n)
+
+
+def smallest_free_positions(taken: DataFrame, group: str, position: str, n_positions,
+                            k: int, chunk: int = 4096) -> DataFrame:
+    """For each group, the ``k`` smallest positions in 1..n_positions not in ``taken``.
+
+    ``taken`` holds distinct (group, position) pairs; groups absent from it get
+    nothing.  The answer lies within 1..k + t, where t is the number of positions
+    the group took, so exactly k + t candidate positions are generated per group
+    (in chunks, spread by (group, chunk) before expanding, so a group that took
+    millions of positions is expanded by many tasks), taken ones are removed by
+    an anti-join on the composite key, and the k smallest survivors are kept with
+    a partial group limit.  Work is linear in the size of ``taken``.
+
+    ``n_positions`` is a Column (e.g. a scalar subquery) or an int.
+    """
+    total = n_positions if isinstance(n_positions, Column) else F.lit(int(n_positions))
+    sizes = taken.groupBy(group).agg(F.count(F.lit(1)).alias("_t"))
+    limits = sizes.select(group, F.least(F.col("_t") + k, total).alias("_m")).where(F.col("_m") > 0)
+    chunks = (limits.select(group, "_m", F.explode(
+                  F.sequence(F.lit(0), F.floor((F.col("_m") - 1) / chunk).cast("long"))).alias("_c"))
+              .repartition(group, "_c"))
+    candidates = chunks.select(group, F.explode(F.sequence(
+        F.col("_c") * chunk + 1, F.least((F.col("_c") + 1) * chunk, F.col("_m")))).alias(position))
+    free = candidates.join(taken.select(group, position), [group, position], "left_anti")
+    return top_n_per_group(free, group, [F.col(position)], k)
