@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import baseline, cleaning, reports, splits
+from .plans import baseline, cleaning, income, reports, splits
 from .sources.tables import Tables
 
 
@@ -225,3 +225,74 @@ def unseen_book_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     clean = _clean(t)
     return baseline.unseen_book_counts(t.wanted_readers, clean, cleaning.clean_books(t.books, clean))
+
+
+# Income classification -----------------------------------------------------------
+
+def _census(spark: SparkSession, data_dir: str) -> DataFrame:
+    return income.load_census(spark, Tables(spark, data_dir).path("census"))
+
+
+def census_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five modelling columns of the census, trimmed, complete rows only."""
+    return income.model_input(_census(spark, data_dir))
+
+
+def census_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatable 70/30 split of the census modelling rows."""
+    return income.split(income.model_input(_census(spark, data_dir))).select("person_id", "split")
+
+
+def index_census_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender and race numbered by training frequency."""
+    return income.category_index(income.split(income.model_input(_census(spark, data_dir))))
+
+
+def index_income_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income classes numbered by training frequency (commonest is 0)."""
+    return income.label_index(income.split(income.model_input(_census(spark, data_dir))))
+
+
+def census_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and feature array per census modelling row, encoders fitted on train."""
+    return income.features_table(income.split(income.model_input(_census(spark, data_dir))))
+
+
+def income_logistic_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression: fit on train, ROC AUC on test."""
+    return income.classification_summary(spark, _census(spark, data_dir), "logistic")
+
+
+def income_tree_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One decision tree: fit on train, ROC AUC of its class-1 probability on test."""
+    return income.classification_summary(spark, _census(spark, data_dir), "tree")
+
+
+def income_forest_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 100-tree random forest: fit on train, ROC AUC on test."""
+    return income.classification_summary(spark, _census(spark, data_dir), "forest")
+
+
+def income_boosted_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-boosted trees: fit on train, ROC AUC on test."""
+    return income.classification_summary(spark, _census(spark, data_dir), "boosted")
+
+
+def compare_income_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four classifiers' AUC on one shared split and encoding."""
+    return income.compare_classifiers(spark, _census(spark, data_dir))
+
+
+def income_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test person: logistic margin, probability and predicted class."""
+    return income.logistic_scores(_census(spark, data_dir))
+
+
+def roc_auc_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC of the fixed score age + 4 * education_years."""
+    return income.fixed_score_auc(_census(spark, data_dir))
+
+
+def income_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share above the income threshold per gender and race."""
+    return income.income_rate_by_group(_census(spark, data_dir))

@@ -135,3 +135,26 @@ def smallest_free_positions(taken: DataFrame, group: str, position: str, n_posit
         F.col("_c") * chunk + 1, F.least((F.col("_c") + 1) * chunk, F.col("_m")))).alias(position))
     free = candidates.join(taken.select(group, position), [group, position], "left_anti")
     return top_n_per_group(free, group, [F.col(position)], k)
+
+
+def prefix_sum(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Add the exclusive running total of ``value_col`` in ascending ``order_col`` order.
+
+    ``order_col`` must be unique.  Rows are range-partitioned (and checkpointed
+    so the ranges are fixed), each partition sums its own rows, and partition
+    offsets - one row per partition - are broadcast.  No window spans the table.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parted = (df.repartitionByRange(n, order_col)
+                .withColumn("_part", F.spark_partition_id())
+                .checkpoint(eager=True))
+    inside = Window.partitionBy("_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = parted.withColumn("_local", F.coalesce(F.sum(value_col).over(inside), F.lit(0)))
+    totals = parted.groupBy("_part").agg(F.sum(value_col).alias("_total"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_part")
+                 .withColumn(out_col, F.col("_local") + F.col("_offset"))
+                 .drop("_part", "_local", "_offset"))
