@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import baseline, cleaning, income, reports, splits
+from .plans import baseline, cleaning, factorization, income, regression, reports, splits
+from .session import job_dir
 from .sources.tables import Tables
 
 
@@ -296,3 +297,107 @@ def roc_auc_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 def income_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share above the income threshold per gender and race."""
     return income.income_rate_by_group(_census(spark, data_dir))
+
+
+# Matrix factorization ---------------------------------------------------------------
+
+def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final factor-model settings fitted on train rows, RMSE on test rows."""
+    return factorization.holdout_rmse(spark, _split(Tables(spark, data_dir)))
+
+
+def als_sweep_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout RMSE for rank 16..36."""
+    return factorization.sweep(spark, _split(Tables(spark, data_dir)), "rank")
+
+
+def als_sweep_reg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout RMSE for six regularization values."""
+    return factorization.sweep(spark, _split(Tables(spark, data_dir)), "reg")
+
+
+def als_sweep_iters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout RMSE for 8..20 iterations."""
+    return factorization.sweep(spark, _split(Tables(spark, data_dir)), "iterations")
+
+
+def best_als_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest-error trial of each sweep, earliest on ties."""
+    split = _split(Tables(spark, data_dir))
+    trials = {name: factorization.sweep(spark, split, grid)
+              for name, grid in [("rank", "rank"), ("reg", "reg"), ("iterations", "iterations")]}
+    return factorization.best_trials(trials)
+
+
+def _final_model(t: Tables):
+    clean = _clean(t)
+    codes = factorization.Codes.of(clean)
+    coded = codes.encode(clean)
+    return factorization.fit(coded), codes, coded, clean
+
+
+def recommend_all_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five unrated books for every reader of the clean ratings."""
+    model, codes, coded, clean = _final_model(Tables(spark, data_dir))
+    return factorization.recommend_unread(model, coded, clean, codes)
+
+
+def als_factor_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final model's factor vectors under the original reader and book ids."""
+    model, codes, _, _ = _final_model(Tables(spark, data_dir))
+    return factorization.factor_table(model, codes)
+
+
+# Rating regression and model comparison -----------------------------------------
+
+def _features(t: Tables) -> DataFrame:
+    return cleaning.rating_feature_table(t.readers, t.books, t.book_ratings)
+
+
+def _nested_train(t: Tables) -> DataFrame:
+    return splits.nested_split(_features(t)).where("split = 'train'")
+
+
+def index_rating_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author, title, publisher, city and state numbered by training frequency."""
+    return regression.category_index(_nested_train(Tables(spark, data_dir)))
+
+
+def rating_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating values numbered by training frequency (the original regression label)."""
+    return regression.label_index(_nested_train(Tables(spark, data_dir)))
+
+
+def forest_rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """100-tree random forest on reader and book attributes; held-out RMSE."""
+    return regression.regression_summary(spark, splits.nested_split(_features(Tables(spark, data_dir))),
+                                         "forest")
+
+
+def boosted_rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten rounds of boosted trees on reader and book attributes; held-out RMSE."""
+    return regression.regression_summary(spark, splits.nested_split(_features(Tables(spark, data_dir))),
+                                         "boosted")
+
+
+def compare_rating_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ALS, item-mean baseline, forest and boosted trees on one shared test set."""
+    return regression.compare_models(spark, splits.rating_split(_features(Tables(spark, data_dir))))
+
+
+def recommend_unread_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole recommendation job for the requested readers; returns the published
+    recommendations (model, history and unknown readers are published beside them)."""
+    t = Tables(spark, data_dir)
+    clean = _clean(t)
+    root = job_dir(spark, "recommend_unread_books", data_dir)
+    run_dir = factorization.recommendation_job(spark, clean, cleaning.clean_books(t.books, clean),
+                                               t.wanted_readers, root)
+    return spark.read.parquet(f"{run_dir}/recommendations")
+
+
+def als_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final model saved with its dictionaries and loaded back: both scores per pair."""
+    from .sources.published import new_run
+    folder = new_run(job_dir(spark, "als_model_roundtrip", data_dir))
+    return factorization.roundtrip(spark, _clean(Tables(spark, data_dir)), folder)

@@ -20,7 +20,7 @@ def rmse_summary(rows: DataFrame, label: str, prediction: str) -> DataFrame:
                     F.sqrt(F.avg(err)).alias("rmse"))
 
 
-def rmse(scored: DataFrame, label: str, prediction: str):
+def rmse(label: str, prediction: str):
     """Root mean squared error over rows with a prediction (a Column aggregate)."""
     return F.sqrt(F.avg(squared_error(label, prediction)))
 
