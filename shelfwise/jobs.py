@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import baseline, cleaning, factorization, income, regression, reports, splits
+from .plans import (baseline, cleaning, factorization, income, publishing, regression,
+                    reports, splits)
 from .session import job_dir
 from .sources.tables import Tables
 
@@ -401,3 +402,22 @@ def als_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     from .sources.published import new_run
     folder = new_run(job_dir(spark, "als_model_roundtrip", data_dir))
     return factorization.roundtrip(spark, _clean(Tables(spark, data_dir)), folder)
+
+
+# Writing the clean tables ---------------------------------------------------------
+
+def clean_book_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole cleaning job: publish the three clean tables; returns their row counts."""
+    t = Tables(spark, data_dir)
+    run_dir = publishing.write_clean_tables(spark, t.readers, t.books, t.book_ratings,
+                                            job_dir(spark, "clean_book_dump", data_dir))
+    return publishing.clean_dump_counts(spark, run_dir)
+
+
+def write_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three clean tables as UTF-8 CSV folders; returns clean books read back."""
+    t = Tables(spark, data_dir)
+    run_dir = publishing.write_clean_tables(spark, t.readers, t.books, t.book_ratings,
+                                            job_dir(spark, "write_clean_csv", data_dir),
+                                            fmt="csv", profile=False)
+    return publishing.read_clean_books_csv(spark, run_dir)
