@@ -421,3 +421,20 @@ def write_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
                                             job_dir(spark, "write_clean_csv", data_dir),
                                             fmt="csv", profile=False)
     return publishing.read_clean_books_csv(spark, run_dir)
+
+
+# Approximate summaries --------------------------------------------------------------
+
+def approx_distinct_readers_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct readers per book among explicit ratings."""
+    return reports.approx_distinct_readers_per_book(Tables(spark, data_dir).book_ratings)
+
+
+def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of explicit ratings."""
+    return reports.approx_rating_quantiles(Tables(spark, data_dir).book_ratings)
+
+
+def approx_frequent_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books drawing at least 0.5% of explicit ratings."""
+    return reports.approx_frequent_books(Tables(spark, data_dir).book_ratings)

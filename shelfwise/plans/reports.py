@@ -319,3 +319,24 @@ SQL_TOP_BOOKS_SQL = f"""
     FROM per_book p JOIN books b ON b.isbn = p.isbn
     ORDER BY n_ratings DESC, mean_rating DESC, p.isbn LIMIT 10
 """
+
+
+# Approximate summaries of explicit ratings -----------------------------------------
+
+def approx_distinct_readers_per_book(ratings: DataFrame) -> DataFrame:
+    from ..operators.sketches import approx_distinct_per_group
+    return approx_distinct_per_group(cleaning.explicit_ratings(ratings), "isbn", "user_id",
+                                     rsd=0.02, out="readers_est")
+
+
+def approx_rating_quantiles(ratings: DataFrame) -> DataFrame:
+    from ..operators.sketches import approx_quantiles
+    return approx_quantiles(cleaning.explicit_ratings(ratings), "rating", [0.25, 0.5, 0.75, 0.9])
+
+
+def approx_frequent_books(ratings: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """Books with at least ``min_share`` of explicit ratings; counts are exact."""
+    from ..operators.sketches import heavy_hitters
+    hits = heavy_hitters(cleaning.explicit_ratings(ratings).select("isbn"), "isbn",
+                         min_share, candidate_support=min_share / 2)
+    return hits.select("isbn", F.col("n").cast("double").alias("est_count"))
