@@ -1,0 +1,71 @@
+"""Exactly-once tables fed from ``foreachBatch``.
+
+A micro-batch is applied by publishing a run folder labelled with its batch id
+(see ``sources.published``).  When Spark replays a batch after a restart, the
+committed run for that id is found and the batch is skipped, so no event is
+applied twice; a batch that failed part-way left no commit record and is
+simply redone in a fresh folder.  Nothing is deleted or rewritten in place.
+
+* an append table is the union of all committed batch runs;
+* a keyed table is its newest committed version; each batch publishes the
+  previous version merged with the batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..sources import published
+
+
+def _label(batch_id: int) -> str:
+    return f"{int(batch_id):015d}"
+
+
+def batch_applied(spark: SparkSession, root: str, batch_id: int) -> bool:
+    runs = published.committed_runs(spark, root)
+    if runs is None:
+        return False
+    return runs.where(F.col("run").startswith(f"run-{_label(batch_id)}-")).limit(1).count() > 0
+
+
+def append_batch(spark: SparkSession, root: str, batch_id: int, tables: dict[str, DataFrame]) -> None:
+    """Append one micro-batch's rows to each named table, once per batch id."""
+    if batch_applied(spark, root, batch_id):
+        return
+    published.publish(spark, root, tables, label=_label(batch_id))
+
+
+def read_appended(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """All committed batches of one append table."""
+    runs = published.committed_runs(spark, root)
+    if runs is None:
+        return spark.createDataFrame([], schema)
+    names = sorted({r["run"] for r in runs.select("run").distinct().collect()})
+    paths = [f"{root.rstrip('/')}/{run}/{name}" for run in names]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def latest_version(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    run_dir = published.latest_run(spark, root)
+    if run_dir is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{run_dir}/table")
+
+
+def merge_batch(spark: SparkSession, root: str, batch_id: int, updates: DataFrame,
+                schema: T.StructType, merge) -> None:
+    """Publish ``merge(current, updates)`` as the next version, once per batch id.
+
+    The current version is read from its files, so each version's plan stands
+    alone instead of chaining the plans of all earlier batches.
+    """
+    if batch_applied(spark, root, batch_id):
+        return
+    current = latest_version(spark, root, schema)
+    merged = merge(current, updates).select(*schema.fieldNames())
+    published.publish(spark, root, {"table": merged}, label=_label(batch_id))
