@@ -36,3 +36,27 @@ def macro_mean(per_group: DataFrame, value: str = "mse") -> DataFrame:
     return per_group.agg(F.count(F.lit(1)).alias("n_books"),
                          F.count_if(F.col(value) == 0).cast("bigint").alias("n_zero_error_books"),
                          F.avg(value).alias("macro_mse"))
+
+
+def roc_auc(scored: DataFrame, label: str, score: str, positive=1.0) -> DataFrame:
+    """One row (n_pos, n_neg, auc): exact area under the ROC curve.
+
+    The Mann-Whitney form: each positive earns the negatives scored lower plus
+    half of those tied with it.  Rows are grouped by distinct score (partial
+    aggregation), and the running count of negatives below each score is a
+    distributed prefix sum, so no step holds all scores in one task.  auc is
+    null when either class is empty.
+    """
+    from .ranking import prefix_sum
+    rows = scored.select(F.col(score).cast("double").alias("_s"),
+                         (F.col(label) == F.lit(positive)).cast("int").alias("_p"))
+    groups = rows.groupBy("_s").agg(F.sum("_p").alias("_pos"),
+                                    (F.count(F.lit(1)) - F.sum("_p")).alias("_neg"))
+    ranked = prefix_sum(groups, "_s", "_neg", "_below")
+    totals = ranked.agg(F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"),
+                        F.sum(F.col("_pos") * (F.col("_below") + 0.5 * F.col("_neg"))).alias("_wins"))
+    return totals.select(
+        F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
+        F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"),
+        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
+               F.col("_wins") / (F.col("n_pos") * F.col("n_neg"))).cast("double").alias("auc"))

@@ -16,13 +16,13 @@ from __future__ import annotations
 
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression, RandomForestClassifier)
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.ranking import frequency_index, prefix_sum
+from ..operators import metrics
+from ..operators.ranking import frequency_index
 from .splits import with_split
 
 CATEGORICAL = ["gender", "race"]
@@ -112,19 +112,8 @@ def positive_probability(scored: DataFrame) -> DataFrame:
 
 
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> float | None:
-    """Exact area under the ROC curve, equal scores counting one half.
-
-    Uses Spark's evaluator without binning, which sorts the distinct scores on
-    the cluster; None when one class is absent.
-    """
-    counts = scored.agg(F.count_if(F.col(label) == 1.0).alias("p"),
-                        F.count_if(F.col(label) != 1.0).alias("n")).first()
-    if not counts["p"] or not counts["n"]:
-        return None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label,
-                                              metricName="areaUnderROC", numBins=0)
-    return float(evaluator.evaluate(scored.select(F.col(score).cast("double").alias(score),
-                                                  F.col(label).cast("double").alias(label))))
+    """Exact ROC AUC of ``score`` for label 1.0, equal scores counting one half."""
+    return metrics.roc_auc(scored, label, score).first()["auc"]
 
 
 def fit_and_score(features: DataFrame, model: str):
@@ -178,24 +167,11 @@ def logistic_scores(census: DataFrame) -> DataFrame:
 
 
 def fixed_score_auc(census: DataFrame) -> DataFrame:
-    """AUC of the model-free score age + 4 * education_years for income '>50K'.
-
-    Computed as the Mann-Whitney statistic over score groups: each positive
-    earns the negatives with a lower score plus half of those tied with it.
-    The cumulative count of negatives runs over distinct scores only.
-    """
+    """AUC of the model-free score age + 4 * education_years for income '>50K'."""
     rows = model_input(census).select(
         (F.col("age") + 4 * F.col("education_years")).alias("score"),
-        (F.col("income") == HIGH_INCOME).cast("int").alias("pos"))
-    groups = rows.groupBy("score").agg(F.sum("pos").alias("p"),
-                                       (F.count(F.lit(1)) - F.sum("pos")).alias("n"))
-    ranked = prefix_sum(groups, "score", "n", "n_below")
-    totals = ranked.agg(F.sum("p").alias("n_pos"), F.sum("n").alias("n_neg"),
-                        F.sum(F.col("p") * (F.col("n_below") + 0.5 * F.col("n"))).alias("wins"))
-    return totals.select(
-        F.col("n_pos").cast("bigint").alias("n_pos"), F.col("n_neg").cast("bigint").alias("n_neg"),
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-               F.col("wins") / (F.col("n_pos") * F.col("n_neg"))).cast("double").alias("auc"))
+        (F.col("income") == HIGH_INCOME).cast("double").alias("label"))
+    return metrics.roc_auc(rows, "label", "score")
 
 
 def income_rate_by_group(census: DataFrame) -> DataFrame:
