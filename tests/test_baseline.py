@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from oracle import assert_same, duck
 
@@ -16,9 +18,11 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, medium_dir, name, sql):
-    assert_same(getattr(jobs, name)(spark, medium_dir), duck(medium_dir), sql)
+def test_matches_reference_sql(spark, data_root, folder, name, sql):
+    d = os.path.join(data_root, folder)
+    assert_same(getattr(jobs, name)(spark, d), duck(d), sql)
 
 
 @pytest.mark.parametrize("name,key", [("encode_reader_ids", "user_id"), ("encode_isbns", "isbn")])
