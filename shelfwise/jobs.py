@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .plans import (baseline, cleaning, factorization, income, publishing, regression,
                     reports, splits)
 from .session import job_dir
+from .sources.staging import stage
 from .sources.tables import Tables
 from .streaming import feed
 
@@ -65,6 +66,11 @@ def _clean(t: Tables) -> DataFrame:
     return cleaning.clean_ratings(t.readers, t.books, t.book_ratings)
 
 
+def _clean_staged(t: Tables) -> DataFrame:
+    """Clean ratings written once, for jobs that read them three times or more."""
+    return stage(_clean(t), "clean_ratings")
+
+
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of every input table."""
     t = Tables(spark, data_dir)
@@ -173,6 +179,10 @@ def _split(t: Tables) -> DataFrame:
     return splits.rating_split(_clean(t))
 
 
+def _split_staged(t: Tables) -> DataFrame:
+    return stage(_split(t), "rating_split")
+
+
 def rating_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ratings with a repeatable 80/20 train/test label."""
     return _split(Tables(spark, data_dir))
@@ -213,7 +223,7 @@ def baseline_macro_mse(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_top_five_unread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unrated clean books with the best mean rating per requested reader."""
     t = Tables(spark, data_dir)
-    clean = _clean(t)
+    clean = _clean_staged(t)
     return baseline.top_unread(t.wanted_readers, cleaning.clean_books(t.books, clean), clean)
 
 
@@ -305,34 +315,34 @@ def income_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final factor-model settings fitted on train rows, RMSE on test rows."""
-    return factorization.holdout_rmse(spark, _split(Tables(spark, data_dir)))
+    return factorization.holdout_rmse(spark, _split_staged(Tables(spark, data_dir)))
 
 
 def als_sweep_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout RMSE for rank 16..36."""
-    return factorization.sweep(spark, _split(Tables(spark, data_dir)), "rank")
+    return factorization.sweep(spark, _split_staged(Tables(spark, data_dir)), "rank")
 
 
 def als_sweep_reg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout RMSE for six regularization values."""
-    return factorization.sweep(spark, _split(Tables(spark, data_dir)), "reg")
+    return factorization.sweep(spark, _split_staged(Tables(spark, data_dir)), "reg")
 
 
 def als_sweep_iters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout RMSE for 8..20 iterations."""
-    return factorization.sweep(spark, _split(Tables(spark, data_dir)), "iterations")
+    return factorization.sweep(spark, _split_staged(Tables(spark, data_dir)), "iterations")
 
 
 def best_als_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest-error trial of each sweep, earliest on ties."""
-    split = _split(Tables(spark, data_dir))
+    split = _split_staged(Tables(spark, data_dir))
     trials = {name: factorization.sweep(spark, split, grid)
               for name, grid in [("rank", "rank"), ("reg", "reg"), ("iterations", "iterations")]}
     return factorization.best_trials(trials)
 
 
 def _final_model(t: Tables):
-    clean = _clean(t)
+    clean = _clean_staged(t)
     codes = factorization.Codes.of(clean)
     coded = codes.encode(clean)
     return factorization.fit(coded), codes, coded, clean
@@ -391,7 +401,7 @@ def recommend_unread_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole recommendation job for the requested readers; returns the published
     recommendations (model, history and unknown readers are published beside them)."""
     t = Tables(spark, data_dir)
-    clean = _clean(t)
+    clean = _clean_staged(t)
     root = job_dir(spark, "recommend_unread_books", data_dir)
     run_dir = factorization.recommendation_job(spark, clean, cleaning.clean_books(t.books, clean),
                                                t.wanted_readers, root)
@@ -402,7 +412,7 @@ def als_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final model saved with its dictionaries and loaded back: both scores per pair."""
     from .sources.published import new_run
     folder = new_run(job_dir(spark, "als_model_roundtrip", data_dir))
-    return factorization.roundtrip(spark, _clean(Tables(spark, data_dir)), folder)
+    return factorization.roundtrip(spark, _clean_staged(Tables(spark, data_dir)), folder)
 
 
 # Writing the clean tables ---------------------------------------------------------
