@@ -122,46 +122,43 @@ def latest_ratings(spark: SparkSession, feed: DataFrame, out_root: str) -> DataF
     """
     root = f"{out_root}/tables"
 
-    def merge(current: DataFrame, updates: DataFrame) -> DataFrame:
-        return _latest_per_pair(current.unionByName(updates))
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        updates = _latest_per_pair(batch.select(*LATEST.fieldNames()))
-        tables.merge_batch(spark, root, batch_id, updates, LATEST, merge)
+        winners = _latest_per_pair(batch.select(*LATEST.fieldNames()))
+        tables.apply_keyed(spark, root, batch_id, winners, LATEST, _latest_per_pair)
 
     run_until_caught_up(feed, apply, f"{out_root}/checkpoint")
-    return tables.latest_version(spark, root, LATEST)
+    return tables.read_keyed(spark, root, LATEST, _latest_per_pair)
 
 
 # Running totals -------------------------------------------------------------------------
 
 def _add_totals(keys: list[str], measures: list[str]):
-    def merge(current: DataFrame, updates: DataFrame) -> DataFrame:
-        both = current.unionByName(updates)
-        return both.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
-    return merge
+    """Reduce for running totals: sum each measure per key (map-side combined)."""
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+    return reduce
 
 
 def book_running_mean(spark: SparkSession, feed: DataFrame, out_root: str) -> DataFrame:
     """Per book: distinct explicit events so far and their mean rating."""
     root = f"{out_root}/tables"
-    merge = _add_totals(["isbn"], ["n_events", "sum_rating"])
+    reduce = _add_totals(["isbn"], ["n_events", "sum_rating"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         totals = batch.groupBy("isbn").agg(F.count(F.lit(1)).alias("n_events"),
                                            F.sum("rating").cast("bigint").alias("sum_rating"))
-        tables.merge_batch(spark, root, batch_id, totals, BOOK_TOTALS, merge)
+        tables.apply_keyed(spark, root, batch_id, totals, BOOK_TOTALS, reduce)
 
     stream = without_redeliveries(feed).where(F.col("rating") != 0)
     run_until_caught_up(stream, apply, f"{out_root}/checkpoint")
-    return tables.latest_version(spark, root, BOOK_TOTALS).select(
+    return tables.read_keyed(spark, root, BOOK_TOTALS, reduce).select(
         "isbn", "n_events", (F.col("sum_rating") / F.col("n_events")).cast("double").alias("mean_rating"))
 
 
 def hourly_rating_counts(spark: SparkSession, feed: DataFrame, out_root: str) -> DataFrame:
     """Per UTC hour of rated_at: distinct events, explicit ones and their mean rating."""
     root = f"{out_root}/tables"
-    merge = _add_totals(["window_start"], ["n_events", "n_explicit", "sum_explicit"])
+    reduce = _add_totals(["window_start"], ["n_events", "n_explicit", "sum_explicit"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         explicit = F.col("rating") != 0
@@ -169,10 +166,10 @@ def hourly_rating_counts(spark: SparkSession, feed: DataFrame, out_root: str) ->
                        .agg(F.count(F.lit(1)).alias("n_events"),
                             F.count_if(explicit).cast("bigint").alias("n_explicit"),
                             F.sum(F.when(explicit, F.col("rating"))).cast("bigint").alias("sum_explicit")))
-        tables.merge_batch(spark, root, batch_id, totals, HOUR_TOTALS, merge)
+        tables.apply_keyed(spark, root, batch_id, totals, HOUR_TOTALS, reduce)
 
     run_until_caught_up(without_redeliveries(feed), apply, f"{out_root}/checkpoint")
-    return tables.latest_version(spark, root, HOUR_TOTALS).select(
+    return tables.read_keyed(spark, root, HOUR_TOTALS, reduce).select(
         "window_start", "n_events", "n_explicit",
         (F.col("sum_explicit") / F.col("n_explicit")).cast("double").alias("mean_explicit"))
 

@@ -6,29 +6,39 @@ committed run for that id is found and the batch is skipped, so no event is
 applied twice; a batch that failed part-way left no commit record and is
 simply redone in a fresh folder.  Nothing is deleted or rewritten in place.
 
-* an append table is the union of all committed batch runs;
-* a keyed table is its newest committed version; each batch publishes the
-  previous version merged with the batch.
+* An append table is the union of all committed batch runs.
+* A keyed table is merged on read: each batch appends only its per-key
+  changes (``delta``), and every ``compact_every``-th batch also writes a
+  ``snapshot`` folding the previous snapshot and the deltas since.  Reading
+  reduces the newest snapshot plus the later deltas.  A batch therefore costs
+  work in proportion to the batch, and the whole table is rewritten only once
+  per ``compact_every`` batches.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources import published
 
+COMPACT_EVERY = 10
+
 
 def _label(batch_id: int) -> str:
     return f"{int(batch_id):015d}"
 
 
 def batch_applied(spark: SparkSession, root: str, batch_id: int) -> bool:
-    runs = published.committed_runs(spark, root)
-    if runs is None:
+    """Whether a committed run for this batch id exists (reads only its own record)."""
+    try:
+        found = spark.read.schema("run STRING").json(
+            f"{root.rstrip('/')}/run-{_label(batch_id)}-*/{published.MARKER}")
+    except AnalysisException:
         return False
-    return runs.where(F.col("run").startswith(f"run-{_label(batch_id)}-")).limit(1).count() > 0
+    return found.limit(1).count() > 0
 
 
 def append_batch(spark: SparkSession, root: str, batch_id: int, tables: dict[str, DataFrame]) -> None:
@@ -38,34 +48,49 @@ def append_batch(spark: SparkSession, root: str, batch_id: int, tables: dict[str
     published.publish(spark, root, tables, label=_label(batch_id))
 
 
-def read_appended(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """All committed batches of one append table."""
+def _runs_with(spark: SparkSession, root: str, table: str) -> list[str]:
     runs = published.committed_runs(spark, root)
     if runs is None:
-        return spark.createDataFrame([], schema)
-    names = sorted({r["run"] for r in runs.select("run").distinct().collect()})
-    paths = [f"{root.rstrip('/')}/{run}/{name}" for run in names]
+        return []
+    return sorted(r["run"] for r in runs.where(F.col("table_name") == table).select("run").distinct().collect())
+
+
+def read_appended(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """All committed batches of one append table."""
+    paths = [f"{root.rstrip('/')}/{run}/{name}" for run in _runs_with(spark, root, name)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
-def latest_version(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    run_dir = published.latest_run(spark, root)
-    if run_dir is None:
+def _unreduced(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The newest snapshot and every delta committed after it, not yet reduced."""
+    snapshots = _runs_with(spark, root, "snapshot")
+    base = snapshots[-1] if snapshots else ""
+    paths = ([f"{root.rstrip('/')}/{base}/snapshot"] if base else []) + \
+            [f"{root.rstrip('/')}/{run}/delta" for run in _runs_with(spark, root, "delta") if run > base]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{run_dir}/table")
+    return spark.read.schema(schema).parquet(*paths)
 
 
-def merge_batch(spark: SparkSession, root: str, batch_id: int, updates: DataFrame,
-                schema: T.StructType, merge) -> None:
-    """Publish ``merge(current, updates)`` as the next version, once per batch id.
+def read_keyed(spark: SparkSession, root: str, schema: T.StructType, reduce) -> DataFrame:
+    """Current state of a keyed table: ``reduce`` over snapshot and later deltas."""
+    return reduce(_unreduced(spark, root, schema)).select(*schema.fieldNames())
 
-    The current version is read from its files, so each version's plan stands
-    alone instead of chaining the plans of all earlier batches.
+
+def apply_keyed(spark: SparkSession, root: str, batch_id: int, delta: DataFrame,
+                schema: T.StructType, reduce, compact_every: int = COMPACT_EVERY) -> None:
+    """Record one batch's per-key changes, once per batch id, compacting periodically.
+
+    ``reduce`` folds any mix of snapshot and delta rows into one row per key;
+    it must give the same result however the rows are grouped into batches.
     """
     if batch_applied(spark, root, batch_id):
         return
-    current = latest_version(spark, root, schema)
-    merged = merge(current, updates).select(*schema.fieldNames())
-    published.publish(spark, root, {"table": merged}, label=_label(batch_id))
+    delta = delta.select(*schema.fieldNames())
+    tables = {"delta": delta}
+    if (int(batch_id) + 1) % compact_every == 0:
+        tables["snapshot"] = reduce(_unreduced(spark, root, schema).unionByName(delta)) \
+            .select(*schema.fieldNames())
+    published.publish(spark, root, tables, label=_label(batch_id))

@@ -3,6 +3,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from oracle import assert_same, duck
 
 from shelfwise import jobs
@@ -60,9 +61,23 @@ def test_resume_after_stop_loses_and_repeats_nothing(spark, data_root, job, sql)
 def test_replayed_batch_is_skipped(spark, small_dir):
     from shelfwise.streaming import tables
     root = os.path.join(tempfile.mkdtemp(prefix="merge-"), "t")
-    rows = Tables(spark, small_dir).rating_feed.select(*feed.LATEST.fieldNames())
-    merge = lambda cur, upd: feed._latest_per_pair(cur.unionByName(upd))
-    tables.merge_batch(spark, root, 0, rows, feed.LATEST, merge)
-    first = tables.latest_version(spark, root, feed.LATEST).count()
-    tables.merge_batch(spark, root, 0, rows.limit(3), feed.LATEST, merge)
-    assert tables.latest_version(spark, root, feed.LATEST).count() == first
+    rows = Tables(spark, small_dir).rating_feed.select("isbn", F.lit(1).cast("bigint").alias("n_events"),
+                                                       F.col("rating").cast("bigint").alias("sum_rating"))
+    reduce = feed._add_totals(["isbn"], ["n_events", "sum_rating"])
+    tables.apply_keyed(spark, root, 0, rows, feed.BOOK_TOTALS, reduce)
+    first = sorted(tables.read_keyed(spark, root, feed.BOOK_TOTALS, reduce).collect())
+    tables.apply_keyed(spark, root, 0, rows, feed.BOOK_TOTALS, reduce)
+    assert sorted(tables.read_keyed(spark, root, feed.BOOK_TOTALS, reduce).collect()) == first
+
+
+def test_compaction_keeps_totals(spark, small_dir):
+    from shelfwise.streaming import tables
+    root = os.path.join(tempfile.mkdtemp(prefix="compact-"), "t")
+    rows = Tables(spark, small_dir).rating_feed.select("isbn", F.lit(1).cast("bigint").alias("n_events"),
+                                                       F.col("rating").cast("bigint").alias("sum_rating"))
+    reduce = feed._add_totals(["isbn"], ["n_events", "sum_rating"])
+    parts = rows.randomSplit([1.0] * 7, seed=3)
+    for batch_id, part in enumerate(parts):
+        tables.apply_keyed(spark, root, batch_id, part, feed.BOOK_TOTALS, reduce, compact_every=3)
+    got = sorted(tables.read_keyed(spark, root, feed.BOOK_TOTALS, reduce).collect())
+    assert got == sorted(reduce(rows).collect())
