@@ -495,3 +495,14 @@ def stream_hourly_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def late_arrival_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of rating time: events, late arrivals and the worst delay."""
     return feed.late_arrival_summary(Tables(spark, data_dir).rating_feed)
+
+
+def stream_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined feed events per reason, after the ingest stream has caught up."""
+    stream_ratings_ingest(spark, data_dir)
+    return feed.quarantine_report(spark, job_dir(spark, "stream_ratings_ingest", data_dir))
+
+
+def reader_activity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readers and clean ratings per power-of-two band of history size."""
+    return reports.reader_activity_bands(_clean(Tables(spark, data_dir)))

@@ -340,3 +340,28 @@ def approx_frequent_books(ratings: DataFrame, min_share: float = 0.005) -> DataF
     hits = heavy_hitters(cleaning.explicit_ratings(ratings).select("isbn"), "isbn",
                          min_share, candidate_support=min_share / 2)
     return hits.select("isbn", F.col("n").cast("double").alias("est_count"))
+
+
+def reader_activity_bands(clean: DataFrame) -> DataFrame:
+    """Readers and clean ratings per band of history size.
+
+    A reader's band is the smallest power of two at least their number of
+    distinct rated books (1, 2, 4, 8, ...); the recommendation search widens
+    its fetch by the same bands, so this table sizes that work.
+    """
+    per_reader = clean.groupBy("user_id").agg(F.count_distinct("isbn").alias("n_books"),
+                                              F.count(F.lit(1)).alias("n_rows"))
+    band = F.when(F.col("n_books") <= 1, F.lit(1)).otherwise(
+        F.pow(F.lit(2), F.ceil(F.log2(F.col("n_books").cast("double")))).cast("bigint"))
+    return (per_reader.groupBy(band.cast("bigint").alias("band"))
+                      .agg(F.count(F.lit(1)).alias("n_readers"),
+                           F.sum("n_rows").cast("bigint").alias("n_ratings")))
+
+
+READER_ACTIVITY_BANDS_SQL = f"""
+    WITH r AS (SELECT user_id, COUNT(DISTINCT isbn) AS n_books, COUNT(*) AS n_rows
+               FROM ({cleaning.CLEAN_RATINGS_SQL}) c GROUP BY user_id)
+    SELECT CAST(CASE WHEN n_books <= 1 THEN 1 ELSE pow(2, ceil(log2(n_books))) END AS BIGINT) AS band,
+           COUNT(*) AS n_readers, CAST(SUM(n_rows) AS BIGINT) AS n_ratings
+    FROM r GROUP BY 1
+"""

@@ -86,6 +86,14 @@ def quarantined(spark: SparkSession, out_root: str) -> DataFrame:
     return tables.read_appended(spark, f"{out_root}/tables", "quarantine", QUARANTINE)
 
 
+def quarantine_report(spark: SparkSession, out_root: str) -> DataFrame:
+    """Quarantined events per reason, with the distinct readers and books named."""
+    return (quarantined(spark, out_root).groupBy("reason")
+            .agg(F.count(F.lit(1)).alias("n_events"),
+                 F.count_distinct("user_id").alias("n_readers"),
+                 F.count_distinct("isbn").alias("n_books")))
+
+
 # Clean feed -------------------------------------------------------------------------
 
 def clean_feed(spark: SparkSession, feed: DataFrame, readers: DataFrame, books: DataFrame,
@@ -206,6 +214,18 @@ def _clean_feed_sql():
 
 STREAM_CLEAN_FEED_SQL = _clean_feed_sql()
 
+STREAM_QUARANTINE_REPORT_SQL = """
+    WITH e AS (
+        SELECT DISTINCT feed_id, user_id, isbn,
+               user_id IN (SELECT user_id FROM readers) AS known_reader,
+               isbn IN (SELECT isbn FROM books) AS known_book
+        FROM rating_feed WHERE rating <> 0)
+    SELECT CASE WHEN NOT known_reader AND NOT known_book THEN 'unknown_reader_and_book'
+                WHEN NOT known_reader THEN 'unknown_reader' ELSE 'unknown_book' END AS reason,
+           COUNT(*) AS n_events, COUNT(DISTINCT user_id) AS n_readers, COUNT(DISTINCT isbn) AS n_books
+    FROM e WHERE NOT (known_reader AND known_book) GROUP BY 1
+"""
+
 STREAM_LATEST_RATING_UPSERT_SQL = """
     SELECT user_id, isbn, rating, rated_at, feed_id FROM (
         SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id, isbn ORDER BY rated_at DESC, feed_id DESC) AS n

@@ -25,6 +25,7 @@ CASES = [
     ("duplicate_rating_report", reports.DUPLICATE_RATING_REPORT_SQL),
     ("orphan_rating_report", reports.ORPHAN_RATING_REPORT_SQL),
     ("sql_top_books", reports.SQL_TOP_BOOKS_SQL),
+    ("reader_activity_bands", reports.READER_ACTIVITY_BANDS_SQL),
 ]
 
 

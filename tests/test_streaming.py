@@ -16,6 +16,7 @@ CASES = [
     ("stream_book_running_mean", feed.STREAM_BOOK_RUNNING_MEAN_SQL),
     ("stream_hourly_rating_counts", feed.STREAM_HOURLY_RATING_COUNTS_SQL),
     ("late_arrival_summary", feed.LATE_ARRIVAL_SUMMARY_SQL),
+    ("stream_quarantine_report", feed.STREAM_QUARANTINE_REPORT_SQL),
 ]
 
 
