@@ -11,9 +11,10 @@ Rules (kept from the original workload on purpose):
 * clean ratings are explicit ratings of usable readers and books; clean readers
   and books are the usable ones that keep at least one clean rating.
 
-The reference order prunes five times in a loop; four semi-joins give the same
-tables: filter readers and books by their own predicates, semi-join ratings to
-both, then semi-join each back to the surviving ratings.  The back joins use
+Pruning the three tables against each other step by step takes five passes;
+four semi-joins give the same tables: filter readers and books by their own
+predicates, semi-join ratings to both, then semi-join each back to the
+surviving ratings.  The back joins use
 the *distinct* keys of the clean ratings, which map-side aggregation collapses
 before the shuffle, so one reader holding a tenth of all rows costs one row per
 map task rather than a skewed partition.
@@ -112,7 +113,7 @@ def rating_feature_table(readers: DataFrame, books: DataFrame, ratings: DataFram
     return table.na.drop().where(F.col("city") != "")
 
 
-# Reference SQL (DuckDB, over views readers, books, book_ratings) -----------------
+# Expected results as DuckDB SQL, over views readers, books, book_ratings --------
 
 USABLE_READERS_SQL = """
     SELECT user_id, age, city, state, country

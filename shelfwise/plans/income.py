@@ -189,7 +189,7 @@ def describe_schema(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "position INT, column_name STRING, data_type STRING")
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------------
+# Expected results as DuckDB SQL -------------------------------------------------
 
 CENSUS_MODEL_INPUT_SQL = """
     SELECT person_id, age, trim(race) AS race, trim(gender) AS gender, education_years,

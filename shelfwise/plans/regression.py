@@ -116,7 +116,7 @@ def compare_models(spark: SparkSession, split_rows: DataFrame) -> DataFrame:
     return spark.createDataFrame(out, "model STRING, n_test BIGINT, n_common BIGINT, rmse DOUBLE")
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------------
+# Expected results as DuckDB SQL -------------------------------------------------
 
 def _train_sql():
     from .cleaning import RATING_FEATURE_TABLE_SQL

@@ -197,7 +197,7 @@ def sql_top_books(spark: SparkSession, clean: DataFrame, books_clean: DataFrame,
                            clean_ratings=clean, clean_books=books_clean)
 
 
-# Reference SQL (DuckDB) -----------------------------------------------------------
+# Expected results as DuckDB SQL -------------------------------------------------
 
 ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS n_rows FROM {t}"

@@ -51,7 +51,7 @@ def isbn_codes(clean: DataFrame) -> DataFrame:
     return dense_codes(clean, "isbn")
 
 
-# Reference SQL (DuckDB) -------------------------------------------------------------
+# Expected results as DuckDB SQL -------------------------------------------------
 
 def bucket_sql(seed: str, *keys: str) -> str:
     text = " || '|' || ".join([f"'{seed}'"] + [f"CAST({k} AS VARCHAR)" for k in keys])

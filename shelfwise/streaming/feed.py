@@ -195,7 +195,7 @@ def late_arrival_summary(feed: DataFrame, late_after_s: int = 3600) -> DataFrame
                        F.max(delay).cast("double").alias("max_delay_s")))
 
 
-# Reference SQL (DuckDB) for the final state of each stream --------------------------------
+# Expected final state of each stream as DuckDB SQL ------------------------------
 
 STREAM_RATINGS_INGEST_SQL = """
     SELECT DISTINCT feed_id, user_id, isbn, rating, rated_at, received_at FROM rating_feed

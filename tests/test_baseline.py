@@ -1,7 +1,7 @@
 import os
 
 import pytest
-from oracle import assert_same, duck
+from duck_sql import assert_same, duck
 
 from shelfwise import jobs
 from shelfwise.plans import baseline, splits
@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, name, sql):
+def test_matches_duckdb_sql(spark, data_root, folder, name, sql):
     d = os.path.join(data_root, folder)
     assert_same(getattr(jobs, name)(spark, d), duck(d), sql)
 

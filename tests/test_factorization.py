@@ -1,5 +1,5 @@
 import pytest
-from oracle import assert_same, duck
+from duck_sql import assert_same, duck
 from pyspark.sql import functions as F
 
 from shelfwise import jobs
@@ -71,7 +71,7 @@ def test_sweep_settings_and_counts(spark, small_dir):
     ("index_rating_categories", regression.INDEX_RATING_CATEGORIES_SQL),
     ("rating_label_index", regression.RATING_LABEL_INDEX_SQL),
 ])
-def test_indexes_match_reference_sql(spark, medium_dir, name, sql):
+def test_indexes_match_duckdb_sql(spark, medium_dir, name, sql):
     assert_same(getattr(jobs, name)(spark, medium_dir), duck(medium_dir), sql)
 
 

@@ -1,6 +1,6 @@
 import os
 
-from oracle import assert_same, duck
+from duck_sql import assert_same, duck
 
 from shelfwise import jobs
 from shelfwise.plans import cleaning

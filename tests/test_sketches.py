@@ -1,7 +1,7 @@
 import os
 
 import pytest
-from oracle import duck
+from duck_sql import duck
 
 from shelfwise import jobs
 

@@ -4,7 +4,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
-from oracle import assert_same, duck
+from duck_sql import assert_same, duck
 
 from shelfwise import jobs
 from shelfwise.sources.tables import Tables
@@ -21,7 +21,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_final_state_matches_reference_sql(spark, medium_dir, name, sql):
+def test_final_state_matches_duckdb_sql(spark, medium_dir, name, sql):
     assert_same(getattr(jobs, name)(spark, medium_dir), duck(medium_dir), sql)
 
 
