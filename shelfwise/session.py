@@ -81,13 +81,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+# Version of the output folder layout; a change in how jobs lay out their
+# output or stream state moves them to a fresh folder instead of resuming an
+# incompatible one.
+LAYOUT_VERSION = "v2"
+
+
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Stable output folder of one job over one input folder.
 
     Reruns over the same input land in the same folder, so a rerun publishes a
-    new version beside the old one (see ``sources.published``).
+    new version beside the old one (see ``sources.published``) and a stream
+    resumes from its checkpoint.
     """
     path = os.path.normpath(data_dir)
     digest = hashlib.sha1(path.encode("utf-8")).hexdigest()[:10]
     tag = f"{os.path.basename(path) or 'data'}-{digest}"
-    return f"{shared_dir(spark)}/shelfwise/{job}/{tag}"
+    return f"{shared_dir(spark)}/shelfwise-{LAYOUT_VERSION}/{job}/{tag}"
