@@ -56,27 +56,34 @@ def split(rows: DataFrame) -> DataFrame:
     return with_split(rows, ["person_id"], 70, "1", test_low=False)
 
 
-def category_index(split_rows: DataFrame) -> DataFrame:
+def train_index(split_rows: DataFrame) -> DataFrame:
+    """Gender, race and income numbered by training frequency, in one pass."""
     train = split_rows.where(F.col("split") == "train")
-    return frequency_index(train, CATEGORICAL)
+    return frequency_index(train, CATEGORICAL + ["income"])
 
 
-def label_index(split_rows: DataFrame) -> DataFrame:
-    train = split_rows.where(F.col("split") == "train")
-    return (frequency_index(train, ["income"])
-            .select(F.col("category").alias("income"), "n_train",
-                    F.col("idx").cast("double").alias("label")))
+def category_index(split_rows: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    index = train_index(split_rows) if index is None else index
+    return index.where(F.col("column_name").isin(*CATEGORICAL))
+
+
+def label_index(split_rows: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    index = train_index(split_rows) if index is None else index
+    return (index.where(F.col("column_name") == "income")
+                 .select(F.col("category").alias("income"), "n_train",
+                         F.col("idx").cast("double").alias("label")))
 
 
 def encoded(split_rows: DataFrame) -> DataFrame:
     """Rows with category indices and label; rows with a value unseen in train drop."""
-    cats = category_index(split_rows)
+    index = train_index(split_rows)
+    cats = category_index(split_rows, index)
     out = split_rows
     for c in CATEGORICAL:
         idx = cats.where(F.col("column_name") == c).select(
             F.col("category").alias(c), F.col("idx").cast("double").alias(f"{c}_idx"))
         out = out.join(idx, c)
-    return out.join(label_index(split_rows).select("income", "label"), "income")
+    return out.join(label_index(split_rows, index).select("income", "label"), "income")
 
 
 def featurize(split_rows: DataFrame) -> DataFrame:
