@@ -57,6 +57,15 @@ def run_until_caught_up(stream: DataFrame, apply_batch, checkpoint: str) -> None
     query.awaitTermination()
 
 
+def keys_in_batch(dimension: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The dimension's keys that occur in the batch.
+
+    The batch's distinct keys are the small side of a semi-join, so the large
+    dimension is scanned (its key column only) but never shuffled for a batch.
+    """
+    return dimension.select(key).join(batch.select(key).distinct(), key, "left_semi")
+
+
 # Ingest: accepted ratings and quarantine ----------------------------------------------
 
 def ingest(spark: SparkSession, feed: DataFrame, readers: DataFrame, books: DataFrame,
@@ -65,10 +74,10 @@ def ingest(spark: SparkSession, feed: DataFrame, readers: DataFrame, books: Data
     ``accepted``; events naming an unknown reader or book go to ``quarantine``
     with a reason.  Returns the accepted table."""
     root = f"{out_root}/tables"
-    known_readers = readers.select("user_id", F.lit(True).alias("_reader"))
-    known_books = books.select("isbn", F.lit(True).alias("_book"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        known_readers = keys_in_batch(readers, batch, "user_id").withColumn("_reader", F.lit(True))
+        known_books = keys_in_batch(books, batch, "isbn").withColumn("_book", F.lit(True))
         flagged = batch.join(known_readers, "user_id", "left").join(known_books, "isbn", "left")
         accepted = flagged.where(F.col("_reader") & F.col("_book")).select(*RATING_FEED.fieldNames())
         reason = (F.when(F.col("_reader").isNull() & F.col("_book").isNull(), "unknown_reader_and_book")
@@ -104,7 +113,8 @@ def clean_feed(spark: SparkSession, feed: DataFrame, readers: DataFrame, books:
     ok_books = cleaning.usable_books(books).select("isbn")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        passed = (batch.join(ok_books, "isbn", "left_semi").join(ok_readers, "user_id", "left_semi")
+        passed = (batch.join(keys_in_batch(ok_books, batch, "isbn"), "isbn", "left_semi")
+                       .join(keys_in_batch(ok_readers, batch, "user_id"), "user_id", "left_semi")
                        .select(*CLEAN_FEED.fieldNames()))
         tables.append_batch(spark, root, batch_id, {"clean": passed})
 
