@@ -26,3 +26,29 @@ def test_csv_round_trip_equals_clean_books(spark, medium_dir):
 def test_csv_round_trip_on_odd_rows(spark, data_root):
     odd = os.path.join(data_root, "odd")
     assert_same(jobs.write_clean_csv(spark, odd), duck(odd), cleaning.CLEAN_BOOKS_SQL)
+
+
+def test_uncommitted_run_is_never_read(spark, tmp_path):
+    from shelfwise.sources import published
+    root = str(tmp_path / "tables")
+    first = spark.createDataFrame([(1, "a")], "id INT, v STRING")
+    run = published.publish(spark, root, {"t": first})
+    # A later run that stopped before its commit record was written.
+    partial = published.new_run(root)
+    spark.createDataFrame([(2, "b")], "id INT, v STRING").write.parquet(f"{partial}/t")
+    assert published.latest_run(spark, root) == run
+    assert published.read_latest(spark, root, "t").collect() == first.collect()
+
+
+def test_inferred_csv_schema(spark, tmp_path):
+    from shelfwise.plans.income import describe_schema
+    from shelfwise.sources import files
+    # Made-up rows for the test; text keeps its leading space.
+    rows = spark.createDataFrame([(90000000001, 39, " Male", None), (90000000002, None, " ?", " >50K")],
+                                 "person_id BIGINT, age INT, gender STRING, income STRING")
+    path = str(tmp_path / "census.csv")
+    files.write_csv(rows, path)
+    back = files.read_csv_inferred(spark, path)
+    assert [(r["column_name"], r["data_type"]) for r in describe_schema(back).orderBy("position").collect()] == [
+        ("person_id", "BIGINT"), ("age", "INT"), ("gender", "STRING"), ("income", "STRING")]
+    assert sorted(back.collect(), key=lambda r: r["person_id"]) == sorted(rows.collect(), key=lambda r: r["person_id"])
