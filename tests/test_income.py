@@ -56,3 +56,10 @@ def test_logistic_scores_follow_margin(spark, medium_dir):
 def test_classifier_quality(spark, medium_dir, name):
     row = getattr(jobs, name)(spark, medium_dir).first()
     assert row["n_test"] >= 1000 and row["auc"] > 0.80
+
+
+def test_compare_classifiers_quality(spark, medium_dir):
+    rows = jobs.compare_income_classifiers(spark, medium_dir).collect()
+    assert sorted(r["model"] for r in rows) == ["boosted", "forest", "logistic", "tree"]
+    assert len({r["n_test"] for r in rows}) == 1 and rows[0]["n_test"] >= 1000
+    assert all(r["auc"] > 0.80 for r in rows)
