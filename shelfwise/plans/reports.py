@@ -123,7 +123,7 @@ def publisher_rating_summary(books_clean: DataFrame, clean: DataFrame) -> DataFr
     return (joined.groupBy("publisher")
                   .agg(F.count(F.lit(1)).alias("n_books"),
                        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_ratings"),
-                       (F.sum("s") / F.sum("n")).cast("double").alias("mean_rating")))
+                       F.when(F.sum("n") > 0, F.sum("s") / F.sum("n")).cast("double").alias("mean_rating")))
 
 
 def age_band_rating_stats(readers_clean: DataFrame, clean: DataFrame) -> DataFrame:
@@ -133,7 +133,7 @@ def age_band_rating_stats(readers_clean: DataFrame, clean: DataFrame) -> DataFra
     return (joined.groupBy("band")
                   .agg(F.count(F.lit(1)).alias("n_readers"),
                        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_ratings"),
-                       (F.sum("s") / F.sum("n")).cast("double").alias("mean_rating")))
+                       F.when(F.sum("n") > 0, F.sum("s") / F.sum("n")).cast("double").alias("mean_rating")))
 
 
 def duplicate_rating_report(ratings: DataFrame) -> DataFrame:

@@ -189,7 +189,8 @@ def hourly_rating_counts(spark: SparkSession, feed: DataFrame, out_root: str) ->
     run_until_caught_up(without_redeliveries(feed), apply, f"{out_root}/checkpoint")
     return tables.read_keyed(spark, root, HOUR_TOTALS, reduce).select(
         "window_start", "n_events", "n_explicit",
-        (F.col("sum_explicit") / F.col("n_explicit")).cast("double").alias("mean_explicit"))
+        F.when(F.col("n_explicit") > 0, F.col("sum_explicit") / F.col("n_explicit"))
+         .cast("double").alias("mean_explicit"))
 
 
 # Batch report -----------------------------------------------------------------------------
