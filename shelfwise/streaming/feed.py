@@ -200,7 +200,9 @@ def late_arrival_summary(feed: DataFrame, late_after_s: int = 3600) -> DataFrame
     after rating, and the largest delay in seconds (fractions kept)."""
     events = feed.dropDuplicates(["feed_id"])
     delay = (F.unix_micros("received_at") - F.unix_micros("rated_at")) / F.lit(1_000_000.0)
-    return (events.groupBy(F.to_date("rated_at").alias("rated_date"))
+    # Days since the epoch in UTC, whatever the session's time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("rated_at") / F.lit(86_400_000_000)).cast("int"))
+    return (events.groupBy(utc_day.alias("rated_date"))
                   .agg(F.count(F.lit(1)).alias("n_events"),
                        F.count_if(delay > late_after_s).cast("bigint").alias("n_late"),
                        F.max(delay).cast("double").alias("max_delay_s")))
@@ -251,7 +253,7 @@ STREAM_BOOK_RUNNING_MEAN_SQL = """
 """
 
 STREAM_HOURLY_RATING_COUNTS_SQL = """
-    SELECT date_trunc('hour', rated_at) AS window_start, COUNT(*) AS n_events,
+    SELECT to_timestamp(floor(epoch(rated_at) / 3600) * 3600) AS window_start, COUNT(*) AS n_events,
            COUNT(*) FILTER (WHERE rating <> 0) AS n_explicit,
            AVG(rating) FILTER (WHERE rating <> 0) AS mean_explicit
     FROM (SELECT DISTINCT feed_id, rating, rated_at FROM rating_feed) e
@@ -259,7 +261,7 @@ STREAM_HOURLY_RATING_COUNTS_SQL = """
 """
 
 LATE_ARRIVAL_SUMMARY_SQL = """
-    SELECT CAST(rated_at AS DATE) AS rated_date, COUNT(*) AS n_events,
+    SELECT CAST(timezone('UTC', rated_at) AS DATE) AS rated_date, COUNT(*) AS n_events,
            COUNT(*) FILTER (WHERE epoch_us(received_at) - epoch_us(rated_at) > 3600000000) AS n_late,
            MAX((epoch_us(received_at) - epoch_us(rated_at)) / 1000000.0) AS max_delay_s
     FROM (SELECT DISTINCT feed_id, rated_at, received_at FROM rating_feed) e

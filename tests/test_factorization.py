@@ -53,6 +53,7 @@ def test_roundtrip_scores_equal(spark, small_dir):
 
 
 def test_best_trial_is_sweep_minimum(spark):
+    # Made-up trial results with a tie for the lowest error.
     rows = [(1, 16, 0.1, 10, 5, 1.5), (2, 20, 0.1, 10, 5, 1.2), (3, 24, 0.1, 10, 5, 1.2),
             (4, 28, 0.1, 10, 5, 1.9)]
     schema = "trial INT, rank INT, reg DOUBLE, iterations INT, n_scored BIGINT, rmse DOUBLE"
