@@ -38,7 +38,7 @@ def load_census(spark: SparkSession, path: str) -> DataFrame:
     A CSV file is read with a header and inferred column types; a Parquet file
     carries its own types.
     """
-    if path.lower().endswith(".csv") or "/csv" in path.lower():
+    if path.rstrip("/").lower().endswith(".csv"):
         return spark.read.csv(path, header=True, inferSchema=True, escape='"')
     return spark.read.parquet(path)
 
