@@ -52,3 +52,20 @@ def test_inferred_csv_schema(spark, tmp_path):
     assert [(r["column_name"], r["data_type"]) for r in describe_schema(back).orderBy("position").collect()] == [
         ("person_id", "BIGINT"), ("age", "INT"), ("gender", "STRING"), ("income", "STRING")]
     assert sorted(back.collect(), key=lambda r: r["person_id"]) == sorted(rows.collect(), key=lambda r: r["person_id"])
+
+
+def test_published_clean_tables_have_no_orphans(spark, medium_dir):
+    from shelfwise.session import job_dir
+    from shelfwise.sources import published
+    jobs.clean_book_dump(spark, medium_dir)
+    run = published.latest_run(spark, job_dir(spark, "clean_book_dump", medium_dir))
+    readers = spark.read.parquet(f"{run}/clean_readers")
+    books = spark.read.parquet(f"{run}/clean_books")
+    ratings = spark.read.parquet(f"{run}/clean_ratings")
+    assert ratings.join(readers, "user_id", "left_anti").count() == 0
+    assert ratings.join(books, "isbn", "left_anti").count() == 0
+    assert readers.join(ratings, "user_id", "left_anti").count() == 0
+    assert books.join(ratings, "isbn", "left_anti").count() == 0
+    assert ratings.where("rating = 0 OR rating IS NULL").count() == 0
+    profile = spark.read.parquet(f"{run}/missing_values")
+    assert profile.count() == 14
