@@ -37,30 +37,56 @@ def label_index(train: DataFrame) -> DataFrame:
                     F.col("idx").cast("double").alias("label")))
 
 
-def encode(rows: DataFrame, index: DataFrame) -> DataFrame:
-    """Add ``<column>_idx`` for every categorical column; rows with an unseen value drop."""
+INVALID = ("skip", "keep", "error")
+
+
+def encode(rows: DataFrame, index: DataFrame, invalid: str = "skip") -> DataFrame:
+    """Add ``<column>_idx`` for every categorical column.
+
+    A value unseen in training drops its row (``skip``), takes the index one past
+    the column's last category (``keep``; the one-hot encoder gives it its own
+    slot), or fails the job with a count of such rows (``error``).
+    """
+    if invalid not in INVALID:
+        raise ValueError(f"invalid must be one of {INVALID}")
     out = rows
+    sizes = index.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")) if invalid == "keep" else None
     for c in CATEGORICAL:
         idx = index.where(F.col("column_name") == c).select(
             F.col("category").alias(c), F.col("idx").cast("double").alias(f"{c}_idx"))
-        out = out.join(idx, c)
+        if invalid == "skip":
+            out = out.join(idx, c)
+        else:
+            out = out.join(idx, c, "left")
+            if invalid == "keep":
+                extra = sizes.where(F.col("column_name") == c).select("n").scalar().cast("double")
+                out = out.withColumn(f"{c}_idx", F.coalesce(F.col(f"{c}_idx"), extra))
+    if invalid == "error":
+        unseen = out.where(F.greatest(*[F.col(f"{c}_idx").isNull().cast("int") for c in CATEGORICAL]) == 1).count()
+        if unseen:
+            raise ValueError(f"{unseen} rows carry a category unseen in training")
     return out
 
 
 class FeatureEncoder:
-    """Category numbering, one-hot encoding and assembly fitted on training rows."""
+    """Category numbering, one-hot encoding and assembly fitted on training rows.
+
+    ``invalid`` says what happens to a value unseen in training (see ``encode``).
+    """
 
-    def __init__(self, train: DataFrame):
+    def __init__(self, train: DataFrame, invalid: str = "skip"):
+        self.invalid = invalid
         self.index = category_index(train)
         coded = encode(train, self.index)
         self.one_hot = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                                      outputCols=[f"{c}_vec" for c in CATEGORICAL],
-                                     dropLast=True).fit(coded)
+                                     dropLast=True,
+                                     handleInvalid="keep" if invalid == "keep" else "error").fit(coded)
         self.assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC,
                                          outputCol="features")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        coded = encode(rows, self.index)
+        coded = encode(rows, self.index, self.invalid)
         return self.assembler.transform(self.one_hot.transform(coded)) \
                    .withColumn("label", F.col("rating").cast("double"))
 

@@ -171,3 +171,20 @@ def test_relational_helpers(spark):
     split = relational.weighted_split(spark.range(2000), ["id"], [0.7, 0.3], ["train", "test"])
     share = split.where("split = 'train'").count() / 2000
     assert 0.65 < share < 0.75
+
+
+def test_unseen_categories_skip_keep_error(spark):
+    from shelfwise.plans import regression
+    cols = "user_id BIGINT, isbn STRING, rating INT, age INT, city STRING, state STRING, country STRING, " \
+           "title STRING, author STRING, year INT, publisher STRING"
+    # Made-up feature rows: two titles in training, a third one only in test.
+    train = spark.createDataFrame([(1, "A", 8, 30, "c", "s", "usa", "t1", "a", 1990, "p"),
+                                   (2, "B", 6, 40, "c", "s", "usa", "t2", "a", 1991, "p")], cols)
+    test = spark.createDataFrame([(3, "C", 7, 50, "c", "s", "usa", "t3", "a", 1992, "p"),
+                                  (4, "A", 9, 20, "c", "s", "usa", "t1", "a", 1990, "p")], cols)
+    assert regression.FeatureEncoder(train).transform(test).count() == 1
+    kept = regression.FeatureEncoder(train, invalid="keep").transform(test).orderBy("user_id").collect()
+    assert len(kept) == 2 and kept[0]["title_idx"] == 2.0
+    assert kept[0]["features"].size == kept[1]["features"].size
+    with pytest.raises(ValueError, match="1 rows"):
+        regression.FeatureEncoder(train, invalid="error").transform(test)
