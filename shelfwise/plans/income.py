@@ -113,9 +113,13 @@ LEARNERS = {
 }
 
 
-def positive_probability(scored: DataFrame) -> DataFrame:
-    """Add ``score``: the predicted probability of label 1.0 (never leaf counts)."""
-    return scored.withColumn("score", vector_to_array("probability")[1])
+def positive_probability(scored: DataFrame, column: str = "probability") -> DataFrame:
+    """Add ``score``: by default the predicted probability of label 1.0.
+
+    ``column='rawPrediction'`` scores by the raw output instead, which for a
+    single tree is its leaf's class counts and ranks rows poorly.
+    """
+    return scored.withColumn("score", vector_to_array(column)[1])
 
 
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> float | None:
@@ -123,22 +127,23 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> fl
     return metrics.roc_auc(scored, label, score).first()["auc"]
 
 
-def fit_and_score(features: DataFrame, model: str):
+def fit_and_score(features: DataFrame, model: str, score_column: str = "probability"):
     """Fit one learner on train rows; return the model and its scored test rows."""
     train = features.where(F.col("split") == "train")
     test = features.where(F.col("split") == "test")
     fitted = LEARNERS[model]().fit(train)
-    scored = positive_probability(fitted.transform(test))
+    scored = positive_probability(fitted.transform(test), score_column)
     return fitted, scored
 
 
-def classification_summary(spark: SparkSession, census: DataFrame, model: str) -> DataFrame:
-    """One row (n_train, n_test, auc) for one learner."""
+def classification_summary(spark: SparkSession, census: DataFrame, model: str,
+                           score_column: str = "probability") -> DataFrame:
+    """One row (n_train, n_test, auc) for one learner, scored by ``score_column``."""
     features = featurize(split(model_input(census))).persist()
     try:
         counts = features.groupBy().agg(F.count_if(F.col("split") == "train").alias("n_train"),
                                         F.count_if(F.col("split") == "test").alias("n_test")).first()
-        _, scored = fit_and_score(features, model)
+        _, scored = fit_and_score(features, model, score_column)
         auc = roc_auc(scored)
     finally:
         features.unpersist()

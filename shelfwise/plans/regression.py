@@ -97,8 +97,25 @@ LEARNERS = {
 }
 
 
-def regression_summary(spark: SparkSession, split_rows: DataFrame, model: str) -> DataFrame:
-    """Fit one tree learner on train rows; (n_train, n_test, n_scored, rmse) on test rows."""
+def with_indexed_label(rows: DataFrame, train: DataFrame) -> DataFrame:
+    """Replace ``label`` by the rating's training-frequency index (0 = commonest).
+
+    Test ratings never seen in training drop.  Errors are then in index units,
+    not rating units; the rating itself is the default label.
+    """
+    labels = label_index(train).select("rating", F.col("label").alias("_indexed"))
+    return rows.join(labels, "rating").withColumn("label", F.col("_indexed")).drop("_indexed")
+
+
+def regression_summary(spark: SparkSession, split_rows: DataFrame, model: str,
+                       label: str = "rating") -> DataFrame:
+    """Fit one tree learner on train rows; (n_train, n_test, n_scored, rmse) on test rows.
+
+    ``label='indexed'`` trains on the rating's frequency index instead of the
+    rating (see ``with_indexed_label``).
+    """
+    if label not in ("rating", "indexed"):
+        raise ValueError("label must be 'rating' or 'indexed'")
     rows = split_rows.persist()
     try:
         train = rows.where(F.col("split") == "train")
@@ -106,8 +123,11 @@ def regression_summary(spark: SparkSession, split_rows: DataFrame, model: str) -
         counts = rows.agg(F.count_if(F.col("split") == "train").alias("n_train"),
                           F.count_if(F.col("split") == "test").alias("n_test")).first()
         encoder = FeatureEncoder(train)
-        fitted = LEARNERS[model]().fit(encoder.transform(train))
-        scored = fitted.transform(encoder.transform(test))
+        train_x, test_x = encoder.transform(train), encoder.transform(test)
+        if label == "indexed":
+            train_x, test_x = with_indexed_label(train_x, train), with_indexed_label(test_x, train)
+        fitted = LEARNERS[model]().fit(train_x)
+        scored = fitted.transform(test_x)
         row = scored.agg(F.count(F.lit(1)).alias("n"), rmse("label", "prediction").alias("r")).first()
     finally:
         rows.unpersist()

@@ -93,3 +93,10 @@ def test_compare_rating_models_shares_rows(spark, medium_dir):
     from shelfwise.plans import splits
     n_test = splits.rating_split(features).where(F.col("split") == "test").count()
     assert rows[0]["n_test"] == n_test and split is not None
+
+
+def test_indexed_label_option(spark, medium_dir):
+    from shelfwise.plans import splits
+    split = splits.nested_split(jobs.rating_feature_table(spark, medium_dir))
+    row = regression.regression_summary(spark, split, "boosted", label="indexed").first()
+    assert row["n_scored"] > 0 and row["rmse"] >= 0

@@ -63,3 +63,12 @@ def test_compare_classifiers_quality(spark, medium_dir):
     assert sorted(r["model"] for r in rows) == ["boosted", "forest", "logistic", "tree"]
     assert len({r["n_test"] for r in rows}) == 1 and rows[0]["n_test"] >= 1000
     assert all(r["auc"] > 0.80 for r in rows)
+
+
+def test_tree_scored_by_raw_output(spark, medium_dir):
+    from shelfwise.plans import income
+    census = income.load_census(spark, os.path.join(medium_dir, "census.parquet"))
+    raw = income.classification_summary(spark, census, "tree", score_column="rawPrediction").first()
+    prob = jobs.income_tree_auc(spark, medium_dir).first()
+    assert (raw["n_train"], raw["n_test"]) == (prob["n_train"], prob["n_test"])
+    assert 0.0 <= raw["auc"] <= 1.0
