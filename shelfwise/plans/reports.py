@@ -240,7 +240,8 @@ RATING_DISTRIBUTION_SQL = """
 """
 
 RATING_QUARTILES_SQL = " UNION ALL ".join(
-    f"SELECT {p} AS p, quantile_cont(rating, {p}) AS value FROM book_ratings WHERE rating IS NOT NULL"
+    f"SELECT CAST({p} AS DOUBLE) AS p, quantile_cont(rating, {p}) AS value FROM book_ratings "
+    f"WHERE rating IS NOT NULL"
     for p in (0.25, 0.5, 0.75))
 
 FIRST_ROWS_SQL = """
