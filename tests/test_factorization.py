@@ -58,7 +58,7 @@ def test_best_trial_is_sweep_minimum(spark):
             (4, 28, 0.1, 10, 5, 1.9)]
     schema = "trial INT, rank INT, reg DOUBLE, iterations INT, n_scored BIGINT, rmse DOUBLE"
     best = factorization.best_trials({"rank": spark.createDataFrame(rows, schema)}).collect()
-    assert [(r["sweep"], r["trial"], r["rmse"]) for r in best] == [("rank", 2, 1.2)]
+    assert [tuple(r) for r in best] == [("rank", 2, 20, 0.1, 10, 1.2)]
 
 
 def test_sweep_settings_and_counts(spark, small_dir):
@@ -100,3 +100,14 @@ def test_indexed_label_option(spark, medium_dir):
     split = splits.nested_split(jobs.rating_feature_table(spark, medium_dir))
     row = regression.regression_summary(spark, split, "boosted", label="indexed").first()
     assert row["n_scored"] > 0 and row["rmse"] >= 0
+
+
+def test_best_trial_on_real_sweeps(spark, small_dir):
+    best = {r["sweep"]: r for r in jobs.best_als_trial(spark, small_dir).collect()}
+    grids = {"rank": "rank", "reg": "reg", "iterations": "iterations"}
+    for sweep, grid in grids.items():
+        settings = factorization.sweep_settings(grid)
+        row = best[sweep]
+        assert (row["rank"], row["reg"], row["iterations"]) == settings[row["trial"] - 1]
+    trials = jobs.als_sweep_rank(spark, small_dir).collect()
+    assert best["rank"]["rmse"] == min(r["rmse"] for r in trials)
