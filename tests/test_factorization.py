@@ -111,3 +111,23 @@ def test_best_trial_on_real_sweeps(spark, small_dir):
         assert (row["rank"], row["reg"], row["iterations"]) == settings[row["trial"] - 1]
     trials = jobs.als_sweep_rank(spark, small_dir).collect()
     assert best["rank"]["rmse"] == min(r["rmse"] for r in trials)
+
+
+def test_recommendation_job_publishes_everything(spark, small_dir):
+    from shelfwise.session import job_dir
+    from shelfwise.sources import published
+    recs = jobs.recommend_unread_books(spark, small_dir).collect()
+    run = published.latest_run(spark, job_dir(spark, "recommend_unread_books", small_dir))
+    clean = jobs.clean_ratings(spark, small_dir).collect()
+    wanted = {r["user_id"] for r in spark.read.parquet(f"{small_dir}/wanted_readers.parquet").collect()}
+    rated = {(r["user_id"], r["isbn"]) for r in clean}
+    known = {r["user_id"] for r in clean}
+    assert {r["user_id"] for r in recs} == wanted & known
+    assert not any((r["user_id"], r["isbn"]) in rated for r in recs)
+    assert all(r["score"] >= 0 for r in recs)
+    missing = {r["user_id"] for r in spark.read.parquet(f"{run}/readers_without_ratings").collect()}
+    assert missing == wanted - known
+    history = spark.read.parquet(f"{run}/reading_history")
+    assert history.count() == sum(1 for r in clean if r["user_id"] in wanted)
+    model, codes = factorization.load(spark, f"{run}/model")
+    assert model.rank == 32 and codes.readers.count() == len(known)
