@@ -42,14 +42,6 @@ def build_session(master: str | None = None, app_name: str = "shelfwise",
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, if the session names one."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    return spark.conf.get("spark.checkpoint.dir", None) or None
-
-
 def shared_dir(spark: SparkSession) -> str:
     """Root folder for job outputs and lineage cuts, on storage every executor sees.
 
