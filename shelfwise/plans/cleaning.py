@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import location_parts, starts_with_ascii_letter, whole_int
+from ..operators.relational import keep_matching
 
 COUNTRY = "usa"
 
@@ -73,15 +74,13 @@ def clean_ratings(readers: DataFrame, books: DataFrame, ratings: DataFrame,
 
 def clean_readers(readers: DataFrame, clean: DataFrame, country: str = COUNTRY) -> DataFrame:
     """Usable readers with at least one clean rating (``clean`` = clean ratings)."""
-    rated = clean.select("user_id").distinct()
-    return (usable_readers(readers, country).join(rated, "user_id", "left_semi")
+    return (keep_matching(usable_readers(readers, country), clean, "user_id")
             .select("user_id", "age", "city", "state", "country"))
 
 
 def clean_books(books: DataFrame, clean: DataFrame) -> DataFrame:
     """Usable books with at least one clean rating, raw columns unchanged."""
-    rated = clean.select("isbn").distinct()
-    return usable_books(books).join(rated, "isbn", "left_semi").select(*books.columns)
+    return keep_matching(usable_books(books), clean, "isbn").select(*books.columns)
 
 
 def clean_tables(readers: DataFrame, books: DataFrame, ratings: DataFrame,

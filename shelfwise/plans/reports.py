@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import location_parts
 from ..operators import profile
 from ..operators.ranking import first_rows, last_rows, top_n, top_n_per_group
+from ..operators.relational import drop_matching, keep_matching
 from . import cleaning
 
 
@@ -155,15 +156,13 @@ def orphan_rating_report(readers: DataFrame, books: DataFrame, ratings: DataFram
     join those counts, not the raw rows.
     """
     per_user = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    unknown_reader = (per_user.join(readers.select("user_id"), "user_id", "left_anti")
-                      .agg(F.sum("n").alias("n_rows")))
+    unknown_reader = drop_matching(per_user, readers, "user_id").agg(F.sum("n").alias("n_rows"))
     per_isbn = ratings.groupBy("isbn").agg(F.count(F.lit(1)).alias("n"))
     catalogue = books.select("isbn")
-    unknown = per_isbn.join(catalogue, "isbn", "left_anti")
+    unknown = drop_matching(per_isbn, catalogue, "isbn")
     unknown_book = unknown.agg(F.sum("n").alias("n_rows"))
-    fixable = (unknown.withColumn("isbn", F.upper(F.trim("isbn")))
-                      .join(catalogue, "isbn", "left_semi")
-                      .agg(F.sum("n").alias("n_rows")))
+    fixable = (keep_matching(unknown.withColumn("isbn", F.upper(F.trim("isbn"))), catalogue, "isbn")
+               .agg(F.sum("n").alias("n_rows")))
     parts = [unknown_reader.select(F.lit("unknown_reader").alias("reason"), "n_rows"),
              unknown_book.select(F.lit("unknown_book").alias("reason"), "n_rows"),
              fixable.select(F.lit("book_if_normalized").alias("reason"), "n_rows")]
