@@ -63,11 +63,13 @@ def train_index(split_rows: DataFrame) -> DataFrame:
 
 
 def category_index(split_rows: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """(column_name, category, n_train, idx) for gender and race."""
     index = train_index(split_rows) if index is None else index
     return index.where(F.col("column_name").isin(*CATEGORICAL))
 
 
 def label_index(split_rows: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """(income, n_train, label): the commonest training class gets label 0.0."""
     index = train_index(split_rows) if index is None else index
     return (index.where(F.col("column_name") == "income")
                  .select(F.col("category").alias("income"), "n_train",
