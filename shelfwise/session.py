@@ -79,6 +79,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 LAYOUT_VERSION = "v2"
 
 
+OUTPUT_DIR_CONF = "spark.shelfwise.output.dir"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where jobs publish their tables and keep stream checkpoints.
+
+    The session setting ``spark.shelfwise.output.dir`` when given, otherwise the
+    shared folder (:func:`shared_dir`).  Lineage cuts always use the shared
+    checkpoint folder.
+    """
+    configured = spark.conf.get(OUTPUT_DIR_CONF, None)
+    return configured.rstrip("/") if configured else shared_dir(spark)
+
+
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Stable output folder of one job over one input folder.
 
@@ -89,4 +103,4 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     path = os.path.normpath(data_dir)
     digest = hashlib.sha1(path.encode("utf-8")).hexdigest()[:10]
     tag = f"{os.path.basename(path) or 'data'}-{digest}"
-    return f"{shared_dir(spark)}/shelfwise-{LAYOUT_VERSION}/{job}/{tag}"
+    return f"{output_root(spark)}/shelfwise-{LAYOUT_VERSION}/{job}/{tag}"
