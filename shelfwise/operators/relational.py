@@ -80,19 +80,26 @@ def filter_prefix_pattern(df: DataFrame, col: str, pattern: str = "[a-zA-Z]") ->
 
 # Joins ----------------------------------------------------------------------------------
 
-def keep_matching(df: DataFrame, other: DataFrame, key) -> DataFrame:
+def _keys_of(other: DataFrame, keys: list[str], dedupe: bool) -> DataFrame:
+    side = other.select(*keys)
+    return side.distinct() if dedupe else side
+
+
+def keep_matching(df: DataFrame, other: DataFrame, key, dedupe: bool = True) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``other``, never duplicated.
 
-    The other side is reduced to its distinct keys first; map-side combining
-    makes a hot key one row per task before the shuffle.
+    With ``dedupe`` the other side is reduced to its distinct keys first, so a
+    key repeated there (a heavy reader in the ratings) is one row per map task
+    before the shuffle; turn it off when the other side's keys are unique.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.join(other.select(*keys).distinct(), keys, "left_semi")
+    return df.join(_keys_of(other, keys, dedupe), keys, "left_semi")
 
 
-def drop_matching(df: DataFrame, other: DataFrame, key) -> DataFrame:
+def drop_matching(df: DataFrame, other: DataFrame, key, dedupe: bool = True) -> DataFrame:
+    """Rows of ``df`` whose key does not occur in ``other`` (see ``keep_matching``)."""
     keys = [key] if isinstance(key, str) else list(key)
-    return df.join(other.select(*keys).distinct(), keys, "left_anti")
+    return df.join(_keys_of(other, keys, dedupe), keys, "left_anti")
 
 
 def denormalize(ratings: DataFrame, items: DataFrame, users: DataFrame,

@@ -156,12 +156,14 @@ def orphan_rating_report(readers: DataFrame, books: DataFrame, ratings: DataFram
     join those counts, not the raw rows.
     """
     per_user = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    unknown_reader = drop_matching(per_user, readers, "user_id").agg(F.sum("n").alias("n_rows"))
+    # Reader ids and isbns are unique in their catalogues: no dedupe needed.
+    unknown_reader = drop_matching(per_user, readers, "user_id", dedupe=False).agg(F.sum("n").alias("n_rows"))
     per_isbn = ratings.groupBy("isbn").agg(F.count(F.lit(1)).alias("n"))
     catalogue = books.select("isbn")
-    unknown = drop_matching(per_isbn, catalogue, "isbn")
+    unknown = drop_matching(per_isbn, catalogue, "isbn", dedupe=False)
     unknown_book = unknown.agg(F.sum("n").alias("n_rows"))
-    fixable = (keep_matching(unknown.withColumn("isbn", F.upper(F.trim("isbn"))), catalogue, "isbn")
+    fixable = (keep_matching(unknown.withColumn("isbn", F.upper(F.trim("isbn"))), catalogue, "isbn",
+                             dedupe=False)
                .agg(F.sum("n").alias("n_rows")))
     parts = [unknown_reader.select(F.lit("unknown_reader").alias("reason"), "n_rows"),
              unknown_book.select(F.lit("unknown_book").alias("reason"), "n_rows"),
