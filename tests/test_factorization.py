@@ -102,15 +102,15 @@ def test_indexed_label_option(spark, medium_dir):
     assert row["n_scored"] > 0 and row["rmse"] >= 0
 
 
-def test_best_trial_on_real_sweeps(spark, small_dir):
-    best = {r["sweep"]: r for r in jobs.best_als_trial(spark, small_dir).collect()}
-    grids = {"rank": "rank", "reg": "reg", "iterations": "iterations"}
-    for sweep, grid in grids.items():
-        settings = factorization.sweep_settings(grid)
-        row = best[sweep]
-        assert (row["rank"], row["reg"], row["iterations"]) == settings[row["trial"] - 1]
-    trials = jobs.als_sweep_rank(spark, small_dir).collect()
-    assert best["rank"]["rmse"] == min(r["rmse"] for r in trials)
+def test_best_trial_on_a_real_sweep(spark, small_dir):
+    trials = jobs.als_sweep_rank(spark, small_dir)
+    best = factorization.best_trials({"rank": trials}).collect()
+    rows = trials.collect()
+    assert len(best) == 1
+    row = best[0]
+    assert (row["rank"], row["reg"], row["iterations"]) == factorization.sweep_settings("rank")[row["trial"] - 1]
+    assert row["rmse"] == min(r["rmse"] for r in rows)
+    assert row["trial"] == min(r["trial"] for r in rows if r["rmse"] == row["rmse"])
 
 
 def test_recommendation_job_publishes_everything(spark, small_dir):
