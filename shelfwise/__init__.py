@@ -10,7 +10,8 @@ The package is a set of plain functions over ``pyspark.sql.DataFrame``:
 * ``plans``     - the jobs: cleaning, reports, splits, item-mean baseline, matrix
                   factorization, rating regression and income classification.
 * ``streaming`` - Structured Streaming jobs over the rating feed.
-* ``jobs``      - one function per named job, taking ``(spark, data_dir)``.
+* ``jobs``      - one function per named job, taking ``(spark, data_dir)``;
+                  ``python -m shelfwise`` runs any of them from the command line.
 """
 
 __all__ = ["functions", "jobs", "operators", "plans", "sources", "streaming"]
