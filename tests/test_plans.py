@@ -39,3 +39,9 @@ def test_rating_filter_reaches_scan(spark, small_dir):
 def test_top_n_limits_before_shuffle(spark, small_dir):
     plan = jobs.top_books_per_country(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("name", LAZY_JOBS)
+def test_no_cross_products(spark, small_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, plan
