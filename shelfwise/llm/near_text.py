@@ -10,11 +10,12 @@ probability equal to their similarity, with Chernoff-style concentration over th
 Texts that agree in one of ``BANDS`` bands of bins are candidates.  At a similarity of
 0.85 a pair misses every band with probability 7e-8, at 0.8 with 1.4e-5.
 
-Texts with equal shingle sets are one class throughout, so copies never meet in pairs.
-Within a band's bucket, classes are compared with a few hubs first; classes that are
-already connected need no more comparing, and the number of hubs grows from pass to
-pass until it covers the bucket.  So a large group of near copies costs a few
-comparisons for each member, and still no link that would join two groups is lost.
+Texts with equal shingle sets are one class throughout, so copies never meet.  The classes
+of all buckets with the same smallest member form one canopy, which holds every two that
+share a bucket, mostly once.  A canopy is dealt into blocks, and every two blocks meet in
+one tile, which counts all shared shingles by matrix products.  A tile reports only the
+smallest class that each one reaches, never pairs, so a large group of near copies costs
+some rows for each member and no task holds more than two blocks of it.
 """
 
 from __future__ import annotations
@@ -28,15 +29,15 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from ..sources.staging import stage
-from .components import connected_components
-from .words import NOT_SPACE, Texts, distinct, joined, mix, shingles, slices, sums
+from .components import connected_components, least_members
+from .words import NOT_SPACE, Texts, distinct, mix, shingles, slices, sums
 
 WIDTH = 5
 BAND_ROWS = 5
 BANDS = 28
 BINS = BANDS * BAND_ROWS
-FIRST_HUBS = 4
-MORE_HUBS = 8
+BLOCK = 256
+COLUMNS = 8192            # shingles in one matrix product
 
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -92,22 +93,73 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id BIGINT, n_shingles BIGINT, mark BIGINT, mark2 BIGINT, bands ARRAY<BIGINT>")
 
 
-def confirm(pairs: DataFrame, percent: int) -> DataFrame:
-    """The (a, b, text_a, text_b) rows whose sets have 100 * shared >= percent * united."""
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles every two of these sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    often = count > 1
+    owner, column = owner[often[column]], (np.cumsum(often) - 1)[column[often[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), dtype=np.float64)
+    for first in range(0, int(often.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        held = np.zeros((len(sets), min(COLUMNS, int(often.sum()) - first)), dtype=np.float32)
+        held[owner[part], column[part] - first] = 1
+        shared += held @ held.T
+    return shared
+
+
+def tile_links(nodes: np.ndarray, first: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """The smallest class that each one of a tile reaches; ``first`` marks the lower block."""
+    sizes = np.array([len(x) for x in sets])
+    shared = shared_counts(sets)
+    linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+    if first.all():
+        return least_members(linked, nodes, nodes)[0]
+    least = np.empty_like(nodes)
+    least[first], least[~first] = least_members(linked[np.ix_(first, ~first)], nodes[first], nodes[~first])
+    return least
+
+
+def compare_tiles(rows: DataFrame, percent: int) -> DataFrame:
+    """Edges (a, b) of a forest over the links of each tile.
+
+    ``rows`` has canopy, low, high, block, node and text, and is dealt and sorted by the
+    first three, so a tile's rows follow each other.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = np.zeros(len(batch), dtype=bool)
-            for row in range(0, len(batch), 64):  # bounds the fingerprints held at once
-                part = batch.slice(row, 64)
-                left, right = (
-                    [v[o[i]:o[i + 1]] for texts in slices(part.column(c))
-                     for v, o in [shingle_sets(texts)] for i in range(len(texts))] for c in (2, 3))
-                for i, (x, y) in enumerate(zip(left, right)):
-                    shared = len(x) + len(y) - len(np.union1d(x, y))
-                    linked[row + i] = 100 * shared >= percent * (len(x) + len(y) - shared)
-            yield batch.select(["a", "b"]).filter(pa.array(linked))
+        held: list[pa.RecordBatch] = []
+
+        def finish(table: pa.Table) -> pa.RecordBatch:
+            keys = np.stack([table.column(i).to_numpy() for i in range(3)])
+            cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+            nodes, first = table.column(4).to_numpy(), table.column(3).to_numpy() == keys[1]
+            sets = [v[a:b] for texts in slices(table.column(5).combine_chunks())
+                    for v, o in [shingle_sets(texts)] for a, b in zip(o, o[1:])]
+            least = nodes.copy()
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(nodes)]):
+                if b > a + 1:
+                    least[a:b] = tile_links(nodes[a:b], first[a:b], sets[a:b], percent)
+            moved = least != nodes
+            return pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(least[moved])], names=["a", "b"])
 
-    return pairs.mapInArrow(run, "a BIGINT, b BIGINT")
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK):
+                part = batch.slice(at, BLOCK)
+                keys = np.stack([part.column(i).to_numpy() for i in range(3)])
+                own = np.flatnonzero((keys != keys[:, -1:]).any(axis=0))
+                last = int(own[-1]) + 1 if len(own) else 0  # where the tile that may go on begins
+                if held and (last or any(held[-1].column(i)[-1] != part.column(i)[0] for i in range(3))):
+                    yield finish(pa.Table.from_batches([*held, part.slice(0, last)]))
+                    held = []
+                elif last:
+                    yield finish(pa.Table.from_batches([part.slice(0, last)]))
+                held.append(part.slice(last))
+        if held:
+            yield finish(pa.Table.from_batches(held))
+
+    return rows.mapInArrow(run, "a BIGINT, b BIGINT")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -128,40 +180,22 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     filled = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = filled.groupBy(*marks).agg(F.min("doc_id").alias("node")).checkpoint()
 
-    placed = (filled.join(classes.select("node", *marks), marks).where("doc_id = node").dropDuplicates(["node", "mark"])
-                    .select("node", "n_shingles", F.explode("bands").alias("bucket")))
-    crowded = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = placed.join(crowded, "bucket").withColumn(
-        "turn", F.pmod(F.xxhash64("node", "bucket"), F.col("n"))).checkpoint()
-    texts = stage(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
-
-    links = groups = None
-    done, hubs = 0, FIRST_HUBS
-    while not members.isEmpty():
-        if groups is not None:
-            members = members.drop("component").join(groups, members["node"] == groups["of"], "left").drop("of")
-        else:
-            members = members.withColumn("component", F.lit(None).cast("long"))
-        members = members.withColumn("component", F.coalesce("component", "node")).where(F.col("turn") >= done)
-        hub = members.where(F.col("turn") < hubs).alias("h")
-        other = members.alias("o")
-        pairs = (hub.join(other, "bucket")
-                    .where("h.component <> o.component AND (o.turn >= {0} OR h.node < o.node)".format(hubs))
-                    .where(f"100 * least(h.n_shingles, o.n_shingles) >= {percent} * greatest(h.n_shingles, o.n_shingles)")
-                    .select(F.least("h.node", "o.node").alias("a"), F.greatest("h.node", "o.node").alias("b"))
-                    .distinct())
-        sides = [texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"]
-        found = confirm(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b"),
-                        percent).checkpoint()
-        links = found if links is None else links.union(found)
-        groups = connected_components(links).withColumnRenamed("node", "of")
-        done, hubs = hubs, hubs * MORE_HUBS
-        members = members.where(F.col("n") > done).checkpoint()
-
-    grouped = classes.withColumn("component_id", F.col("node"))
-    if groups is not None:
-        grouped = (classes.join(groups, classes["node"] == groups["of"], "left")
-                          .withColumn("component_id", F.coalesce("component", "node")))
+    placed = (filled.join(classes, marks).where("doc_id = node").dropDuplicates(["node", "mark"])
+                    .select("node", F.explode("bands").alias("bucket")))
+    crowded = placed.groupBy("bucket").agg(F.min("node").alias("canopy"), F.count("*").alias("n")).where("n > 1")
+    members = placed.join(crowded, "bucket").select("canopy", "node").distinct().checkpoint()
+    sizes = members.groupBy("canopy").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    tiles = (members.join(sizes, "canopy")
+                    .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+                    .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+                    .select("canopy", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                            "block", "node"))
+    tile = ["canopy", "low", "high"]
+    rows_of_tiles = (tiles.join(docs.withColumnRenamed("doc_id", "node"), "node")
+                          .select(*tile, "block", "node", "text").repartition(*tile).sortWithinPartitions(*tile))
+    groups = connected_components(compare_tiles(rows_of_tiles, percent)).withColumnRenamed("node", "of")
+    grouped = (classes.join(groups, classes["node"] == groups["of"], "left")
+                      .withColumn("component_id", F.coalesce("component", "node")))
     out = rows.drop("bands").join(grouped.select("component_id", *marks), marks, "left")
     component = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("component_id")), F.col("doc_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
-from .components import connected_components
+from .components import connected_components, least_members
 
 BLOCK = 2048
 SLAB = 256
@@ -53,21 +53,6 @@ def links(rows: Rounded, columns: Rounded, threshold: float) -> np.ndarray:
     return out
 
 
-def least_members(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest id that each row and column reaches along the links."""
-    rows, columns = rows.copy(), columns.copy()
-    none = np.iinfo(np.int64).max
-    r, c = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-    inner = linked[np.ix_(r, c)]
-    while len(r):
-        lower = np.minimum(rows[r], np.where(inner, columns[c], none).min(axis=1))
-        across = np.minimum(columns[c], np.where(inner, lower[:, None], none).min(axis=0))
-        if (lower == rows[r]).all() and (across == columns[c]).all():
-            break
-        rows[r], columns[c] = lower, across
-    return rows, columns
-
-
 def near_vectors(vectors: DataFrame, threshold: float = 0.93, key: str = "vec_id",
                  vector: str = "embedding", label: str = "label") -> DataFrame:
     """Group vectors of a label whose cosine is at least ``threshold``, directly or by way of others.
