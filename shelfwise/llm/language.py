@@ -177,8 +177,9 @@ def identify_language(docs: DataFrame, network: ByteNetwork | None, text: str =
     """Add ``lang_pred`` and ``score`` (its probability) to every row, by its whole text alone.
 
     A null or empty text, or one without any letter, is ``und`` with score 0; so is every text
-    without a network.  All given columns stay; none may be named like the new ones.
+    without a network.  All given columns stay, but for those named like the new ones.
     """
+    docs = docs.drop("lang_pred", "score")
     schema = docs.withColumn("lang_pred", F.lit("")).withColumn("score", F.lit(0.5)).schema
     if network is None:
         return docs.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))

@@ -110,8 +110,9 @@ def score_quality(docs: DataFrame, model: NeighbourVote | None, text: str = "tex
     """Add ``score``, from 0 to 1, to every row: the likelihood of label 1 by its text alone.
 
     Null, empty and very short texts get the votes nearest to having no terms.  Without a
-    model every score is 0.5.  All given columns stay; none may be named ``score``.
+    model every score is 0.5.  All given columns stay, but for one named ``score``.
     """
+    docs = docs.drop("score")
     if model is None:
         return docs.withColumn("score", F.lit(0.5))
     shared = docs.sparkSession.sparkContext.broadcast(model)

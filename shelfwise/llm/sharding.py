@@ -38,8 +38,8 @@ def assign_shards(records: DataFrame, weights: list[float], added_weight: float
 
     Records with equal keys share a shard, and a null key is a key like any other.  Slots
     follow the order of the input's partitions, so even a key that many records share is
-    numbered by many tasks.  An empty table gives no rows.  The given columns must not be
-    named like the new ones.
+    numbered by many tasks.  An empty table gives no rows.  Given columns named like
+    the new ones are replaced.
     """
     ensure_checkpoint_dir(records.sparkSession)
     best, more = F.col("_best"), F.lit(len(weights))
@@ -49,7 +49,7 @@ def assign_shards(records: DataFrame, weights: list[float], added_weight: float
                     .withColumn("grown_shard", F.when(grown, more).otherwise(best["shard"]))
                     .withColumn("_part", F.spark_partition_id())
                     .withColumn("_row", F.monotonically_increasing_id())
-                    .drop("_best").checkpoint())
+                    .drop("_best", "slot").checkpoint())
     counts = dealt.groupBy("shard", "_part").agg(F.count("*").alias("_n"))
     earlier = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("shard", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))

@@ -26,11 +26,11 @@ def test_quality_of_held_out_documents(spark, medium_dir):
 
 def test_quality_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (None, "x", None), (4, "fine words here", "c")],
-                                 "doc_id BIGINT, text STRING, label STRING")
+                                 "doc_id BIGINT, text STRING, label STRING").selectExpr("*", "'old' AS score")
     labels = spark.createDataFrame([(4, 1), (2, 0), (9, 1), (1, None)], "doc_id BIGINT, quality INT")
-    got = score_quality(docs, learn_quality(docs.drop("label"), labels))
+    got = score_quality(docs, learn_quality(docs.drop("label", "score"), labels))
     assert got.columns == ["doc_id", "text", "label", "score"] and got.where("score BETWEEN 0 AND 1").count() == 4
-    assert learn_quality(docs.drop("label"), labels.limit(0)) is None
+    assert learn_quality(docs.drop("label", "score"), labels.limit(0)) is None
     assert score_quality(docs.limit(0), None).count() == 0
 
 
@@ -44,7 +44,7 @@ def test_language_of_held_out_documents(spark, medium_dir):
 def test_language_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, "hello there", "en"), (2, "guten Tag", "de"), (3, None, "en"), (4, "12 ¿? !", None),
                                   (5, "", "de")], "doc_id BIGINT, text STRING, lang STRING")
-    got = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in identify_language(docs, learn_languages(docs)).collect()}
+    got = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in identify_language(docs.selectExpr("*", "1 AS score"), learn_languages(docs)).collect()}
     assert {got[k] for k in (3, 4, 5)} == {("und", 0.0)} and got[1][0] == "en" and got[2][0] == "de"
     assert learn_languages(docs.limit(0)) is None and identify_language(docs.limit(0), None).count() == 0
 
@@ -123,7 +123,7 @@ def test_near_vectors_of_given_embeddings(spark, data_root):
 
 def test_shards(spark):
     rows = [(i, None) for i in range(6000)] + [(None, "x")] * 3 + [(7, "y")] * 500
-    records = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").repartition(6)
+    records = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").selectExpr("*", "'old' AS slot", "0 AS shard").repartition(6)
     got = assign_shards(records, [1.0, 1.0, 2.0], added_weight=1.0).collect()
     assert len(got) == len(rows)
     assert len({r["shard"] for r in got if r["doc_id"] == 7}) == 1
