@@ -46,7 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     """Root folder for job outputs and lineage cuts, on storage every executor sees.
 
     It is the folder named by ``spark.checkpoint.dir``; when the session names
-    none, the SQL warehouse folder (where managed tables live) is used instead.
+    none, the SQL warehouse folder (where managed tables live) is used instead, in
+    local mode only: on a cluster it may lie on the driver's own disk.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -55,6 +56,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # getCheckpointDir returns <dir>/<application uuid>; keep the shared parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor shares")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return warehouse.rstrip("/")
 
@@ -76,7 +79,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 # Version of the output folder layout; a change in how jobs lay out their
 # output or stream state moves them to a fresh folder instead of resuming an
 # incompatible one.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 OUTPUT_DIR_CONF = "spark.shelfwise.output.dir"

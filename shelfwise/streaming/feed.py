@@ -5,11 +5,11 @@ runs until it has caught up with the files present (``availableNow``) and can
 be started again with the same checkpoint to take new files; batches go
 through ``foreachBatch`` into exactly-once tables (``streaming.tables``).
 
-Redelivered events repeat their row exactly, so they are dropped by feed_id
-with a watermark on the arrival time: the dedupe state only keeps the feed_ids
-of the last ``dedupe_delay`` of arrivals, and lives in the checkpoint, so it
-survives restarts.  Lateness of the *rating* time does not matter to any job:
-an event counts in the hour or day of its rated_at however late it arrives.
+Redelivered events repeat their row exactly, arrival time included.  So each
+table keeps a ledger of the feed_ids it has applied, partitioned by day of
+arrival, and a batch is compared only with the days it holds.  No event is ever
+too late: files may come in any order and at any delay, and an event counts in
+the hour or day of its rated_at.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from ..plans import cleaning
 from ..sources.tables import RATING_FEED
 from . import tables
 
-DEDUPE_DELAY = "1 day"
-
 QUARANTINE = T.StructType(RATING_FEED.fields + [T.StructField("reason", T.StringType())])
 CLEAN_FEED = T.StructType([RATING_FEED[c] for c in ["feed_id", "user_id", "isbn", "rating", "rated_at"]])
 LATEST = T.StructType([RATING_FEED[c] for c in ["user_id", "isbn", "rating", "rated_at", "feed_id"]])
@@ -36,18 +34,36 @@ HOUR_TOTALS = T.StructType([T.StructField("window_start", T.TimestampType()),
                             T.StructField("sum_explicit", T.LongType())])
 
 
-def read_feed(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-              max_files_per_trigger: int | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed's files in ``source``: a folder, or a pattern that matches files or folders."""
     reader = spark.readStream.schema(RATING_FEED)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
+
+
+def apply_new_events(spark: SparkSession, root: str, apply):
+    """A ``foreachBatch`` function that gives ``apply`` only events not applied before.
+
+    The new events are held while ``apply`` uses them, so the batch is read once.
+    """
+    day = F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int")
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if tables.batch_applied(spark, root, batch_id):
+            return
+        events = batch.dropDuplicates(["feed_id"]).withColumn("received_day", day).persist()
+        days = [r["received_day"] for r in events.select("received_day").distinct().collect()]
+        applied = tables.read_ledger(spark, root, days, batch_id)
+        new = events.join(applied, ["received_day", "feed_id"], "left_anti").persist()
+        try:
+            tables.write_ledger(new.select("feed_id", "received_day"), root, batch_id)
+            apply(new.drop("received_day"), batch_id)
+        finally:
+            new.unpersist()
+            events.unpersist()
 
-def without_redeliveries(feed: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    return feed.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["feed_id"])
+    return run
 
 
 def run_until_caught_up(stream: DataFrame, apply_batch, checkpoint: str) -> None:
@@ -86,8 +102,8 @@ def ingest(spark: SparkSession, feed: DataFrame, readers: DataFrame, books: Data
                            .select(*RATING_FEED.fieldNames(), reason.alias("reason")))
         tables.append_batch(spark, root, batch_id, {"accepted": accepted, "quarantine": rejected})
 
-    stream = without_redeliveries(feed).where(F.col("rating") != 0)
-    run_until_caught_up(stream, apply, f"{out_root}/checkpoint")
+    explicit = feed.where(F.col("rating") != 0)
+    run_until_caught_up(explicit, apply_new_events(spark, root, apply), f"{out_root}/checkpoint")
     return tables.read_appended(spark, root, "accepted", RATING_FEED)
 
 
@@ -118,8 +134,8 @@ def clean_feed(spark: SparkSession, feed: DataFrame, readers: DataFrame, books:
                        .select(*CLEAN_FEED.fieldNames()))
         tables.append_batch(spark, root, batch_id, {"clean": passed})
 
-    stream = without_redeliveries(feed).where(F.col("rating") != 0)
-    run_until_caught_up(stream, apply, f"{out_root}/checkpoint")
+    explicit = feed.where(F.col("rating") != 0)
+    run_until_caught_up(explicit, apply_new_events(spark, root, apply), f"{out_root}/checkpoint")
     return tables.read_appended(spark, root, "clean", CLEAN_FEED)
 
 
@@ -167,8 +183,8 @@ def book_running_mean(spark: SparkSession, feed: DataFrame, out_root: str) -> Da
                                            F.sum("rating").cast("bigint").alias("sum_rating"))
         tables.apply_keyed(spark, root, batch_id, totals, BOOK_TOTALS, reduce)
 
-    stream = without_redeliveries(feed).where(F.col("rating") != 0)
-    run_until_caught_up(stream, apply, f"{out_root}/checkpoint")
+    explicit = feed.where(F.col("rating") != 0)
+    run_until_caught_up(explicit, apply_new_events(spark, root, apply), f"{out_root}/checkpoint")
     return tables.read_keyed(spark, root, BOOK_TOTALS, reduce).select(
         "isbn", "n_events", (F.col("sum_rating") / F.col("n_events")).cast("double").alias("mean_rating"))
 
@@ -186,7 +202,7 @@ def hourly_rating_counts(spark: SparkSession, feed: DataFrame, out_root: str) ->
                             F.sum(F.when(explicit, F.col("rating"))).cast("bigint").alias("sum_explicit")))
         tables.apply_keyed(spark, root, batch_id, totals, HOUR_TOTALS, reduce)
 
-    run_until_caught_up(without_redeliveries(feed), apply, f"{out_root}/checkpoint")
+    run_until_caught_up(feed, apply_new_events(spark, root, apply), f"{out_root}/checkpoint")
     return tables.read_keyed(spark, root, HOUR_TOTALS, reduce).select(
         "window_start", "n_events", "n_explicit",
         F.when(F.col("n_explicit") > 0, F.col("sum_explicit") / F.col("n_explicit"))

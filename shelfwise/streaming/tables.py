@@ -36,11 +36,39 @@ def batch_applied(spark: SparkSession, root: str, batch_id: int) -> bool:
     try:
         found = spark.read.schema("run STRING").json(
             f"{root.rstrip('/')}/run-{_label(batch_id)}-*/{published.MARKER}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     return found.limit(1).count() > 0
 
 
+def write_ledger(events: DataFrame, root: str, batch_id: int) -> None:
+    """Note a batch's events (feed_id, received_day) as applied."""
+    (events.withColumn("batch_id", F.lit(int(batch_id))).write.mode("append")
+           .partitionBy("received_day", "batch_id").parquet(f"{root.rstrip('/')}/ledger"))
+
+
+def read_ledger(spark: SparkSession, root: str, days: list[int], batch_id: int) -> DataFrame:
+    """Events that earlier batches applied on these days of arrival.
+
+    Batches run in order, so whatever this batch or a later one noted comes from an
+    attempt that was not committed, and does not count.  Only the folders of the given
+    days are listed.
+    """
+    schema = "feed_id BIGINT, received_day INT, batch_id BIGINT"
+    folder = f"{root.rstrip('/')}/ledger"
+    found = spark.createDataFrame([], schema)
+    if days:
+        names = ",".join(f"received_day={day}" for day in sorted(days))
+        try:
+            found = spark.read.schema(schema).option("basePath", folder).parquet(f"{folder}/{{{names}}}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return found.where(F.col("batch_id") < int(batch_id)).select("received_day", "feed_id")
+
+
 def append_batch(spark: SparkSession, root: str, batch_id: int, tables: dict[str, DataFrame]) -> None:
     """Append one micro-batch's rows to each named table, once per batch id."""
     if batch_applied(spark, root, batch_id):

@@ -59,6 +59,27 @@ def test_resume_after_stop_loses_and_repeats_nothing(spark, data_root, job, sql)
     assert_same(again, duck(src), sql)
 
 
+@pytest.mark.parametrize("job,sql", [
+    (feed.book_running_mean, feed.STREAM_BOOK_RUNNING_MEAN_SQL),
+    (feed.hourly_rating_counts, feed.STREAM_HOURLY_RATING_COUNTS_SQL),
+])
+def test_newest_files_first_and_late_redeliveries(spark, small_dir, job, sql):
+    work = tempfile.mkdtemp(prefix="feed-")
+    inbox, out = os.path.join(work, "inbox"), os.path.join(work, "out")
+    os.makedirs(inbox)
+    chunks = _feed_chunks(small_dir, 3)
+    for i, chunk in enumerate([chunks[2], chunks[1], chunks[0], chunks[2].slice(0, 20)]):
+        pq.write_table(chunk, os.path.join(inbox, f"part-{i:03d}.parquet"))
+        result = job(spark, feed.read_feed(spark, inbox), out)
+    assert_same(result, duck(small_dir), sql)
+
+
+def test_feed_may_be_a_folder_of_files(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    Tables(spark, small_dir).rating_feed.repartition(3).write.parquet(f"{folder}/rating_feed.parquet")
+    assert_same(jobs.stream_hourly_rating_counts(spark, folder), duck(small_dir), feed.STREAM_HOURLY_RATING_COUNTS_SQL)
+
+
 def test_replayed_batch_is_skipped(spark, small_dir):
     from shelfwise.streaming import tables
     root = os.path.join(tempfile.mkdtemp(prefix="merge-"), "t")
