@@ -40,7 +40,9 @@ def whole_int(text) -> Column:
     '1998' and '1998.0' give 1998; 'unknown', '' or '1998.5' give null.  Bad text
     never raises.
     """
-    number = F.trim(_col(text)).try_cast("double")
+    text = F.trim(_col(text))
+    # The cast alone would also take hexadecimal numbers and type suffixes such as 1998d.
+    number = F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text).try_cast("double")
     whole = (number == F.floor(number)) & number.between(INT_MIN, INT_MAX)
     return F.when(whole, number.cast("int"))
 

@@ -1,9 +1,9 @@
 """Approximate aggregates with stated error bounds, all single-pass and mergeable.
 
-* distinct counts per group: HyperLogLog++ (``approx_count_distinct``); at
-  relative standard deviation 0.02 a group costs a fixed ~3 KB buffer, small
-  groups are counted almost exactly (linear counting), and partial sketches are
-  merged after the shuffle, so a bestseller is no hotter than any other key;
+* distinct counts per group: HyperLogLog sketches of 2**12 registers; a small
+  group's sketch is a short list of its values' hashes (some tens of bytes) and
+  counts almost exactly, and partial sketches are merged after the shuffle, so a
+  bestseller is no hotter than any other key;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``), rank error at
   most n / accuracy, always returning an input value;
 * heavy hitters: a frequent-items summary keeps at most 1 / support candidates
@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_per_group(df: DataFrame, group: str, value: str, rsd: float = 0.02,
+def approx_distinct_per_group(df: DataFrame, group: str, value: str, log2_registers: int = 12,
                               out: str = "estimate") -> DataFrame:
-    return df.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("double").alias(out))
+    sketch = F.hll_sketch_agg(value, log2_registers)
+    return df.groupBy(group).agg(F.hll_sketch_estimate(sketch).cast("double").alias(out))
 
 
 def approx_quantiles(df: DataFrame, value: str, probabilities, accuracy: int = 1000) -> DataFrame:

@@ -1,22 +1,23 @@
 """Rating regression from reader and book attributes, and the model comparison.
 
-Features: author, title, publisher, city and state one-hot encoded (categories
-numbered by training frequency, last one dropped), then year and age.  The
-label is the rating itself.  Category numbering is a grouped count plus a
-distributed numbering, joined back to the rows, so no vocabulary (titles can
-number in the millions) is held on the driver; the one-hot vectors stay sparse.
-Test rows carrying a category unseen in training are not scored, and every
-result reports how many rows were scored.
+Features: author, title, publisher, city and state, each as the mean training
+rating of its category, then year and age.  Titles can number in the millions, so
+a column for each would make tree training cost rows x titles; one number per
+category column keeps it in proportion to the rows.  A mean is drawn towards the
+overall one by ``PRIOR_ROWS`` rows, and a training row's comes from the other folds,
+so no row sees its own label.  The label is the rating itself.  Test rows carrying a
+category unseen in training are not scored, and every result reports how many rows
+were scored.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import squared_error
+from ..functions.columns import split_bucket, squared_error
 from ..operators.metrics import rmse
 from ..operators.ranking import frequency_index
 from . import baseline, factorization
@@ -24,6 +25,8 @@ from . import baseline, factorization
 CATEGORICAL = ["author", "title", "publisher", "city", "state"]
 NUMERIC = ["year", "age"]
 SEED = 5
+PRIOR_ROWS = 10
+FOLDS = 5
 
 
 def category_index(train: DataFrame) -> DataFrame:
@@ -40,55 +43,50 @@ def label_index(train: DataFrame) -> DataFrame:
 INVALID = ("skip", "keep", "error")
 
 
-def encode(rows: DataFrame, index: DataFrame, invalid: str = "skip") -> DataFrame:
-    """Add ``<column>_idx`` for every categorical column.
-
-    A value unseen in training drops its row (``skip``), takes the index one past
-    the column's last category (``keep``; the one-hot encoder gives it its own
-    slot), or fails the job with a count of such rows (``error``).
-    """
-    if invalid not in INVALID:
-        raise ValueError(f"invalid must be one of {INVALID}")
-    out = rows
-    sizes = index.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")) if invalid == "keep" else None
-    for c in CATEGORICAL:
-        idx = index.where(F.col("column_name") == c).select(
-            F.col("category").alias(c), F.col("idx").cast("double").alias(f"{c}_idx"))
-        if invalid == "skip":
-            out = out.join(idx, c)
-        else:
-            out = out.join(idx, c, "left")
-            if invalid == "keep":
-                extra = sizes.where(F.col("column_name") == c).select("n").scalar().cast("double")
-                out = out.withColumn(f"{c}_idx", F.coalesce(F.col(f"{c}_idx"), extra))
-    if invalid == "error":
-        unseen = out.where(F.greatest(*[F.col(f"{c}_idx").isNull().cast("int") for c in CATEGORICAL]) == 1).count()
-        if unseen:
-            raise ValueError(f"{unseen} rows carry a category unseen in training")
-    return out
-
-
 class FeatureEncoder:
-    """Category numbering, one-hot encoding and assembly fitted on training rows.
+    """Category means learned from training rows, and assembly into a feature vector.
 
-    ``invalid`` says what happens to a value unseen in training (see ``encode``).
+    A value unseen in training drops its row (``skip``), counts as the overall mean
+    (``keep``), or fails the job with a count of such rows (``error``).
     """
 
     def __init__(self, train: DataFrame, invalid: str = "skip"):
+        if invalid not in INVALID:
+            raise ValueError(f"invalid must be one of {INVALID}")
         self.invalid = invalid
-        self.index = category_index(train)
-        coded = encode(train, self.index)
-        self.one_hot = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                                     outputCols=[f"{c}_vec" for c in CATEGORICAL],
-                                     dropLast=True,
-                                     handleInvalid="keep" if invalid == "keep" else "error").fit(coded)
-        self.assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC,
-                                         outputCol="features")
+        self.train = train.withColumn("_fold", split_bucket("fold", "user_id", "isbn", modulo=FOLDS))
+        self.mean = train.agg(F.avg("rating")).first()[0]
+        measures = [F.count("rating").alias("_n"), F.sum("rating").alias("_sum")]
+        self.by_fold = {c: self.train.groupBy(c, "_fold").agg(*measures) for c in CATEGORICAL}
+        self.totals = {c: self.train.groupBy(c).agg(*measures) for c in CATEGORICAL}
+        self.assembler = VectorAssembler(inputCols=[f"{c}_mean" for c in CATEGORICAL] + NUMERIC, outputCol="features")
+
+    def _mean(self, n, total):
+        prior = F.lit(float(PRIOR_ROWS))
+        return (total + prior * F.lit(self.mean)) / (n + prior)
+
+    def _assemble(self, rows: DataFrame) -> DataFrame:
+        return self.assembler.transform(rows).withColumn("label", F.col("rating").cast("double"))
+
+    def transform_train(self) -> DataFrame:
+        """The training rows, each with its categories' means over the other folds."""
+        rows = self.train
+        for c in CATEGORICAL:
+            own = self.by_fold[c].withColumnsRenamed({"_n": "_own_n", "_sum": "_own_sum"})
+            others = own.join(self.totals[c], c).select(
+                c, "_fold", self._mean(F.col("_n") - F.col("_own_n"), F.col("_sum") - F.col("_own_sum")).alias(f"{c}_mean"))
+            rows = rows.join(others, [c, "_fold"])
+        return self._assemble(rows.drop("_fold"))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        coded = encode(rows, self.index, self.invalid)
-        return self.assembler.transform(self.one_hot.transform(coded)) \
-                   .withColumn("label", F.col("rating").cast("double"))
+        """Rows that were not trained on, with their categories' means over all training rows."""
+        for c in CATEGORICAL:
+            means = self.totals[c].select(c, self._mean(F.col("_n"), F.col("_sum")).alias(f"{c}_mean"))
+            rows = rows.join(means, c, "inner" if self.invalid == "skip" else "left")
+        names = [f"{c}_mean" for c in CATEGORICAL]
+        if self.invalid == "error" and (unseen := rows.where(" OR ".join(f"{c} IS NULL" for c in names)).count()):
+            raise ValueError(f"{unseen} rows carry a category unseen in training")
+        return self._assemble(rows.fillna(self.mean, names) if self.invalid == "keep" else rows)
 
 
 LEARNERS = {
@@ -123,10 +121,12 @@ def regression_summary(spark: SparkSession, split_rows: DataFrame, model: str,
         counts = rows.agg(F.count_if(F.col("split") == "train").alias("n_train"),
                           F.count_if(F.col("split") == "test").alias("n_test")).first()
         encoder = FeatureEncoder(train)
-        train_x, test_x = encoder.transform(train), encoder.transform(test)
+        train_x, test_x = encoder.transform_train(), encoder.transform(test)
         if label == "indexed":
             train_x, test_x = with_indexed_label(train_x, train), with_indexed_label(test_x, train)
+        train_x = train_x.select("features", "label").persist()
         fitted = LEARNERS[model]().fit(train_x)
+        train_x.unpersist()
         scored = fitted.transform(test_x)
         row = scored.agg(F.count(F.lit(1)).alias("n"), rmse("label", "prediction").alias("r")).first()
     finally:
@@ -144,9 +144,10 @@ def compare_models(spark: SparkSession, split_rows: DataFrame) -> DataFrame:
         test = rows.where(F.col("split") == "test")
         n_test = test.count()
         encoder = FeatureEncoder(train)
-        train_x = encoder.transform(train)
+        train_x = encoder.transform_train().select("features", "label").persist()
         forest = LEARNERS["forest"]().setPredictionCol("forest").fit(train_x)
         boosted = LEARNERS["boosted"]().setPredictionCol("boosted").fit(train_x)
+        train_x.unpersist()
         codes = factorization.Codes.of(rows)
         als = factorization.fit(codes.encode(train.select("user_id", "isbn", "rating")))
 

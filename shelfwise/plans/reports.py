@@ -328,7 +328,7 @@ SQL_TOP_BOOKS_SQL = f"""
 def approx_distinct_readers_per_book(ratings: DataFrame) -> DataFrame:
     from ..operators.sketches import approx_distinct_per_group
     return approx_distinct_per_group(cleaning.explicit_ratings(ratings), "isbn", "user_id",
-                                     rsd=0.02, out="readers_est")
+                                     out="readers_est")
 
 
 def approx_rating_quantiles(ratings: DataFrame) -> DataFrame:

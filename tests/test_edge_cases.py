@@ -184,7 +184,7 @@ def test_unseen_categories_skip_keep_error(spark):
                                   (4, "A", 9, 20, "c", "s", "usa", "t1", "a", 1990, "p")], cols)
     assert regression.FeatureEncoder(train).transform(test).count() == 1
     kept = regression.FeatureEncoder(train, invalid="keep").transform(test).orderBy("user_id").collect()
-    assert len(kept) == 2 and kept[0]["title_idx"] == 2.0
+    assert len(kept) == 2 and kept[0]["title_mean"] == 7.0
     assert kept[0]["features"].size == kept[1]["features"].size
     with pytest.raises(ValueError, match="1 rows"):
         regression.FeatureEncoder(train, invalid="error").transform(test)
@@ -216,3 +216,16 @@ def test_relational_building_blocks(spark):
     assert relational.union_all(ratings, ratings).count() == 8
     assert relational.count_rows(ratings).first()["n_rows"] == 4
     assert relational.distinct_keys(ratings, ["user_id", "isbn"]).count() == 3
+
+
+def test_years_are_decimal_numbers(spark):
+    from shelfwise.functions.columns import whole_int
+    texts = ["1998", " 1998.0 ", "1998d", "0x7p1", "1.998e3", "1998.5", "unknown", "", None, "-3", "NaN", "99999999999"]
+    rows = spark.createDataFrame([(t,) for t in texts], "year_raw STRING").select(whole_int("year_raw")).collect()
+    assert [r[0] for r in rows] == [1998, 1998, None, None, 1998, None, None, None, None, -3, None, None]
+
+
+def test_nan_is_counted_apart_from_null(spark):
+    from shelfwise.operators import profile
+    rows = spark.createDataFrame([(1.0,), (float("nan"),), (None,)], "x DOUBLE")
+    assert tuple(profile.null_counts({"t": rows}).first()) == ("t", "x", 1, 1)

@@ -6,7 +6,7 @@ from duck_sql import duck
 from shelfwise import jobs
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_distinct_readers_error_bounds(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     got = {r["isbn"]: r["readers_est"] for r in jobs.approx_distinct_readers_per_book(spark, d).collect()}

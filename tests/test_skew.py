@@ -21,7 +21,7 @@ from shelfwise.plans import baseline, cleaning, reports
 def skewed_dir(small_dir, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("skewed"))
     for name in ["readers", "books", "rating_feed", "census", "wanted_readers"]:
-        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), os.path.join(out, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(small_dir, f"{name}.parquet"), os.path.join(out, f"{name}.parquet"))
     ratings = pq.read_table(os.path.join(small_dir, "book_ratings.parquet"))
     readers = pq.read_table(os.path.join(small_dir, "readers.parquet")).to_pylist()
     books = [b["isbn"] for b in pq.read_table(os.path.join(small_dir, "books.parquet")).to_pylist()]
