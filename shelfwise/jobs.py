@@ -371,6 +371,18 @@ def recommend_unread_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/recommendations")
 
 
+def recommend_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the requested readers from the newest saved model of these same ratings;
+    the whole recommendation job runs first only if there is none."""
+    t = Tables(spark, data_dir)
+    clean = _clean_staged(t)
+    books = cleaning.clean_books(t.books, clean)
+    root = job_dir(spark, "recommend_unread_books", data_dir)
+    run_dir = (factorization.saved_run(spark, root, clean)
+               or factorization.recommendation_job(spark, clean, books, t.wanted_readers, root))
+    return factorization.recommend_from(spark, run_dir, clean, books, t.wanted_readers)
+
+
 def als_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final model saved with its dictionaries and loaded back: both scores per pair."""
     from .sources.published import new_run
@@ -453,11 +465,12 @@ def approx_frequent_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Rating feed ------------------------------------------------------------------------
 
-FEED_FILES = "rating_feed.parquet"
+# A pattern, as the file source takes a folder or a pattern but no single file's path.
+FEED = "rating_feed.parque[t]"
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.read_feed(spark, data_dir, FEED_FILES)
+    return feed.read_feed(spark, f"{data_dir}/{FEED}")
 
 
 def stream_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,34 @@ def test_recommendation_counts_order_and_sign(spark, small_dir, recs):
         assert all(r["score"] >= 0 for r in rows)
 
 
+def test_recommendations_are_the_exact_best(spark, small_dir, monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr(factorization, "READER_BLOCK", 50)
+    monkeypatch.setattr(factorization, "BOOK_BLOCK", 70)
+    clean = jobs.clean_ratings(spark, small_dir)
+    codes = factorization.Codes.of(clean)
+    coded = codes.encode(clean)
+    model = factorization.fit(coded, rank=4, iterations=2)
+    rated = {(r["user_id"], r["isbn"]) for r in clean.collect()}
+    factors = {(r["kind"], r["id"]): np.array(r["factors"], float)
+               for r in factorization.factor_table(model, codes).collect()}
+    got = {}
+    for r in factorization.recommend_unread(model, coded, clean, codes).orderBy("user_id", "rank").collect():
+        got.setdefault(r["user_id"], []).append(r["isbn"])
+    books = [(isbn, f) for (kind, isbn), f in factors.items() if kind == "book"]
+    for user in {u for u, _ in rated}:
+        mine = factors["reader", str(user)]
+        scores = sorted((-np.float32(mine @ f), isbn) for isbn, f in books if (user, isbn) not in rated)
+        assert got[user] == [isbn for _, isbn in scores[:5]]
+
+
+def test_saved_model_serves_the_same_rows(spark, small_dir, monkeypatch):
+    want = sorted(jobs.recommend_unread_books(spark, small_dir).collect())
+    monkeypatch.setattr(factorization, "fit", None)
+    assert sorted(jobs.recommend_from_saved_model(spark, small_dir).collect()) == want
+
+
 def test_factors_reproduce_scores(spark, small_dir, recs):
     factors = {(r["kind"], r["id"]): r["factors"] for r in jobs.als_factor_export(spark, small_dir).collect()}
     clean = jobs.clean_ratings(spark, small_dir).collect()
