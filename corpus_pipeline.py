@@ -36,11 +36,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents left without words go."""
-    cut = cut_repeats(docs).where("n_removed > 0").select("doc_id", "kept_text").dropDuplicates(["doc_id"])
-    text = F.coalesce("kept_text", "text")
-    return (docs.join(cut, "doc_id", "left").where(F.col("kept_text").isNull() | (F.col("kept_text") != ""))
-                .withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-                .select(docs.columns))
+    return (cut_repeats(docs).where("n_removed = 0 OR text <> ''")
+                             .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long"))
+                                                     .otherwise(F.col("n_chars")))
+                             .select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -100,6 +100,6 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one holds, as a digest of what stays."""
-    words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
-    return cut_repeats(read(spark, data_dir, "documents")).select(
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cut_repeats(read(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))

@@ -187,36 +187,42 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
     A word goes if it lies in ``WINDOW`` consecutive words that also stand in a document
     with a smaller key, whether or not they stay there.  Words are runs of anything but
-    ASCII white space.  Returns ``doc_id`` (the key), ``n_words``, ``n_removed`` and
-    ``kept_text``; a text that loses nothing is unchanged in it, else the words that stay
-    are joined by one space.
+    ASCII white space.  Returns the given columns with the text cut, and adds ``n_words``
+    (before the cut) and ``n_removed``, in place of columns of these names.  A text that
+    loses nothing is unchanged; else the words that stay are joined by one space.
 
     Null and empty texts have no words, and a null text stays null.  A row with a null key
     loses nothing.  Rows with the same key count as one document and lose the same
-    positions.  An empty table gives no rows, and other columns are ignored.
+    positions.  An empty table gives no rows.
     """
-    docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    docs = docs.drop("n_words", "n_removed")
+    spans = repeated_spans(docs.select(F.col(key).cast("long").alias("doc_id"),
+                                       F.col(text).cast("string").alias("text")))
+    spans = spans.select(F.col("doc_id").alias("_of"), F.col("starts").alias("_starts"), F.col("ends").alias("_ends"))
+    at, wide = docs.columns.index(text), len(docs.columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in slices(batch.column(1)):
+            for texts in slices(batch.column(at)):
                 words = texts.find_words(NOT_SPACE)
                 part = batch.slice(texts.first, len(texts))
-                kept, removed = part.column(1).to_pylist(), np.zeros(len(texts), dtype=np.int64)
-                starts, ends = part.column(2).to_pylist(), part.column(3).to_pylist()
-                for i in part.column(2).is_valid().to_numpy(zero_copy_only=False).nonzero()[0]:
+                kept, removed = part.column(at).to_pylist(), np.zeros(len(texts), dtype=np.int64)
+                starts, ends = part.column(wide).to_pylist(), part.column(wide + 1).to_pylist()
+                for i in part.column(wide).is_valid().to_numpy(zero_copy_only=False).nonzero()[0]:
                     every = kept[i].encode("utf-8").split() if kept[i] else []
-                    left, at = [], 0
+                    left, last = [], 0
                     for start, end in zip(starts[i], ends[i]):
-                        left += every[at:start]
-                        at = end
-                    left += every[at:]
-                    kept[i] = b" ".join(left).decode("utf-8")
-                    removed[i] = len(every) - len(left)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(np.diff(words.offsets)), pa.array(removed), pa.array(kept, pa.string())],
-                    names=["doc_id", "n_words", "n_removed", "kept_text"])
-
-    return (docs.join(repeated_spans(docs), "doc_id", "left")
-                .select("doc_id", "text", "starts", "ends")
-                .mapInArrow(run, "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, kept_text STRING"))
+                        left += every[last:start]
+                        last = end
+                    left += every[last:]
+                    if len(left) < len(every):
+                        kept[i] = b" ".join(left).decode("utf-8")
+                        removed[i] = len(every) - len(left)
+                columns = part.columns[:wide]
+                columns[at] = pa.array(kept, part.column(at).type)
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.diff(words.offsets)), pa.array(removed)],
+                                                 names=[*part.schema.names[:wide], "n_words", "n_removed"])
+
+    zero = F.lit(0).cast("long")
+    return (docs.join(spans, F.col(key) == F.col("_of"), "left").drop("_of")
+                .mapInArrow(run, docs.withColumn("n_words", zero).withColumn("n_removed", zero).schema))

@@ -120,13 +120,21 @@ def without_repeats(texts, width=13):
 def test_cut_repeats_equals_brute_force(spark, texts, monkeypatch):
     want = without_repeats(texts)
     for _ in range(2):
-        got = {r["doc_id"]: (r["n_words"], r["n_removed"], " ".join(WORD.findall(r["kept_text"] or "")))
+        got = {r["doc_id"]: (r["n_words"], r["n_removed"], " ".join(WORD.findall(r["text"] or "")))
                for r in cut_repeats(frame(spark, texts)).collect()}
         assert got == want
         # Once more with groups so small that common prefixes are split by their whole window.
         monkeypatch.setattr("shelfwise.llm.repeated_text.GROUP_SIZE", 300)
 
 
+def test_cut_repeats_keeps_other_columns(spark):
+    text = " ".join(f"w{i}" for i in range(13))
+    rows = [(text, "a", 5, 1), (f"new {text}", "b", 6, 2), (None, None, None, 3)]
+    got = cut_repeats(spark.createDataFrame(rows, "text STRING, lang STRING, n_words INT, doc_id INT"))
+    assert got.columns == ["text", "lang", "doc_id", "n_words", "n_removed"]
+    assert {tuple(r) for r in got.collect()} == {(text, "a", 1, 13, 0), ("new", "b", 2, 14, 13), (None, None, 3, 0, 0)}
+
+
 def test_cut_repeats_of_given_documents(spark, data_root):
     folder = os.path.join(data_root, "odd")
     texts = {r["doc_id"]: r["text"] for r in jobs.read(spark, folder, "documents").collect()}
