@@ -1,85 +1,10 @@
-"""General relational operators the jobs are built from.
-
-Each takes and returns a DataFrame (or a Column) and is a plain composition of
-Spark built-ins, so Catalyst can push filters into scans and prune columns
-across them.
-"""
+"""Joins that only keep or drop rows."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from ..functions.columns import split_bucket
-
-
-# Projection and naming ---------------------------------------------------------------
-
-def select_columns(df: DataFrame, cols) -> DataFrame:
-    return df.select(*cols)
-
-
-def name_columns(df: DataFrame, names) -> DataFrame:
-    """Name positional columns (``_1``, ``_c0`` ...) in order."""
-    return df.toDF(*names)
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename the mapped columns and keep the rest."""
-    return df.withColumnsRenamed(mapping)
-
-
-def drop_columns(df: DataFrame, cols) -> DataFrame:
-    return df.drop(*cols)
-
-
-def cast_columns(df: DataFrame, types: dict[str, str], strict: bool = False) -> DataFrame:
-    """Cast columns; a value that does not convert becomes null, or fails the job
-    when ``strict``.  Text such as '34.0' is read through double first, so it
-    converts to an integer type when it is whole."""
-    out = df
-    for name, target in types.items():
-        c = F.col(name)
-        if strict:
-            out = out.withColumn(name, c.cast(target))
-        elif target.lower() in ("int", "integer", "bigint", "long", "smallint", "tinyint"):
-            as_double = c.try_cast("double")
-            out = out.withColumn(name, F.when(as_double == F.floor(as_double), as_double.try_cast(target)))
-        else:
-            out = out.withColumn(name, c.try_cast(target))
-    return out
+from pyspark.sql import DataFrame
 
 
-# Row filters ---------------------------------------------------------------------------
-
-def require_columns(df: DataFrame, subset) -> DataFrame:
-    """Drop rows with a null in any of ``subset``."""
-    return df.na.drop(subset=list(subset))
-
-
-def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Drop rows with a null, or a NaN in a floating-point column, anywhere."""
-    return df.na.drop(how="any")
-
-
-def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    """Keep rows whose column equals ``value`` exactly (case-sensitive for text)."""
-    return df.where(F.col(col) == F.lit(value))
-
-
-def filter_nonempty(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col) != "")
-
-
-def filter_prefix_pattern(df: DataFrame, col: str, pattern: str = "[a-zA-Z]") -> DataFrame:
-    """Keep rows whose column starts with a match of ``pattern``."""
-    return df.where(F.col(col).rlike("^(" + pattern + ")"))
-
-
-# Joins ----------------------------------------------------------------------------------
-
 def _keys_of(other: DataFrame, keys: list[str], dedupe: bool) -> DataFrame:
     side = other.select(*keys)
     return side.distinct() if dedupe else side
@@ -100,93 +25,3 @@ def drop_matching(df: DataFrame, other: DataFrame, key, dedupe: bool = True) ->
     """Rows of ``df`` whose key does not occur in ``other`` (see ``keep_matching``)."""
     keys = [key] if isinstance(key, str) else list(key)
     return df.join(_keys_of(other, keys, dedupe), keys, "left_anti")
-
-
-def denormalize(ratings: DataFrame, items: DataFrame, users: DataFrame,
-                item_key: str = "isbn", user_key: str = "user_id") -> DataFrame:
-    """Ratings with their item's and user's attributes (inner joins, one key copy)."""
-    return ratings.join(items, item_key).join(users, user_key)
-
-
-def align_predictions(actual: DataFrame, predicted: DataFrame, keys) -> DataFrame:
-    """Actual rows next to their predictions; rows without a prediction drop."""
-    return actual.join(predicted, list(keys), "inner")
-
-
-def attach_item_details(recs: DataFrame, items: DataFrame, key: str, cols) -> DataFrame:
-    return recs.join(items.select(key, *cols), key, "inner")
-
-
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Append tables by column name, keeping duplicates."""
-    return reduce(DataFrame.unionByName, dfs)
-
-
-# Counting -------------------------------------------------------------------------------
-
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n_rows"))
-
-
-def count_where(df: DataFrame, predicate: Column | str) -> DataFrame:
-    cond = F.expr(predicate) if isinstance(predicate, str) else predicate
-    return df.agg(F.count_if(cond).cast("bigint").alias("n_rows"))
-
-
-def distinct_keys(df: DataFrame, cols) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
-# Text -----------------------------------------------------------------------------------
-
-def strip_edge_chars(df: DataFrame, left: str, right: str, chars: str = '"') -> DataFrame:
-    """Remove every leading ``chars`` character from ``left`` and trailing one from ``right``."""
-    return (df.withColumn(left, F.ltrim(F.col(left), F.lit(chars)))
-              .withColumn(right, F.rtrim(F.col(right), F.lit(chars))))
-
-
-def trim_columns(df: DataFrame, cols) -> DataFrame:
-    """Trim leading and trailing spaces of the given text columns."""
-    return df.withColumns({c: F.trim(F.col(c)) for c in cols})
-
-
-# Ids and splits -------------------------------------------------------------------------
-
-def encode_ids(df: DataFrame, col: str, method: str = "dense", modulo: int = 100_000_000,
-               code_col: str = "code") -> DataFrame:
-    """(key, code) per distinct key.
-
-    ``dense``: one-to-one codes 0..n-1 in key order.  ``hash``: a stable hash
-    (first 8 hex digits of md5, modulo ``modulo``), which may give two keys one
-    code - see :func:`hash_collisions`.
-    """
-    if method == "dense":
-        from .ranking import dense_codes
-        return dense_codes(df, col, code_col)
-    if method == "hash":
-        keys = df.select(col).where(F.col(col).isNotNull()).distinct()
-        head = F.conv(F.substring(F.md5(F.col(col).cast("string")), 1, 8), 16, 10).cast("bigint")
-        return keys.select(col, (head % F.lit(modulo)).cast("int").alias(code_col))
-    raise ValueError(method)
-
-
-def hash_collisions(codes: DataFrame, col: str, code_col: str = "code") -> DataFrame:
-    """Codes shared by more than one key, with how many keys share each."""
-    return (codes.groupBy(code_col).agg(F.count(F.lit(1)).alias("n_keys"))
-                 .where(F.col("n_keys") > 1))
-
-
-def weighted_split(df: DataFrame, keys, weights, names, seed: str = "1") -> DataFrame:
-    """Label rows with ``names[i]`` by md5 buckets 0..99 of the key, in proportion
-    to ``weights`` (which must add up to 1 in whole percents)."""
-    cuts, total = [], 0
-    for w in weights:
-        total += round(100 * w)
-        cuts.append(total)
-    if total != 100:
-        raise ValueError("weights must add up to 1 in whole percents")
-    bucket = split_bucket(seed, *keys)
-    label = F.lit(names[-1])
-    for cut, name in reversed(list(zip(cuts[:-1], names[:-1]))):
-        label = F.when(bucket < cut, F.lit(name)).otherwise(label)
-    return df.withColumn("split", label)

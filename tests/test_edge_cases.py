@@ -156,23 +156,6 @@ def test_unknown_and_saturated_readers_get_nothing(spark):
     assert [(r["user_id"], r["isbn"]) for r in rows] == [(2, "B")]
 
 
-def test_relational_helpers(spark):
-    df = spark.createDataFrame([('"x', 'y"', " 34.0 ", "usa"), ('""z', "w", "abc", "USA")],
-                               "a STRING, b STRING, age STRING, country STRING")
-    stripped = relational.strip_edge_chars(df, "a", "b").collect()
-    assert [(r["a"], r["b"]) for r in stripped] == [("x", "y"), ("z", "w")]
-    cast = relational.cast_columns(relational.trim_columns(df, ["age"]), {"age": "int"}).collect()
-    assert [r["age"] for r in cast] == [34, None]
-    assert relational.filter_equals(df, "country", "usa").count() == 1
-    assert relational.count_where(df, "country = 'USA'").first()["n_rows"] == 1
-    codes = relational.encode_ids(spark.range(5000).select(F.col("id").cast("string").alias("k")), "k",
-                                  method="hash", modulo=1000)
-    assert relational.hash_collisions(codes, "k").count() > 0
-    split = relational.weighted_split(spark.range(2000), ["id"], [0.7, 0.3], ["train", "test"])
-    share = split.where("split = 'train'").count() / 2000
-    assert 0.65 < share < 0.75
-
-
 def test_unseen_categories_skip_keep_error(spark):
     from shelfwise.plans import regression
     cols = "user_id BIGINT, isbn STRING, rating INT, age INT, city STRING, state STRING, country STRING, " \
@@ -190,32 +173,11 @@ def test_unseen_categories_skip_keep_error(spark):
         regression.FeatureEncoder(train, invalid="error").transform(test)
 
 
-def test_relational_building_blocks(spark):
-    # Made-up rows for the operators.
+def test_keep_and_drop_matching(spark):
     ratings = spark.createDataFrame([(1, "A", 5), (1, "A", 5), (2, "B", 3), (3, "Z", 4)], BOOK_RATINGS)
     books = spark.createDataFrame([_book("A"), _book("B")], BOOKS)
-    users = spark.createDataFrame([(1, "x, y, usa", 30), (2, "x, y, usa", None)], READERS)
-    assert relational.select_columns(ratings, ["isbn"]).columns == ["isbn"]
-    assert relational.name_columns(spark.createDataFrame([(1, 2)]), ["a", "b"]).columns == ["a", "b"]
-    assert relational.rename_columns(ratings, {"isbn": "item"}).columns == ["user_id", "item", "rating"]
-    assert relational.drop_columns(ratings, ["rating"]).columns == ["user_id", "isbn"]
-    assert relational.require_columns(users, ["age"]).count() == 1
-    nan_rows = spark.createDataFrame([(1.0, "a"), (float("nan"), "b"), (2.0, None)], "x DOUBLE, s STRING")
-    assert relational.drop_incomplete(nan_rows).count() == 1
-    texts = spark.createDataFrame([("",), ("9a",), ("ab",), (" b",)], "c STRING")
-    assert relational.filter_nonempty(texts, "c").count() == 3
-    assert [r["c"] for r in relational.filter_prefix_pattern(texts, "c").collect()] == ["ab"]
     assert relational.keep_matching(books, ratings, "isbn").count() == 2      # no duplicates from repeats
     assert relational.drop_matching(ratings, books, "isbn").count() == 1
-    wide = relational.denormalize(ratings, books, users)
-    assert wide.count() == 3 and "title" in wide.columns and "location" in wide.columns
-    predicted = spark.createDataFrame([(1, "A", 4.5)], "user_id BIGINT, isbn STRING, prediction DOUBLE")
-    assert relational.align_predictions(ratings, predicted, ["user_id", "isbn"]).count() == 2
-    assert relational.attach_item_details(ratings, books, "isbn", ["title"]).columns == [
-        "isbn", "user_id", "rating", "title"]
-    assert relational.union_all(ratings, ratings).count() == 8
-    assert relational.count_rows(ratings).first()["n_rows"] == 4
-    assert relational.distinct_keys(ratings, ["user_id", "isbn"]).count() == 3
 
 
 def test_years_are_decimal_numbers(spark):

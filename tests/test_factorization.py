@@ -104,10 +104,17 @@ def test_indexes_match_duckdb_sql(spark, medium_dir, name, sql):
     assert_same(getattr(jobs, name)(spark, medium_dir), duck(medium_dir), sql)
 
 
-def test_tree_regressors_report_exact_counts(spark, medium_dir):
+def test_holdout_counts_are_exact(spark, small_dir):
+    split = {r["split"]: r["count"] for r in jobs.rating_split(spark, small_dir).groupBy("split").count().collect()}
+    row = jobs.als_holdout_rmse(spark, small_dir).first()
+    assert (row["n_train"], row["n_test"]) == (split["train"], split["test"]) and row["n_scored"] <= row["n_test"]
+
+
+@pytest.mark.parametrize("job", ["forest_rating_regression", "boosted_rating_regression"])
+def test_tree_regressors_report_exact_counts(spark, medium_dir, job):
     split = jobs.nested_rating_split(spark, medium_dir)
     counts = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
-    row = jobs.forest_rating_regression(spark, medium_dir).first()
+    row = getattr(jobs, job)(spark, medium_dir).first()
     assert (row["n_train"], row["n_test"]) == (counts["train"], counts["test"])
     assert 0 < row["n_scored"] <= row["n_test"]
 
