@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (baseline, cleaning, factorization, income, publishing, regression,
-                    reports, splits)
+from .plans import (baseline, cleaning, evaluation, factorization, income, publishing, regression,
+                    reports, similar, splits)
 from .session import job_dir
 from .sources.staging import stage
 from .sources.tables import Tables
@@ -227,6 +227,24 @@ def baseline_top_five_unread(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline.top_unread(t.wanted_readers, cleaning.clean_books(t.books, clean), clean)
 
 
+def cold_start_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five most-rated unread clean books per requested reader without a clean rating."""
+    t = Tables(spark, data_dir)
+    clean = _clean_staged(t)
+    return baseline.cold_start(t.wanted_readers, cleaning.clean_books(t.books, clean), clean, t.book_ratings)
+
+
+def similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clean book, the five books that share most of its readers."""
+    t = Tables(spark, data_dir)
+    return similar.similar_books(_clean_staged(t), t.books)
+
+
+def recommendation_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out books found by the top fives of popularity, mean rating and factor model."""
+    return evaluation.hit_rates(spark, _split_staged(Tables(spark, data_dir)))
+
+
 def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each requested reader has rated, with titles."""
     t = Tables(spark, data_dir)
@@ -301,6 +319,11 @@ def income_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return income.logistic_scores(_census(spark, data_dir))
 
 
+def predict_missing_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of a high income for each person whose income is unknown."""
+    return income.predict_missing(_census(spark, data_dir))
+
+
 def roc_auc_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC of the fixed score age + 4 * education_years."""
     return income.fixed_score_auc(_census(spark, data_dir))
@@ -360,6 +383,10 @@ def als_factor_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return factorization.factor_table(model, codes)
 
 
+def _inputs(t: Tables) -> str:
+    return factorization.fingerprint(t.readers, t.books, t.book_ratings)
+
+
 def recommend_unread_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole recommendation job for the requested readers; returns the published
     recommendations (model, history and unknown readers are published beside them)."""
@@ -367,19 +394,20 @@ def recommend_unread_books(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _clean_staged(t)
     root = job_dir(spark, "recommend_unread_books", data_dir)
     run_dir = factorization.recommendation_job(spark, clean, cleaning.clean_books(t.books, clean),
-                                               t.wanted_readers, root)
+                                               t.wanted_readers, root, _inputs(t))
     return spark.read.parquet(f"{run_dir}/recommendations")
 
 
 def recommend_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the requested readers from the newest saved model of these same ratings;
+    """Serve the requested readers from the newest saved model of these same tables;
     the whole recommendation job runs first only if there is none."""
     t = Tables(spark, data_dir)
     clean = _clean_staged(t)
     books = cleaning.clean_books(t.books, clean)
     root = job_dir(spark, "recommend_unread_books", data_dir)
-    run_dir = (factorization.saved_run(spark, root, clean)
-               or factorization.recommendation_job(spark, clean, books, t.wanted_readers, root))
+    inputs = _inputs(t)
+    run_dir = (factorization.saved_run(spark, root, inputs)
+               or factorization.recommendation_job(spark, clean, books, t.wanted_readers, root, inputs))
     return factorization.recommend_from(spark, run_dir, clean, books, t.wanted_readers)
 
 
@@ -437,6 +465,16 @@ def clean_book_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.clean_dump_counts(spark, run_dir)
 
 
+def refresh_clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the rating feed to the dump and publish the three clean tables anew;
+    returns the clean ratings with their source, 'feed' or 'dump'."""
+    t = Tables(spark, data_dir)
+    merged = cleaning.merge_feed(t.book_ratings, t.rating_feed)
+    run_dir = publishing.write_clean_tables(spark, t.readers, t.books, merged,
+                                            job_dir(spark, "refresh_clean_tables", data_dir), profile=False)
+    return spark.read.parquet(f"{run_dir}/clean_ratings")
+
+
 def write_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three clean tables as UTF-8 CSV folders; returns clean books read back."""
     t = Tables(spark, data_dir)

@@ -112,11 +112,11 @@ def last_rows(df: DataFrame, order_by, n: int = 5) -> DataFrame:
 
 
 def smallest_free_positions(taken: DataFrame, group: str, position: str, n_positions,
-                            k: int, chunk: int = 4096) -> DataFrame:
+                            k: int, chunk: int = 4096, groups: DataFrame | None = None) -> DataFrame:
     """For each group, the ``k`` smallest positions in 1..n_positions not in ``taken``.
 
-    ``taken`` holds distinct (group, position) pairs; groups absent from it get
-    nothing.  The answer lies within 1..k + t, where t is the number of positions
+    ``taken`` holds distinct (group, position) pairs.  Groups absent from it get
+    nothing, unless ``groups`` lists all groups to serve, each once.  The answer lies within 1..k + t, where t is the number of positions
     the group took, so exactly k + t candidate positions are generated per group
     (in chunks, spread by (group, chunk) before expanding, so a group that took
     millions of positions is expanded by many tasks), taken ones are removed by
@@ -127,6 +127,8 @@ def smallest_free_positions(taken: DataFrame, group: str, position: str, n_posit
     """
     total = n_positions if isinstance(n_positions, Column) else F.lit(int(n_positions))
     sizes = taken.groupBy(group).agg(F.count(F.lit(1)).alias("_t"))
+    if groups is not None:
+        sizes = groups.select(group).join(sizes, group, "left").na.fill(0, ["_t"])
     limits = sizes.select(group, F.least(F.col("_t") + k, total).alias("_m")).where(F.col("_m") > 0)
     chunks = (limits.select(group, "_m", F.explode(
                   F.sequence(F.lit(0), F.floor((F.col("_m") - 1) / chunk).cast("long"))).alias("_c"))

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import location_parts, starts_with_ascii_letter, whole_int
-from ..operators.relational import keep_matching
+from ..operators.ranking import top_n_per_group
+from ..operators.relational import drop_matching, keep_matching
 
 COUNTRY = "usa"
 
@@ -63,13 +64,34 @@ def usable_books(books: DataFrame) -> DataFrame:
 
 def clean_ratings(readers: DataFrame, books: DataFrame, ratings: DataFrame,
                   country: str = COUNTRY) -> DataFrame:
-    """Explicit ratings whose reader and book are both usable (exact isbn match)."""
+    """Explicit ratings whose reader and book are both usable (exact isbn match).
+
+    Columns that ``ratings`` has beside user_id, isbn and rating are kept.
+    """
     ok_books = usable_books(books).select("isbn")
     ok_readers = usable_readers(readers, country).select("user_id")
     return (explicit_ratings(ratings)
             .join(ok_books, "isbn", "left_semi")
             .join(ok_readers, "user_id", "left_semi")
-            .select("user_id", "isbn", "rating"))
+            .select(*ratings.columns))
+
+
+def latest_per_pair(events: DataFrame) -> DataFrame:
+    """One event per (user_id, isbn): the latest rated_at, ties to the larger feed_id."""
+    return top_n_per_group(events, ["user_id", "isbn"], [F.col("rated_at").desc(), F.col("feed_id").desc()], 1,
+                           rank_col="_place").drop("_place")
+
+
+def merge_feed(ratings: DataFrame, feed: DataFrame) -> DataFrame:
+    """The rating dump brought up to date: (user_id, isbn, rating, source).
+
+    The latest explicit event of a reader and book replaces all dump rows of the pair,
+    or is added when there are none.  Implicit events change nothing, and the order,
+    delay or repetition of events does not matter.
+    """
+    current = latest_per_pair(explicit_ratings(feed)).select("user_id", "isbn", "rating", F.lit("feed").alias("source"))
+    kept = drop_matching(ratings.select("user_id", "isbn", "rating"), current, ["user_id", "isbn"], dedupe=False)
+    return kept.withColumn("source", F.lit("dump")).unionByName(current)
 
 
 def clean_readers(readers: DataFrame, clean: DataFrame, country: str = COUNTRY) -> DataFrame:
@@ -133,6 +155,22 @@ CLEAN_RATINGS_SQL = f"""
       AND r.user_id IN (SELECT user_id FROM ({USABLE_READERS_SQL}) u)
 """
 
+REFRESHED_RATINGS_SQL = f"""
+    WITH events AS (
+        SELECT user_id, isbn, rating,
+               ROW_NUMBER() OVER (PARTITION BY user_id, isbn ORDER BY rated_at DESC, feed_id DESC) AS n
+        FROM rating_feed WHERE rating <> 0),
+    merged AS (
+        SELECT user_id, isbn, rating, 'feed' AS source FROM events WHERE n = 1
+        UNION ALL
+        SELECT user_id, isbn, rating, 'dump' FROM book_ratings r
+        WHERE NOT EXISTS (SELECT 1 FROM events e WHERE e.user_id = r.user_id AND e.isbn = r.isbn))
+    SELECT user_id, isbn, rating, source FROM merged
+    WHERE rating IS NOT NULL AND rating <> 0
+      AND isbn IN (SELECT isbn FROM books WHERE publisher IS NOT NULL)
+      AND user_id IN (SELECT user_id FROM ({USABLE_READERS_SQL}) u)
+"""
+
 CLEAN_READERS_SQL = f"""
     SELECT u.user_id, u.age, u.city, u.state, u.country
     FROM ({USABLE_READERS_SQL}) u

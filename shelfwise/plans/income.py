@@ -43,12 +43,17 @@ def load_census(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def model_input(census: DataFrame) -> DataFrame:
-    """person_id and the five modelling columns, text trimmed, complete rows only."""
+def modelling_columns(census: DataFrame) -> DataFrame:
+    """person_id and the five modelling columns, text trimmed; income may be missing."""
     return (census.select("person_id", "age", F.trim("race").alias("race"),
                           F.trim("gender").alias("gender"), "education_years",
                           F.trim("income").alias("income"))
-                  .na.drop(subset=["age", "race", "gender", "education_years", "income"]))
+                  .na.drop(subset=["age", "race", "gender", "education_years"]))
+
+
+def model_input(census: DataFrame) -> DataFrame:
+    """person_id and the five modelling columns, text trimmed, complete rows only."""
+    return modelling_columns(census).where(F.col("income").isNotNull())
 
 
 def split(rows: DataFrame) -> DataFrame:
@@ -79,18 +84,26 @@ def label_index(split_rows: DataFrame, index: DataFrame | None = None) -> DataFr
 def encoded(split_rows: DataFrame) -> DataFrame:
     """Rows with category indices and label; rows with a value unseen in train drop."""
     index = train_index(split_rows)
-    cats = category_index(split_rows, index)
-    out = split_rows
+    rows = with_category_indices(split_rows, index)
+    return rows.join(label_index(split_rows, index).select("income", "label"), "income")
+
+
+def with_category_indices(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Add each category column's number; rows with a value that ``index`` lacks drop."""
     for c in CATEGORICAL:
-        idx = cats.where(F.col("column_name") == c).select(
+        idx = index.where(F.col("column_name") == c).select(
             F.col("category").alias(c), F.col("idx").cast("double").alias(f"{c}_idx"))
-        out = out.join(idx, c)
-    return out.join(label_index(split_rows, index).select("income", "label"), "income")
+        rows = rows.join(idx, c)
+    return rows
 
 
 def featurize(split_rows: DataFrame) -> DataFrame:
     """person_id, split, label and the feature vector (one-hot blocks, then numbers)."""
-    rows = encoded(split_rows)
+    return assemble(encoded(split_rows))
+
+
+def assemble(rows: DataFrame) -> DataFrame:
+    """One-hot blocks (known from the train rows) and numbers as one vector."""
     train = rows.where(F.col("split") == "train")
     one_hot = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL],
@@ -180,6 +193,25 @@ def logistic_scores(census: DataFrame) -> DataFrame:
                   .withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0)))
 
 
+def predict_missing(census: DataFrame) -> DataFrame:
+    """Per person of unknown income: the chance of a high income and whether it is above one half.
+
+    A logistic model is fitted on everyone whose income is known.  People with a gender
+    or race that none of those has are left out; when no income is known, nobody is scored.
+    """
+    people = modelling_columns(census).withColumn(
+        "split", F.when(F.col("income").isNotNull(), "train").otherwise("unknown"))
+    rows = with_category_indices(people, train_index(people)).withColumn(
+        "label", (F.col("income") == HIGH_INCOME).cast("double"))
+    known = rows.where(F.col("split") == "train")
+    if known.isEmpty():
+        return census.sparkSession.createDataFrame([], "person_id BIGINT, probability DOUBLE, above_50k BOOLEAN")
+    features = assemble(rows)
+    fitted = LEARNERS["logistic"]().fit(features.where(F.col("split") == "train"))
+    scored = positive_probability(fitted.transform(features.where(F.col("split") == "unknown").drop("label")))
+    return scored.select("person_id", F.col("score").alias("probability"), (F.col("score") > 0.5).alias("above_50k"))
+
+
 def fixed_score_auc(census: DataFrame) -> DataFrame:
     """AUC of the model-free score age + 4 * education_years for income '>50K'."""
     rows = model_input(census).select(

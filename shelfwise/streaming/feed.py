@@ -14,7 +14,7 @@ the hour or day of its rated_at.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,12 +141,6 @@ def clean_feed(spark: SparkSession, feed: DataFrame, readers: DataFrame, books:
 
 # Latest rating per (reader, book) -------------------------------------------------------
 
-def _latest_per_pair(df: DataFrame) -> DataFrame:
-    """One row per (user_id, isbn): the latest rated_at, ties to the larger feed_id."""
-    w = Window.partitionBy("user_id", "isbn").orderBy(F.col("rated_at").desc(), F.col("feed_id").desc())
-    return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
-
-
 def latest_ratings(spark: SparkSession, feed: DataFrame, out_root: str) -> DataFrame:
     """Upsert each batch into a table keyed by (user_id, isbn).
 
@@ -157,11 +151,11 @@ def latest_ratings(spark: SparkSession, feed: DataFrame, out_root: str) -> DataF
     root = f"{out_root}/tables"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        winners = _latest_per_pair(batch.select(*LATEST.fieldNames()))
-        tables.apply_keyed(spark, root, batch_id, winners, LATEST, _latest_per_pair)
+        winners = cleaning.latest_per_pair(batch.select(*LATEST.fieldNames()))
+        tables.apply_keyed(spark, root, batch_id, winners, LATEST, cleaning.latest_per_pair)
 
     run_until_caught_up(feed, apply, f"{out_root}/checkpoint")
-    return tables.read_keyed(spark, root, LATEST, _latest_per_pair)
+    return tables.read_keyed(spark, root, LATEST, cleaning.latest_per_pair)
 
 
 # Running totals -------------------------------------------------------------------------

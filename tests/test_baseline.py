@@ -4,7 +4,7 @@ import pytest
 from duck_sql import assert_same, duck
 
 from shelfwise import jobs
-from shelfwise.plans import baseline, splits
+from shelfwise.plans import baseline, similar, splits
 
 CASES = [
     ("rating_split", splits.RATING_SPLIT_SQL),
@@ -13,6 +13,8 @@ CASES = [
     ("per_book_mse", baseline.PER_BOOK_MSE_SQL),
     ("baseline_macro_mse", baseline.BASELINE_MACRO_MSE_SQL),
     ("baseline_top_five_unread", baseline.TOP_FIVE_UNREAD_SQL),
+    ("cold_start_recommendations", baseline.COLD_START_SQL),
+    ("similar_books", similar.SIMILAR_BOOKS_SQL),
     ("reading_history", baseline.READING_HISTORY_SQL),
     ("unseen_book_counts", baseline.UNSEEN_BOOK_COUNTS_SQL),
 ]

@@ -72,3 +72,39 @@ def test_tree_scored_by_raw_output(spark, medium_dir):
     prob = jobs.income_tree_auc(spark, medium_dir).first()
     assert (raw["n_train"], raw["n_test"]) == (prob["n_train"], prob["n_test"])
     assert 0.0 <= raw["auc"] <= 1.0
+
+
+def test_missing_income_is_near_the_best_fit(spark, medium_dir):
+    import numpy as np
+
+    rows = jobs.predict_missing_income(spark, medium_dir).collect()
+    census = [r for r in spark.read.parquet(os.path.join(medium_dir, "census.parquet")).collect()
+              if None not in (r["age"], r["race"], r["gender"], r["education_years"])]
+    known = [r for r in census if r["income"] is not None]
+    groups = {c: sorted({r[c].strip(" ") for r in known}) for c in ["gender", "race"]}
+
+    def features(r):
+        return [1.0, r["age"] / 50, r["education_years"] / 10] + [
+            float(r[c].strip(" ") == g) for c in groups for g in groups[c][1:]]
+
+    x = np.array([features(r) for r in known])
+    y = np.array([r["income"].strip(" ") == ">50K" for r in known], float)
+    w = np.zeros(x.shape[1])
+    for _ in range(50):  # Newton steps
+        p = 1 / (1 + np.exp(-x @ w))
+        w += np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + 1e-9 * np.eye(len(w)), x.T @ (y - p))
+    unknown = {r["person_id"]: r for r in census if r["income"] is None
+               and all(r[c].strip(" ") in groups[c] for c in groups)}
+    assert {r["person_id"] for r in rows} == set(unknown) and len(rows) == len(unknown)
+    for r in rows:
+        assert r["probability"] == pytest.approx(1 / (1 + np.exp(-np.array(features(unknown[r["person_id"]])) @ w)), abs=0.02)
+        assert r["above_50k"] == (r["probability"] > 0.5)
+
+
+def test_missing_income_without_any_known(spark):
+    rows = [(1, 30, "x", "y", 10, None)]
+    people = spark.createDataFrame(rows, "person_id BIGINT, age INT, race STRING, gender STRING, "
+                                         "education_years INT, income STRING")
+    assert income.predict_missing(people).collect() == []
+    one_class = spark.createDataFrame([*rows, (2, 40, "x", "y", 9, ">50K"), (3, 41, "x", "y", 9, ">50K")], people.schema)
+    assert [r["person_id"] for r in income.predict_missing(one_class).collect()] == [1]

@@ -14,7 +14,7 @@ import pytest
 from duck_sql import assert_same, duck
 
 from shelfwise import jobs
-from shelfwise.plans import baseline, cleaning, reports
+from shelfwise.plans import baseline, cleaning, reports, similar
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +57,8 @@ CASES = [
     ("most_active_readers", reports.MOST_ACTIVE_READERS_SQL),
     ("publisher_rating_summary", reports.PUBLISHER_RATING_SUMMARY_SQL),
     ("baseline_top_five_unread", baseline.TOP_FIVE_UNREAD_SQL),
+    ("similar_books", similar.SIMILAR_BOOKS_SQL),
+    ("refresh_clean_tables", cleaning.REFRESHED_RATINGS_SQL),
     ("unseen_book_counts", baseline.UNSEEN_BOOK_COUNTS_SQL),
     ("reader_activity_bands", reports.READER_ACTIVITY_BANDS_SQL),
 ]
