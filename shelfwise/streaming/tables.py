@@ -6,7 +6,11 @@ committed run for that id is found and the batch is skipped, so no event is
 applied twice; a batch that failed part-way left no commit record and is
 simply redone in a fresh folder.  Nothing is deleted or rewritten in place.
 
-* An append table is the union of all committed batch runs.
+* An append table is the union of its batches.  Every ``compact_every``-th batch
+  also takes in the rows of those since the last such one, every
+  ``compact_every`` squared-th those of a longer stretch, and so on.  So reading
+  opens few runs however many batches there were, and a row is copied only
+  once per level.
 * A keyed table is merged on read: each batch appends only its per-key
   changes (``delta``), and every ``compact_every``-th batch also writes a
   ``snapshot`` folding the previous snapshot and the deltas since.  Reading
@@ -69,37 +73,66 @@ def read_ledger(spark: SparkSession, root: str, days: list[int], batch_id: int)
     return found.where(F.col("batch_id") < int(batch_id)).select("received_day", "feed_id")
 
 
-def append_batch(spark: SparkSession, root: str, batch_id: int, tables: dict[str, DataFrame]) -> None:
-    """Append one micro-batch's rows to each named table, once per batch id."""
-    if batch_applied(spark, root, batch_id):
-        return
-    published.publish(spark, root, tables, label=_label(batch_id))
+def _first_covered(batch_id: int, compact_every: int) -> int:
+    """The first of the batches whose rows this batch's run holds; the last is itself."""
+    span = 1
+    while (batch_id + 1) % (span * compact_every) == 0:
+        span *= compact_every
+    return batch_id + 1 - span
 
 
-def _runs_with(spark: SparkSession, root: str, table: str) -> list[str]:
+def _runs_covering(spark: SparkSession, root: str, first: int, last: int | None, compact_every: int) -> list[str]:
+    """The fewest committed runs that hold batches ``first`` to ``last`` (None: the newest).
+
+    Spark numbers batches without gaps, so their ids tell which runs those are.
+    """
     runs = published.committed_runs(spark, root)
     if runs is None:
         return []
-    return sorted(r["run"] for r in runs.where(F.col("table_name") == table).select("run").distinct().collect())
+    runs = runs.select("run", F.regexp_extract("run", r"^run-(\d+)-", 1).cast("long").alias("batch")).distinct()
+    if last is None:
+        last = runs.agg(F.max("batch")).first()[0]
+    wanted = []
+    while last is not None and last >= first:
+        wanted.append(last)
+        last = _first_covered(last, compact_every) - 1
+    return sorted(r["run"] for r in runs.where(F.col("batch").isin(wanted)).collect())
+
+
+def append_batch(spark: SparkSession, root: str, batch_id: int, tables: dict[str, DataFrame],
+                 compact_every: int = COMPACT_EVERY) -> None:
+    """Append one micro-batch's rows to each named table, once per batch id."""
+    if batch_applied(spark, root, batch_id):
+        return
+    first = _first_covered(batch_id, compact_every)
+    if first < batch_id:
+        earlier = _runs_covering(spark, root, first, batch_id - 1, compact_every)
+        tables = {name: rows.unionByName(_read_runs(spark, root, earlier, name, rows.schema))
+                  for name, rows in tables.items()}
+    published.publish(spark, root, tables, label=_label(batch_id))
 
 
-def read_appended(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """All committed batches of one append table."""
-    paths = [f"{root.rstrip('/')}/{run}/{name}" for run in _runs_with(spark, root, name)]
-    if not paths:
+def _read_runs(spark: SparkSession, root: str, runs: list[str], name: str, schema: T.StructType) -> DataFrame:
+    if not runs:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).parquet(*[f"{root.rstrip('/')}/{run}/{name}" for run in runs])
+
+
+def read_appended(spark: SparkSession, root: str, name: str, schema: T.StructType,
+                  compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """All committed batches of one append table; ``compact_every`` as it was written with."""
+    return _read_runs(spark, root, _runs_covering(spark, root, 0, None, compact_every), name, schema)
 
 
 def _unreduced(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The newest snapshot and every delta committed after it, not yet reduced."""
-    snapshots = _runs_with(spark, root, "snapshot")
-    base = snapshots[-1] if snapshots else ""
-    paths = ([f"{root.rstrip('/')}/{base}/snapshot"] if base else []) + \
-            [f"{root.rstrip('/')}/{run}/delta" for run in _runs_with(spark, root, "delta") if run > base]
-    if not paths:
+    runs = published.committed_runs(spark, root)
+    if runs is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    base = runs.where("table_name = 'snapshot'").agg(F.max("run")).first()[0]
+    deltas = runs.where((F.col("table_name") == "delta") & (F.col("run") > (base or "")))
+    later = _read_runs(spark, root, [r["run"] for r in deltas.select("run").collect()], "delta", schema)
+    return later.unionByName(_read_runs(spark, root, [base], "snapshot", schema)) if base else later
 
 
 def read_keyed(spark: SparkSession, root: str, schema: T.StructType, reduce) -> DataFrame:

@@ -103,3 +103,18 @@ def test_compaction_keeps_totals(spark, small_dir):
         tables.apply_keyed(spark, root, batch_id, part, feed.BOOK_TOTALS, reduce, compact_every=3)
     got = sorted(tables.read_keyed(spark, root, feed.BOOK_TOTALS, reduce).collect())
     assert got == sorted(reduce(rows).collect())
+
+
+def test_append_table_opens_few_runs(spark):
+    from shelfwise.streaming import tables
+    root = os.path.join(tempfile.mkdtemp(prefix="append-"), "t")
+    for batch_id in range(30):
+        rows = spark.range(batch_id, batch_id + 1, 1, 1)
+        tables.append_batch(spark, root, batch_id, {"t": rows}, compact_every=3)
+        if batch_id in (0, 7, 8, 25):
+            tables.append_batch(spark, root, batch_id, {"t": rows}, compact_every=3)  # a replay
+            got = tables.read_appended(spark, root, "t", rows.schema, compact_every=3)
+            assert sorted(r["id"] for r in got.collect()) == list(range(batch_id + 1))
+    got = tables.read_appended(spark, root, "t", rows.schema, compact_every=3)
+    assert sorted(r["id"] for r in got.collect()) == list(range(30))
+    assert len({os.path.dirname(os.path.dirname(f)) for f in got.inputFiles()}) == 2  # batches 0-26 and 27-29
