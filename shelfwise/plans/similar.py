@@ -131,7 +131,7 @@ def _similar_books_sql():
                           CAST(ROW_NUMBER() OVER (PARTITION BY s.isbn
                                ORDER BY s.n_common * s.n_common / y.n DESC, s.similar_isbn) AS INTEGER) AS rank
                    FROM s JOIN r x ON x.isbn = s.isbn JOIN r y ON y.isbn = s.similar_isbn)
-        SELECT k.isbn, k.rank, k.similar_isbn, k.n_common, k.similarity, b.title
+        SELECT k.isbn, k.rank, k.similar_isbn, k.n_common, k.similarity, b.title AS similar_title
         FROM ranked k JOIN books b ON b.isbn = k.similar_isbn WHERE k.rank <= 5
     """
 

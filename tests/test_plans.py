@@ -15,7 +15,7 @@ LAZY_JOBS = [
     "top_books_per_country", "publisher_rating_summary", "age_band_rating_stats",
     "duplicate_rating_report", "orphan_rating_report", "sql_top_books", "rating_split",
     "nested_rating_split", "item_mean_baseline_rmse", "per_book_mse", "baseline_macro_mse",
-    "baseline_top_five_unread", "reading_history", "unseen_book_counts", "census_model_input",
+    "baseline_top_five_unread", "cold_start_recommendations", "reading_history", "unseen_book_counts", "census_model_input",
     "census_split", "income_rate_by_group", "approx_distinct_readers_per_book",
     "approx_rating_quantiles", "late_arrival_summary", "reader_activity_bands",
 ]
