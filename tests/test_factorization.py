@@ -166,3 +166,13 @@ def test_recommendation_job_publishes_everything(spark, small_dir):
     assert history.count() == sum(1 for r in clean if r["user_id"] in wanted)
     model, codes = factorization.load(spark, f"{run}/model")
     assert model.rank == 32 and codes.readers.count() == len(known)
+
+
+def test_fingerprint_tells_tables_apart(spark):
+    def mark(*rows):
+        return factorization.fingerprint(spark.createDataFrame(list(rows), "isbn STRING, title STRING"))
+
+    assert mark(("a", "x"), ("b", "y")) == mark(("b", "y"), ("a", "x"))
+    marks = [mark(("a", "x"), ("b", "y")), mark(("a", "x"), ("b", "z")), mark(("a", "x")), mark(("a", "x"), ("a", "x")),
+             mark(("a", None)), mark((None, "a")), mark()]
+    assert len(set(marks)) == len(marks)
