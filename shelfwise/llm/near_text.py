@@ -12,10 +12,14 @@ Texts that agree in one of ``BANDS`` bands of bins are candidates.  At a similar
 
 Texts with equal shingle sets are one class throughout, so copies never meet.  The classes
 of all buckets with the same smallest member form one canopy, which holds every two that
-share a bucket, mostly once.  A canopy is dealt into blocks, and every two blocks meet in
-one tile, which counts all shared shingles by matrix products.  A tile reports only the
-smallest class that each one reaches, never pairs, so a large group of near copies costs
-some rows for each member and no task holds more than two blocks of it.
+share a bucket, mostly once.  A canopy is dealt into blocks, and tiles of one or two blocks
+count all shared shingles by matrix products.  A tile reports only one class that each one
+reaches, never pairs, and no task holds more than two blocks.
+
+The canopy's centre, the class that shares most buckets, joins every block first.  Two
+classes that both reach it are in one group already, so only blocks of those that do not
+go on to meet all other blocks.  A large group of near copies of one text thus costs work
+in proportion to its members.
 """
 
 from __future__ import annotations
@@ -38,6 +42,7 @@ BANDS = 28
 BINS = BANDS * BAND_ROWS
 BLOCK = 256
 COLUMNS = 8192            # shingles in one matrix product
+TILE = ["canopy", "low", "high"]
 
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -125,9 +130,12 @@ def tile_links(nodes: np.ndarray, first: np.ndarray, sets: list[np.ndarray], per
 def compare_tiles(rows: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) of a forest over the links of each tile.
 
-    ``rows`` has canopy, low, high, block, node and text, and is dealt and sorted by the
-    first three, so a tile's rows follow each other.
+    ``rows`` has canopy (its centre), low, high, block, node and text, and is dealt and sorted
+    by the first three, so a tile's rows follow each other.  What reaches the centre in a
+    tile has its edge to it.
     """
+    first_of_all = np.iinfo(np.int64).min
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
@@ -135,12 +143,14 @@ def compare_tiles(rows: DataFrame, percent: int) -> DataFrame:
             keys = np.stack([table.column(i).to_numpy() for i in range(3)])
             cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
             nodes, first = table.column(4).to_numpy(), table.column(3).to_numpy() == keys[1]
+            ranks = np.where(nodes == keys[0], first_of_all, nodes)
             sets = [v[a:b] for texts in slices(table.column(5).combine_chunks())
                     for v, o in [shingle_sets(texts)] for a, b in zip(o, o[1:])]
-            least = nodes.copy()
+            least = ranks.copy()
             for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(nodes)]):
                 if b > a + 1:
-                    least[a:b] = tile_links(nodes[a:b], first[a:b], sets[a:b], percent)
+                    least[a:b] = tile_links(ranks[a:b], first[a:b], sets[a:b], percent)
+            least = np.where(least == first_of_all, keys[0], least)
             moved = least != nodes
             return pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(least[moved])], names=["a", "b"])
 
@@ -162,6 +172,52 @@ def compare_tiles(rows: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(run, "a BIGINT, b BIGINT")
 
 
+def canopies(placed: DataFrame) -> DataFrame:
+    """(canopy, node) for (node, bucket): who may be near whom; a canopy is named for its centre."""
+    crowded = placed.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
+    members = placed.join(crowded, "bucket").groupBy("least", "node").agg(F.sum("n").alias("shared")).checkpoint()
+    centres = members.groupBy("least").agg(F.max(F.struct("shared", "node"))["node"].alias("canopy"))
+    return members.join(centres, "least").select("canopy", "node").distinct().checkpoint()
+
+
+def canopy_links(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Edges (a, b) that connect all classes linked within a canopy."""
+    texts = docs.withColumnRenamed("doc_id", "node")
+
+    def compare(tiles: DataFrame) -> DataFrame:
+        return compare_tiles(tiles.join(texts, "node").select(*TILE, "block", "node", "text")
+                                  .repartition(*TILE).sortWithinPartitions(*TILE), percent)
+
+    def block(blocks: F.Column) -> F.Column:
+        return F.pmod(F.xxhash64("node"), blocks)
+
+    def numbers(n: F.Column) -> F.Column:
+        return F.sequence(F.lit(0).cast("long"), n - 1)
+
+    blocks = F.col("blocks")
+    sizes = members.groupBy("canopy").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = members.join(sizes, "canopy")
+    own = F.when(F.col("node") == F.col("canopy"), numbers(blocks)).otherwise(F.array(block(blocks)))
+    near = compare(dealt.withColumn("block", F.explode(own))
+                        .select("canopy", F.col("block").alias("low"), F.col("block").alias("high"), "block", "node")
+                   ).checkpoint()
+
+    # In canopies of several blocks, those that did not reach the centre fill the first blocks.
+    reached = near.select(F.col("a").alias("node"), F.col("b").alias("canopy"), F.lit(False).alias("apart")).distinct()
+    split = (dealt.where("blocks > 1").drop("blocks").join(reached, ["canopy", "node"], "left")
+                  .withColumn("apart", F.coalesce("apart", F.col("node") != F.col("canopy"))))
+    counts = (split.groupBy("canopy").agg(F.ceil(F.count_if("apart") / BLOCK).alias("open"),
+                                          F.ceil(F.count_if(~F.col("apart")) / BLOCK).alias("closed"))
+                   .where("open > 0"))
+    apart, others = F.col("apart"), F.col("open") + F.col("closed")
+    left = (split.join(counts, "canopy")
+                 .withColumn("block", F.when(apart, block(F.col("open"))).otherwise(F.col("open") + block(F.col("closed"))))
+                 .withColumn("other", F.explode(numbers(F.when(apart, others).otherwise(F.col("open")))))
+                 .select("canopy", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                         "block", "node").checkpoint())
+    return near if left.isEmpty() else near.union(compare(left))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group texts whose shingle sets are at least ``percent`` % similar, directly or by way of others.
 
@@ -182,18 +238,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
 
     placed = (filled.join(classes, marks).where("doc_id = node").dropDuplicates(["node", "mark"])
                     .select("node", F.explode("bands").alias("bucket")))
-    crowded = placed.groupBy("bucket").agg(F.min("node").alias("canopy"), F.count("*").alias("n")).where("n > 1")
-    members = placed.join(crowded, "bucket").select("canopy", "node").distinct().checkpoint()
-    sizes = members.groupBy("canopy").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    tiles = (members.join(sizes, "canopy")
-                    .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-                    .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-                    .select("canopy", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                            "block", "node"))
-    tile = ["canopy", "low", "high"]
-    rows_of_tiles = (tiles.join(docs.withColumnRenamed("doc_id", "node"), "node")
-                          .select(*tile, "block", "node", "text").repartition(*tile).sortWithinPartitions(*tile))
-    groups = connected_components(compare_tiles(rows_of_tiles, percent)).withColumnRenamed("node", "of")
+    links = canopy_links(canopies(placed), docs, percent)
+    groups = connected_components(links).withColumnRenamed("node", "of")
     grouped = (classes.join(groups, classes["node"] == groups["of"], "left")
                       .withColumn("component_id", F.coalesce("component", "node")))
     out = rows.drop("bands").join(grouped.select("component_id", *marks), marks, "left")

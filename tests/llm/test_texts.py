@@ -11,7 +11,7 @@ import pytest
 
 from shelfwise.llm import jobs
 from shelfwise.llm.benchmark_overlap import contained_items
-from shelfwise.llm.near_text import near_duplicates
+from shelfwise.llm.near_text import canopy_links, near_duplicates
 from shelfwise.llm.packing import pack
 from shelfwise.llm.repeated_text import cut_repeats
 
@@ -81,8 +81,9 @@ def groups_of(texts, percent):
     return {k: (len(sets[k]), root(k)) for k in texts}
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_near_duplicates_equal_brute_force(spark, texts, percent):
+@pytest.mark.parametrize("percent, block", [(80, 256), (85, 256), (85, 3)])
+def test_near_duplicates_equal_brute_force(spark, texts, percent, block, monkeypatch):
+    monkeypatch.setattr("shelfwise.llm.near_text.BLOCK", block)
     got = near_duplicates(frame(spark, texts), percent).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == groups_of(texts, percent)
     assert len(got) == len(texts) and all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
@@ -103,6 +104,18 @@ def test_near_duplicates_of_one_large_group(spark):
     assert {r["component_id"] for r in got} == {0}
 
 
+def test_large_group_of_near_copies_costs_work_for_its_members_alone(spark, monkeypatch):
+    """Copies with one word changed all reach the text they come from, so no two blocks meet."""
+    monkeypatch.setattr("shelfwise.llm.near_text.BLOCK", 10)
+    words = [f"w{i}" for i in range(100)]
+    texts = {i: " ".join(words[:i] + ["new"] + words[i + 1:]) for i in range(100)} | {100: " ".join(words)}
+    docs = frame(spark, texts).drop("n_shingles")
+    members = spark.createDataFrame([(100, i) for i in texts], "canopy BIGINT, node BIGINT")
+    links = canopy_links(members, docs, 85).collect()
+    assert {(r["a"], r["b"]) for r in links} == {(i, 100) for i in range(100)}
+    assert {r["component_id"] for r in near_duplicates(docs, 85).collect()} == {0}
+
+
 def without_repeats(texts, width=13):
     first = {}
     words = {k: WORD.findall(texts[k] or "") for k in texts}
