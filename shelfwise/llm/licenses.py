@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import functools
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -128,21 +130,29 @@ def find_notices(text: bytes) -> Notices:
     if not active:
         return NOTHING
     words = b" " + b" ".join(folded.split()) + b" "
-    kept: list[tuple[int, int, Rule]] = []
+    kept: list[Rule] = []
+    spans: list[tuple[int, int]] = []  # of all detections so far, in order
+    starts: list[int] = []
+    reach: list[int] = []              # the furthest end up to each
     for rule in active:
+        new = []
         for found in rule.pattern.finditer(words):
-            begin, end = found.span()
-            if not any(b <= begin and end <= e for b, e, _ in kept):
-                kept.append((begin, end, rule))
+            before = bisect_right(starts, found.start())
+            if not before or reach[before - 1] < found.end():
+                new.append(found.span())
+        if new:
+            kept.append(rule)
+            spans = sorted(spans + new)
+            starts, reach = [b for b, _ in spans], list(accumulate((e for _, e in spans), max))
     plain = [(found.start(), NAMES[found[0].decode()]) for found in _NAME.finditer(words)]
-    starts, at, seen = [], 0, -1
+    first_words, at, seen = [], 0, -1
     for begin, _ in plain:
         seen += words.count(b" ", at, begin)
         at = begin
-        starts.append(seen)
+        first_words.append(seen)
     names = sorted({label for _, label in plain})
-    return Notices(starts, names, sorted({rule.label for *_, rule in kept}.union(names)),
-                   max([rule.certainty for *_, rule in kept] + [0.5 * bool(plain)]))
+    return Notices(first_words, names, sorted({rule.label for rule in kept}.union(names)),
+                   max([rule.certainty for rule in kept] + [0.5 * bool(plain)]))
 
 
 @functools.lru_cache(maxsize=1)
