@@ -29,6 +29,7 @@ WINDOW = 13
 PREFIX = 4
 GROUP_SIZE = 2_000_000       # suffixes in a group, about 100 bytes of memory each
 CODES_PER_GROUP = 16
+MOST_CODES = 1 << 22         # 32 MB of counts; fuller codes are split by their windows
 SLICE = 8 << 20
 
 ENTRIES = "part BIGINT, documents BINARY, runs BINARY, positions BINARY, windows BINARY"
@@ -91,9 +92,10 @@ class Groups:
 
 
 def count_prefixes(docs: DataFrame) -> np.ndarray:
-    """Suffixes per prefix code; the codes grow with the corpus, ``CODES_PER_GROUP`` to a group."""
+    """Suffixes per prefix code; the codes grow with the corpus, ``CODES_PER_GROUP`` to a group,
+    as far as every task can hold their counts."""
     bytes_in = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    codes = CODES_PER_GROUP * (1 + bytes_in // (4 * GROUP_SIZE))
+    codes = min(MOST_CODES, CODES_PER_GROUP * (1 + bytes_in // (4 * GROUP_SIZE)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(codes, dtype=np.int64)
@@ -120,7 +122,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     docs = docs.where("doc_id IS NOT NULL")
     groups = Groups(count_prefixes(docs))
-    codes = len(groups.base)
+    codes, total = len(groups.base), groups.total
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,7 +140,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 part = groups.of(prefix_code(marks, begins[at], codes), windows[at])
                 yield entries(part, documents[at], positions[at], windows[at])
                 if known.any():  # settled here; they only pass through, spread over the groups
-                    yield entries(documents[known] % groups.total, documents[known], positions[known])
+                    yield entries(documents[known] % total, documents[known], positions[known])
 
     def subtree(table: pa.Table) -> pa.Table:
         is_open = table.column("windows").is_valid()
@@ -151,7 +153,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             found.append(opened(settled))
         documents, positions = (np.concatenate(x) for x in zip(*found))
         order = np.lexsort((positions, documents))
-        return pa.Table.from_batches([entries(documents[order] % groups.total, documents[order], positions[order])])
+        return pa.Table.from_batches([entries(documents[order] % total, documents[order], positions[order])])
 
     def runs(table: pa.Table) -> pa.Table:
         documents, positions = opened(table)
