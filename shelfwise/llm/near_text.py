@@ -182,10 +182,8 @@ def canopies(placed: DataFrame) -> DataFrame:
 
 def canopy_links(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) that connect all classes linked within a canopy."""
-    texts = docs.withColumnRenamed("doc_id", "node")
-
     def compare(tiles: DataFrame) -> DataFrame:
-        return compare_tiles(tiles.join(texts, "node").select(*TILE, "block", "node", "text")
+        return compare_tiles(tiles.select(*TILE, "block", "node", "text")
                                   .repartition(*TILE).sortWithinPartitions(*TILE), percent)
 
     def block(blocks: F.Column) -> F.Column:
@@ -198,9 +196,10 @@ def canopy_links(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame
     sizes = members.groupBy("canopy").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     dealt = members.join(sizes, "canopy")
     own = F.when(F.col("node") == F.col("canopy"), numbers(blocks)).otherwise(F.array(block(blocks)))
-    near = compare(dealt.withColumn("block", F.explode(own))
-                        .select("canopy", F.col("block").alias("low"), F.col("block").alias("high"), "block", "node")
-                   ).checkpoint()
+    tiles = stage(dealt.withColumn("block", F.explode(own))
+                       .withColumn("low", F.col("block")).withColumn("high", F.col("block"))
+                       .join(docs.withColumnRenamed("doc_id", "node"), "node"), "canopies")
+    near = compare(tiles).checkpoint()
 
     # In canopies of several blocks, those that did not reach the centre fill the first blocks.
     reached = near.select(F.col("a").alias("node"), F.col("b").alias("canopy"), F.lit(False).alias("apart")).distinct()
@@ -215,7 +214,11 @@ def canopy_links(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame
                  .withColumn("other", F.explode(numbers(F.when(apart, others).otherwise(F.col("open")))))
                  .select("canopy", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                          "block", "node").checkpoint())
-    return near if left.isEmpty() else near.union(compare(left))
+    if left.isEmpty():
+        return near
+    # Their texts are at hand; the centre's stands in every block, so it is taken from the first.
+    texts = tiles.where("blocks > 1 AND (node <> canopy OR block = 0)").select("canopy", "node", "text")
+    return near.union(compare(left.join(texts, ["canopy", "node"])))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
