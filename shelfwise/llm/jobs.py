@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +43,21 @@ def fold(key: str, folds: int) -> F.Column:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into training sequences of at most 1,024 tokens."""
-    return pack(read(spark, data_dir, "documents"), token_ranks())
+    """Pack all documents into training sequences of at most 1,024 tokens, as a digest of each piece.
+
+    ``ids_crc32`` is the CRC-32 of a piece's ids as unsigned 32-bit little-endian numbers.
+    """
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            values, cuts = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
+            sums = [zlib.crc32(values[a:b]) for a, b in zip(cuts, cuts[1:])]
+            at = batch.schema.get_field_index("ids")
+            yield batch.set_column(at, "ids_crc32", pa.array(sums, pa.int64()))
+
+    return pack(read(spark, data_dir, "documents"), token_ranks()).mapInArrow(
+        digest, "doc_id BIGINT, start BIGINT, length BIGINT, ids_crc32 BIGINT, doc_tokens BIGINT, "
+                "sequence_id BIGINT, offset BIGINT")
 
 
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

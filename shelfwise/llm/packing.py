@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import base64
 import functools
-import zlib
 from array import array
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -34,7 +33,7 @@ SENTENCE_END = 2      # penalties, in tokens of padding
 INSIDE_SENTENCE = 8
 STRIDE = 24           # tokens between possible ends inside a long sentence
 
-PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, ids_crc32 BIGINT, doc_tokens BIGINT, " \
+PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, ids ARRAY<INT>, doc_tokens BIGINT, " \
          "sequence_id BIGINT, offset BIGINT"
 
 
@@ -105,7 +104,7 @@ class ByteTokenizer:
         sentences = ends[np.isin(texts.data[words.ends - 1], np.frombuffer(b".!?\n", np.uint8))]
         # The separators move what follows them along.
         sentences = sentences + np.searchsorted(offsets[1:], sentences)
-        ids = np.insert(ids, offsets[1:], separator).astype("<u4")
+        ids = np.insert(ids, offsets[1:], separator).astype(np.int32)
         return ids, offsets + np.arange(len(offsets)), sentences
 
 
@@ -180,9 +179,9 @@ def pack(docs: DataFrame, ranks: bytes, length: int = 1024, separator: int = 0,
 
     ``ranks`` is the content of a byte-level BPE rank file (about a megabyte): a token in
     base64 and its id on each line.  Strings of special tokens are ordinary text.  Returns one row per piece: ``doc_id`` (the key), ``start``
-    (tokens of its document before it), ``length``, ``ids_crc32`` (CRC-32 of the ids as
-    unsigned 32-bit little-endian numbers), ``doc_tokens`` (with the separator),
-    ``sequence_id`` and ``offset`` in that sequence.  Every token lies in exactly one piece.
+    (tokens of its document before it), ``length``, ``ids`` (its token ids), ``doc_tokens``
+    (with the separator), ``sequence_id`` and ``offset`` in that sequence.  A sequence is the
+    ids of its pieces by ``offset``.  Every token lies in exactly one piece.
 
     A null or empty text is one separator token.  Repeated rows are packed as often as
     they occur, an empty table gives no rows, and other columns are ignored.
@@ -202,13 +201,12 @@ def pack(docs: DataFrame, ranks: bytes, length: int = 1024, separator: int = 0,
                 owner = np.searchsorted(offsets, begins, side="right") - 1
                 place = np.searchsorted(cuts, begins, side="right")
                 opened = np.concatenate([[0], cuts])[place]
-                view = memoryview(ids).cast("B")
-                sums = [zlib.crc32(view[4 * a:4 * b]) for a, b in zip(begins.tolist(), ends.tolist())]
+                pieces = pa.ListArray.from_arrays(pa.array(np.append(begins, ends[-1]), pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(owner + texts.first)),
-                    pa.array(begins - offsets[owner]), pa.array(ends - begins), pa.array(sums, pa.int64()),
+                    pa.array(begins - offsets[owner]), pa.array(ends - begins), pieces,
                     pa.array(np.diff(offsets)[owner]), pa.array(sequence + place), pa.array(begins - opened),
-                ], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+                ], names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
                 sequence += len(cuts)
 
     return (docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))

@@ -15,4 +15,6 @@ def test_stages_keep_the_columns_and_the_clean_documents(spark, medium_dir):
 
 
 def test_run(spark, small_dir):
-    assert corpus_pipeline.run(spark, small_dir).where("length > 0").count() > 0
+    packed = corpus_pipeline.run(spark, small_dir)
+    assert packed.where("length > 0").count() > 0
+    assert packed.where("ids IS NULL OR size(ids) <> length").count() == 0

@@ -180,8 +180,7 @@ def test_packing_loses_nothing(spark, texts):
         ids = model.encode(texts[k] or "", add_special_tokens=False).ids + [0]
         at = 0
         for r in sorted(own, key=lambda r: r["start"]):
-            part = b"".join(i.to_bytes(4, "little") for i in ids[at:at + r["length"]])
-            assert (r["start"], r["doc_tokens"], r["ids_crc32"]) == (at, len(ids), zlib.crc32(part))
+            assert (r["start"], r["doc_tokens"], r["ids"]) == (at, len(ids), ids[at:at + r["length"]])
             at += r["length"]
         assert at == len(ids)
     padding = total = 0
@@ -196,6 +195,14 @@ def test_packing_loses_nothing(spark, texts):
     assert padding < 0.05 * total
 
 
+def test_digests_of_packed_documents(spark, small_dir):
+    pieces = pack(jobs.read(spark, small_dir, "documents"), jobs.token_ranks()).collect()
+    want = sorted((r["doc_id"], r["start"], r["length"], zlib.crc32(b"".join(i.to_bytes(4, "little") for i in r["ids"])))
+                  for r in pieces)
+    got = jobs.packed_sequences(spark, small_dir).select("doc_id", "start", "length", "ids_crc32").collect()
+    assert sorted(map(tuple, got)) == want
+
+
 @pytest.mark.parametrize("run", [near_duplicates, cut_repeats, lambda d: pack(d, jobs.token_ranks()),
                                  lambda d: contained_items(d, d.withColumnRenamed("doc_id", "item_id"))])
 def test_empty_tables(spark, run):
