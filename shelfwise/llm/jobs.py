@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -15,13 +16,14 @@ from .language import identify_language, learn_languages
 from .licenses import scan_licenses
 from .near_text import near_duplicates
 from .near_vectors import near_vectors as group_vectors
-from .packing import pack
+from .packing import Vocabulary, pack
 from .page_text import extract_text
 from .quality import learn_quality, score_quality
 from .repeated_text import cut_repeats
 from .sharding import assign_shards
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"  # names the added tokens
 SHARDS = 40
 RECORD_OVERHEAD = 16     # bytes a stored record needs besides its text
 GOOD_QUALITY = 0.3
@@ -31,10 +33,13 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def token_ranks(folder: str | None = None) -> bytes:
-    """The rank file of the vocabulary, from ``folder`` or the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as file:
-        return file.read()
+def token_ranks(folder: str | None = None) -> Vocabulary:
+    """The vocabulary in ``folder`` or the one that TOKENIZER_DIR names: ranks and added tokens."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, RANKS_FILE), "rb") as file:
+        ranks = file.read()
+    with open(os.path.join(folder, TOKENIZER_FILE), encoding="utf-8") as file:
+        return Vocabulary(ranks, tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"]))
 
 
 def fold(key: str, folds: int) -> F.Column:

@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 from array import array
 from collections import deque
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +39,19 @@ PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, ids ARRAY<INT>, doc_tokens
          "sequence_id BIGINT, offset BIGINT"
 
 
+class Vocabulary(NamedTuple):
+    """A byte-level BPE vocabulary."""
+
+    ranks: bytes                             # rank file: a token in base64 and its id on each line
+    added: tuple[tuple[str, int], ...] = ()  # strings that are one token wherever they stand, and their ids
+
+
 class ByteTokenizer:
     """Token ids of whole texts under a byte-level BPE vocabulary, looked up word by word.
 
     Such a vocabulary never merges across a space that a visible character follows, so
-    the ids of a text are those of its space-led words in a row.  Each distinct word is
+    the ids of a text are those of its space-led words in a row.  Texts are cut at added
+    tokens first, and each of those is a word of its own.  Each distinct word is
     tokenized once and kept by its fingerprint; up to ``KEEP`` words (about 26 bytes
     each) stay for the task's later texts.
     """
@@ -51,13 +61,17 @@ class ByteTokenizer:
                r"|\s++$|\s+(?!\S)|\s")
     KEEP = 2_000_000
 
-    def __init__(self, rank_lines: bytes):
+    def __init__(self, vocabulary: Vocabulary):
         import tiktoken
 
         ranks = {base64.b64decode(token): int(rank)
-                 for token, rank in map(bytes.split, rank_lines.splitlines())}
+                 for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
         self.encode = tiktoken.Encoding("ranks", pat_str=self.PATTERN, mergeable_ranks=ranks,
                                         special_tokens={}).encode_ordinary
+        self.added = dict(vocabulary.added)
+        # Where several begin at one place, the longest counts.
+        longest_first = sorted((token.encode() for token in self.added), key=len, reverse=True)
+        self.find_added = re.compile(b"|".join(map(re.escape, longest_first))) if self.added else None
         self._forget()
 
     def _forget(self) -> None:
@@ -73,7 +87,7 @@ class ByteTokenizer:
         if new.size:
             ids, sizes = array("I"), []
             for word in spans(new):
-                found = self.encode(word)
+                found = [self.added[word]] if word in self.added else self.encode(word)
                 ids.extend(found)
                 sizes.append(len(found))
             words = np.concatenate([self.words, marks[new]])
@@ -84,12 +98,19 @@ class ByteTokenizer:
             self.ids = np.concatenate([self.ids, np.array(ids, dtype=np.uint32)])
         return np.searchsorted(self.words, marks)
 
+    def _added_tokens(self, raw: bytes, cuts: list[int]) -> np.ndarray:
+        """Begin and end of every added token; none reaches from one text into the next."""
+        spans = []
+        if self.find_added and self.find_added.search(raw):
+            spans = [found.span() for a, b in zip(cuts, cuts[1:]) for found in self.find_added.finditer(raw, a, b)]
+        return np.array(spans, dtype=np.int64).reshape(-1, 2)
+
     def documents(self, texts: Texts, separator: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All texts' ids in a row, each closed by ``separator``; where each text begins and
         the last ends; and the positions after sentences."""
-        words = space_led(texts)
-        marks, first, which = np.unique(words.fingerprints(), return_index=True, return_inverse=True)
         raw = texts.data.tobytes()
+        words = space_led(texts, self._added_tokens(raw, texts.offsets.tolist()))
+        marks, first, which = np.unique(words.fingerprints(), return_index=True, return_inverse=True)
 
         def spans(new: np.ndarray) -> Iterator[str]:
             at = first[new]
@@ -108,8 +129,8 @@ class ByteTokenizer:
         return ids, offsets + np.arange(len(offsets)), sentences
 
 
-def space_led(texts: Texts) -> Words:
-    """Cut texts where no token can reach across; every byte lies in one word."""
+def space_led(texts: Texts, added: np.ndarray) -> Words:
+    """Cut texts where no token can reach across, and around ``added`` tokens; every byte lies in one word."""
     data, opens = texts.data, np.zeros(len(texts.data), dtype=bool)
     if len(data):
         # Lead bytes C2, E1, E2 and E3 may begin a Unicode space; no cut there.
@@ -117,6 +138,10 @@ def space_led(texts: Texts) -> Words:
         opens[:-1] = (data[:-1] == 32) & visible[1:]
         # A line feed between two visible characters is a token of its own.
         opens[2:] |= (data[1:-1] == 10) & visible[2:] & (data[:-2] > 32) & (data[:-2] < 127)
+        # Spaces before an added token belong together, as at the end of a text.
+        opens[added[added[:, 0] > 0, 0] - 1] = False
+        opens[added[:, 0]] = True
+        opens[added[added[:, 1] < len(data), 1]] = True
         opens[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
     starts = np.flatnonzero(opens)
     ends = np.append(starts[1:], len(data)) if len(starts) else starts
@@ -124,9 +149,9 @@ def space_led(texts: Texts) -> Words:
 
 
 @functools.lru_cache(maxsize=1)
-def tokenizer_of(rank_lines: bytes) -> ByteTokenizer:
+def tokenizer_of(vocabulary: Vocabulary) -> ByteTokenizer:
     """The worker process keeps the last vocabulary and its words from task to task."""
-    return ByteTokenizer(rank_lines)
+    return ByteTokenizer(vocabulary)
 
 
 def choose_ends(document_ends: np.ndarray, sentence_ends: np.ndarray, length: int) -> list[int]:
@@ -173,24 +198,24 @@ def split_last(cuts: list[int], total: int, length: int) -> list[int]:
     return cuts[:-1] + (start + np.cumsum(parts)).tolist()
 
 
-def pack(docs: DataFrame, ranks: bytes, length: int = 1024, separator: int = 0,
+def pack(docs: DataFrame, vocabulary: Vocabulary, length: int = 1024, separator: int = 0,
          key: str = "doc_id", text: str = "text") -> DataFrame:
     """Pack all texts into sequences of at most ``length`` tokens.
 
-    ``ranks`` is the content of a byte-level BPE rank file (about a megabyte): a token in
-    base64 and its id on each line.  Strings of special tokens are ordinary text.  Returns one row per piece: ``doc_id`` (the key), ``start``
-    (tokens of its document before it), ``length``, ``ids`` (its token ids), ``doc_tokens``
-    (with the separator), ``sequence_id`` and ``offset`` in that sequence.  A sequence is the
-    ids of its pieces by ``offset``.  Every token lies in exactly one piece.
+    Strings of the vocabulary's added tokens become those tokens.  Returns one row per piece:
+    ``doc_id`` (the key), ``start`` (tokens of its document before it), ``length``, ``ids``
+    (its token ids), ``doc_tokens`` (with the separator), ``sequence_id`` and ``offset`` in
+    that sequence.  A sequence is the ids of its pieces by ``offset``.  Every token lies in
+    exactly one piece.
 
     A null or empty text is one separator token.  Repeated rows are packed as often as
     they occur, an empty table gives no rows, and other columns are ignored.
     """
     spark = docs.sparkSession
-    vocabulary = spark.sparkContext.broadcast(ranks)
+    shared = spark.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = tokenizer_of(vocabulary.value)
+        tokenizer = tokenizer_of(shared.value)
         sequence = TaskContext.get().partitionId() << 36
         for batch in batches:
             for texts in slices(batch.column(1), PROBLEM_BYTES):

@@ -195,6 +195,20 @@ def test_packing_loses_nothing(spark, texts):
     assert padding < 0.05 * total
 
 
+def test_added_tokens_are_packed_as_such(spark):
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    end = "<|endoftext|>"
+    # Made up for the test; the third and fourth text hold the string only when joined.
+    texts = [f"One.{end}Two", f"a  {end}  b {end}{end}\n\n{end}'s", "x <|endo", "ftext|> y", end, f"{end} é", f"é\n{end}\nb "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING").coalesce(1)
+    got = defaultdict(list)
+    for r in pack(docs, jobs.token_ranks()).orderBy("doc_id", "start").collect():
+        got[r["doc_id"]] += r["ids"]
+    assert got == {k: model.encode(t, add_special_tokens=False).ids + [0] for k, t in enumerate(texts)}
+
+
 def test_digests_of_packed_documents(spark, small_dir):
     pieces = pack(jobs.read(spark, small_dir, "documents"), jobs.token_ranks()).collect()
     want = sorted((r["doc_id"], r["start"], r["length"], zlib.crc32(b"".join(i.to_bytes(4, "little") for i in r["ids"])))
