@@ -18,9 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Elements whose content is never main text, besides script and style.
+LEFT_OUT = "title|noscript|template|textarea|select|button|svg|iframe|object"
+# The rest of a tag that closes itself, from its name on.
+SELF_CLOSED = r"(?=[\s/>])(?:[^<>\"']|\"[^<\"]*\"|'[^<']*')*+(?<=/)>"
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|select|button|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"
+    rf"|<(?:script|style|{LEFT_OUT}){SELF_CLOSED}"
+    r"|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    rf"|<({LEFT_OUT})(?=[\s/>])[^>]*(?:>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[a-z/!?][^>]*(?:>|\Z)", re.S | re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q "
@@ -107,6 +113,17 @@ def decide(tree, features: tuple) -> bool:
     return tree
 
 
+def element_ends(page: str, name: str) -> dict[int, int]:
+    """Where each element of this name ends, by where it starts; those never closed are left out."""
+    ends, opened = {}, []
+    for found in re.finditer(rf"<(?:(/){name}\s*>|{name}(?=[\s/>])(?!{SELF_CLOSED}))", page, re.I):
+        if not found[1]:
+            opened.append(found.start())
+        elif opened:
+            ends[opened.pop()] = found.end()
+    return ends
+
+
 def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     """(text, words, link density, in furniture, in an article) of each block, in page order."""
     blocks, pieces, linked = [], [], []
@@ -127,13 +144,18 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
             if in_link:
                 linked.append(text)
 
-    at = 0
-    for found in MARKUP.finditer(page):
+    at, ends = 0, {}
+    while found := MARKUP.search(page, at):
         add(page[at:found.start()])
         at = found.end()
-        if not found[3]:
+        if found[2]:
+            name = found[2].lower()
+            if name not in ends:
+                ends[name] = element_ends(page, name)
+            at = ends[name].get(found.start(), at)
+        if not found[4]:
             continue
-        closing, name = found[2], found[3].lower()
+        closing, name = found[3], found[4].lower()
         if name == "a":
             in_link = not closing
         elif name == "br":
@@ -145,7 +167,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
                 continue
             if not closing:
                 _, furniture, article = open_tags[-1]
-                named = name != "body" and any(NAMED_FURNITURE.search(v) for v in NAMES.findall(found[4]))
+                named = name != "body" and any(NAMED_FURNITURE.search(v) for v in NAMES.findall(found[5]))
                 open_tags.append((name, furniture or named or name in FURNITURE or name == "header" and not article,
                                   article or name in ("article", "main")))
             elif any(tag[0] == name for tag in open_tags):

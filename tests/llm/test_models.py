@@ -66,6 +66,20 @@ def test_main_text():
     assert main_text(f"<div><a href=a>Menu</a></div><p>{long}</p><p>{long}</p>") == "\n".join([long.strip()] * 2)
 
 
+@pytest.mark.parametrize("tag", [
+    "<svg class='icon'/>", "<script src='x'/>", "<iframe/>", "<button-group>", "<object data=\"a>b\" />", "<button>", "<select name=a>",
+    "<button>Buy</button>", "<svg><svg>a</svg>b</svg>", "<textarea><!-- </textarea>", "<button title='it's'>Buy</button>",
+    "<iframe srcdoc=\"<br/>no\"></iframe>", "<script>'<svg>'</script>", "<style>p{}</style >", "<SVG>a</svg>"])
+def test_the_text_after_a_tag_stays(tag):
+    """The later elements of the same names must not be taken for the end of the first."""
+    later = "<button>B</button><svg>c</svg><script>d</script><select><option>e</select>"
+    assert main_text(f"<body>{tag}<article><p>Kept text</p>{later}<p>More</p></article>") == "Kept text\nMore"
+
+
+def test_unclosed_tags_cost_time_in_proportion():
+    assert main_text("<article>" + "<button>x " * 100_000).count("x") == 100_000
+
+
 def test_extract_text_keeps_every_page(spark, data_root):
     pages = jobs.read(spark, os.path.join(data_root, "odd"), "pages")
     rows = extract_text(pages).collect()
