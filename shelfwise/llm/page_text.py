@@ -54,6 +54,16 @@ LABELLED_BLOCKS = """
   6 1.0  70 0.0  50 0.1  0 2  1
  25 0.3   8 0.0   0 0.0  0 2  1
 400 0.0   9 0.0   7 0.2  0 2  1
+  5 1.0   4 1.0   6 1.0  0 2  1
+  2 1.0  30 0.0   3 1.0  0 2  1
+  3 1.0   2 1.0  90 0.0  0 2  1
+  1 1.0 120 0.0   0 0.0  0 2  1
+ 12 1.0  15 0.9  11 1.0  0 2  1
+  4 0.8   9 0.0  70 0.0  0 2  1
+  8 1.0   3 0.0   7 1.0  0 2  1
+  3 0.0   2 1.0   4 1.0  0 2  1
+ 20 0.7  25 0.6  18 0.8  0 2  1
+  2 0.0   6 1.0   0 0.0  0 2  1
   1 1.0   0 0.0   1 1.0  1 1  0
   1 1.0   1 1.0   9 0.0  1 0  0
   2 1.0   1 1.0  12 0.0  1 0  0
@@ -64,6 +74,20 @@ LABELLED_BLOCKS = """
  60 0.0  20 0.0  20 0.0  1 1  0
  40 0.0  90 0.0  35 0.0  1 2  0
   5 1.0  50 0.0  60 0.0  1 2  0
+  8 1.0 120 0.0   5 1.0  1 1  0
+  6 1.0 200 0.0   7 1.0  1 0  0
+  7 1.0 150 0.0   0 0.0  1 2  0
+ 90 0.0   4 0.0  60 0.0  1 1  0
+  5 0.0 100 0.0   3 0.0  1 1  0
+  4 0.0  80 0.0   0 0.0  1 1  0
+  3 0.0   0 0.0  70 0.0  1 1  0
+  6 0.0  12 0.0   9 0.0  1 1  0
+ 14 0.0  90 0.0  10 0.0  1 1  0
+ 25 0.0   6 0.0 120 0.0  1 1  0
+  8 0.0   7 0.0   5 0.0  1 2  0
+ 30 0.1  60 0.0  80 0.0  1 2  0
+  2 0.0 150 0.0  40 0.0  1 2  0
+ 12 0.0   3 0.0   4 0.0  1 0  0
 150 0.0  80 0.0   5 0.0  1 2  0
   3 0.0   0 0.0   1 1.0  0 0  0
  20 0.0   3 0.0  10 0.0  0 0  0
@@ -75,6 +99,65 @@ LABELLED_BLOCKS = """
   8 0.0   2 1.0  70 0.0  0 1  1
   5 0.0  40 0.0  55 0.0  0 1  1
  18 0.0  30 0.0   0 0.0  0 1  1
+200 0.0  60 0.0   4 0.0  0 1  1
+120 0.0   5 0.0   7 0.0  0 1  1
+ 80 0.1  90 0.0   3 0.0  0 1  1
+ 60 0.0  12 0.0  15 0.0  0 1  1
+ 45 0.0   6 0.0   2 0.0  0 1  1
+ 35 0.2  40 0.0  18 0.1  0 1  1
+ 25 0.0  30 0.0  10 0.0  0 1  1
+150 0.0   3 1.0   6 0.0  0 1  1
+ 90 0.0  70 0.0   2 1.0  0 1  1
+ 40 0.0   5 0.0   4 1.0  0 1  1
+ 28 0.1   1 1.0   1 1.0  0 1  1
+300 0.0   0 0.0   0 0.0  0 1  1
+ 16 0.0   0 0.0   0 0.0  0 1  1
+  4 0.0 200 0.0  90 0.0  0 1  1
+  3 0.0  60 0.0  12 0.0  0 1  1
+  2 0.0  45 0.0  80 0.1  0 1  1
+  1 0.0 100 0.0  60 0.0  0 1  1
+  6 0.0  25 0.0   5 0.0  0 1  1
+  7 0.0   4 0.0   9 0.0  0 1  1
+  5 0.0   7 0.0   6 0.0  0 1  1
+  3 0.0   5 0.0   4 0.0  0 1  1
+  2 0.0   3 0.0   2 0.0  0 1  1
+ 14 0.0  18 0.0  11 0.0  0 1  1
+ 10 0.0   3 0.0  16 0.0  0 1  1
+ 12 0.0  80 0.0   6 0.0  0 1  1
+ 11 0.0  60 0.0   0 0.0  0 1  1
+  8 0.0 120 0.0   0 0.0  0 1  1
+  5 0.0  30 0.0   0 0.0  0 1  1
+  3 0.0  14 0.0   0 0.0  0 1  1
+  2 0.0  70 0.1   0 0.0  0 1  1
+  9 0.0  50 0.0   3 1.0  0 1  1
+  6 0.0  90 0.0   2 1.0  0 1  1
+  6 0.0   0 0.0 120 0.0  0 1  1
+  8 0.0   2 1.0   3 0.0  0 1  1
+  5 0.0   2 1.0   2 0.0  0 1  1
+  3 0.0   4 1.0   1 0.0  0 1  1
+ 15 0.0   2 1.0   0 0.0  0 1  1
+ 12 0.0   3 1.0   1 1.0  0 1  1
+ 10 0.0   1 1.0   0 0.0  0 1  1
+  3 0.0   0 0.0  15 0.0  0 1  1
+  4 0.0   1 1.0  60 0.0  0 1  1
+  7 0.0   3 1.0  14 0.0  0 1  1
+ 13 0.3  40 0.0   8 0.0  0 1  1
+  5 0.4  60 0.0  70 0.0  0 1  1
+  1 1.0   0 0.0   1 1.0  0 1  0
+  2 1.0   1 1.0   2 1.0  0 1  0
+  3 1.0  90 0.0   2 1.0  0 1  0
+  6 1.0  60 0.0  80 0.0  0 1  0
+  8 1.0 150 0.0   6 1.0  0 1  0
+ 12 1.0  90 0.0   0 0.0  0 1  0
+  2 1.0   3 1.0 150 0.0  0 1  0
+ 15 1.0  12 1.0  14 1.0  0 1  0
+ 40 0.9   5 0.0   6 0.0  0 1  0
+ 25 0.8  30 0.0   4 0.0  0 1  0
+  5 0.8   6 0.0   0 0.0  0 1  0
+  1 0.0   1 1.0   1 1.0  0 1  0
+  5 0.0   3 1.0   2 1.0  0 1  0
+  2 0.0   4 1.0   0 0.0  0 1  0
+  6 0.0   1 1.0   0 0.0  0 1  0
   4 1.0   3 1.0   5 1.0  0 1  0
  12 0.9   4 1.0  60 0.0  0 1  0
   9 0.7  50 0.0   3 1.0  0 1  0

@@ -80,6 +80,28 @@ def test_unclosed_tags_cost_time_in_proportion():
     assert main_text("<article>" + "<button>x " * 100_000).count("x") == 100_000
 
 
+@pytest.mark.parametrize("sizes", [
+    (8, 200, 4, 150, 3, 60), (5, 40, 12, 90, 11), (200, 2), (6, 120, 3, 5, 7, 4, 80), (30, 15, 18, 10, 25, 6),
+    (4, 300, 1, 20, 2, 20, 5), (250,), (9, 60, 5, 35, 8, 45, 12), (15,), (8, 3, 100), (4, 2, 50)])
+def test_main_text_without_article(sizes):
+    """Headings, list items, short paragraphs and last lines of any length stay; menus and link lists go."""
+    lines = [" ".join([f"w{i}"] * size) for i, size in enumerate(sizes)]
+    body = "".join(f"<p>{line}</p>" for line in lines)
+    menu = "".join(f"<li><a href=/{i}>Menu {i}</a></li>" for i in range(4))
+    for page in (body, f"<ul>{menu}</ul><div>{body}</div>", f"<ul>{menu}</ul>{body}<ul>{menu}</ul>",
+                 f"<nav>{menu}</nav>{body}<footer>About this site</footer>"):
+        assert main_text(f"<html><body>{page}</body></html>").split("\n") == lines
+
+
+def test_links_stay_in_an_article_and_go_elsewhere():
+    long = " ".join(["word"] * 120)
+    links = "".join(f"<li><a href=/{i}>One of the many other pages {i}</a></li>" for i in range(3))
+    for page in (f"<p>{long}</p><ul>{links}</ul>", f"<p>{long}</p><footer>{links}</footer>",
+                 f"<article><p>{long}</p></article><ul>{links}</ul>", f"<article><p>{long}</p><nav>{links}</nav></article>"):
+        assert main_text(page) == long
+    assert main_text(f"<article><p>{long}</p><ul>{links}</ul><p>End</p></article>").count("\n") == 4
+
+
 def test_extract_text_keeps_every_page(spark, data_root):
     pages = jobs.read(spark, os.path.join(data_root, "odd"), "pages")
     rows = extract_text(pages).collect()
