@@ -26,7 +26,7 @@ from .words import ALPHANUMERIC, slices
 # Plain names that are always reported, wherever they stand.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# License families: label, keyword, name as a pattern, versions.
+# License families: label, keyword, name as a pattern, versions.  Every spelling of the name holds the keyword.
 FAMILIES = [
     ("agpl", "affero", r"(?:gnu )?affero general public licen[sc]e", "1 2 3"),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[sc]e", "2.1 3"),
@@ -42,13 +42,14 @@ FAMILIES = [
     ("artistic", "artistic", r"artistic licen[sc]e", "1.0 2.0"),
     ("boost", "boost", r"boost software licen[sc]e", "1.0"),
     ("afl", "academic", r"academic free licen[sc]e", "2.1 3.0"),
-    ("osl", "osl", r"open software licen[sc]e(?: osl)?", "2.1 3.0"),
+    ("osl", "software", r"open software licen[sc]e(?: osl)?", "2.1 3.0"),
     ("ofl", "sil", r"sil open font licen[sc]e", "1.0 1.1"),
     ("psf", "python", r"python software foundation licen[sc]e", "2"),
     ("php", "php", r"php licen[sc]e", "3.0 3.01"),
     ("zlib", "zlib", r"zlib(?: libpng)? licen[sc]e", ""),
     ("isc", "isc", r"isc licen[sc]e", ""),
-    ("mit", "mit", r"(?:mit|expat) licen[sc]e", ""),
+    ("mit", "mit", r"mit licen[sc]e", ""),
+    ("mit", "expat", r"expat licen[sc]e", ""),
     ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|2 clause bsd|simplified bsd)(?: licen[sc]e)?", ""),
     ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|3 clause bsd|new bsd|revised bsd)(?: licen[sc]e)?", ""),
     ("bsd", "bsd", r"bsd licen[sc]e", ""),
@@ -96,11 +97,11 @@ def rules() -> list[Rule]:
             digits = version.replace(".0", "(?: 0)?").replace(".", " ")
             named.append((10, f"{label}-{version}", keyword, rf"{name} (?:version |v)?{digits}(?! \d)"))
     for kind, long_name in CREATIVE_COMMONS.items():
-        name = rf"(?:cc {kind.replace('-', ' ')}|creative commons {long_name})(?: licen[sc]e)?"
-        keyword = "cc" if kind else "creative"
-        named.append((0, f"cc-{kind}", keyword, rf"{name}(?! (?:nc|nd|sa|non|share|no))"))
-        for version in ("2.0", "2.5", "3.0", "4.0"):
-            named.append((10, f"cc-{kind}-{version}", keyword, rf"{name} {version.replace('.', ' ')}"))
+        for keyword, spelling in (("cc", f"cc {kind.replace('-', ' ')}"), ("commons", f"creative commons {long_name}")):
+            name = rf"{spelling}(?: licen[sc]e)?"
+            named.append((0, f"cc-{kind}", keyword, rf"{name}(?! (?:nc|nd|sa|non|share|no))"))
+            for version in ("2.0", "2.5", "3.0", "4.0"):
+                named.append((10, f"cc-{kind}-{version}", keyword, rf"{name} {version.replace('.', ' ')}"))
     found = [Rule(bonus + priority, certainty, label, keyword.encode(),
                   re.compile(rf"(?<= ){phrase.format(name)}(?= )".encode()))
              for bonus, label, keyword, name in named for priority, certainty, phrase in PHRASES]

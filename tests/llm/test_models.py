@@ -1,14 +1,16 @@
 """Operators that learn or score, and those over pages, vectors and keys."""
 
 import os
+import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
 from shelfwise.llm import jobs
 from shelfwise.llm.language import identify_language, learn_languages
-from shelfwise.llm.licenses import rules, scan_licenses
+from shelfwise.llm.licenses import find_notices, rules, scan_licenses
 from shelfwise.llm.near_vectors import near_vectors
 from shelfwise.llm.page_text import extract_text, main_text
 from shelfwise.llm.quality import learn_quality, score_quality
@@ -122,6 +124,34 @@ def test_license_notices(spark):
     assert len(rules()) > 300
 
 
+def spellings(pattern):
+    """Texts of every way through a rule's pattern: groups with |, optional parts, [sc] and a gap."""
+    pattern = re.sub(r"\(\?<?[=!](?:[^()]|\([^()]*\))*\)", "", pattern).replace(".{1,80}?", "x").replace("[sc]", "c")
+    group = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+    if group:
+        ways = group[1].split("|") + [""] * bool(group[2])
+        ways = [w for way in ways for w in spellings(way)]
+        return {w for way in ways for w in spellings(pattern[:group.start()] + way + pattern[group.end():])}
+    parts = re.findall(r"([^?])(\??)", pattern)
+    return {"".join(way) for way in product(*((sign, "") if optional else (sign,) for sign, optional in parts))}
+
+
+def test_every_license_rule_runs_on_the_texts_it_matches():
+    for rule in rules():
+        texts = spellings(rule.pattern.pattern.decode())
+        assert texts
+        for text in texts:
+            assert rule.pattern.search(f" {text} ".encode()), (rule, text)
+            assert rule.keyword in text.encode(), (rule, text)
+
+
+@pytest.mark.parametrize("text, label", [
+    (b"Creative Commons Attribution 4.0", "cc-by-4.0"), (b"Creative Commons Attribution-ShareAlike", "cc-by-sa"),
+    (b"Open Software License 3.0", "osl-3.0"), (b"Expat License", "mit"), (b"CC BY 4.0", "cc-by-4.0")])
+def test_license_spellings(text, label):
+    assert find_notices(text).labels == [label] and find_notices(text).score == 0.8
+
+
 def brute_groups(rows, threshold):
     """(links, group) by vector id, from every pair."""
     group, links = {r[0]: r[0] for r in rows}, Counter()
