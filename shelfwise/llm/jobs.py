@@ -21,9 +21,12 @@ from .page_text import extract_text
 from .quality import learn_quality, score_quality
 from .repeated_text import cut_repeats
 from .sharding import assign_shards
+from .token_counts import count_tokens
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"  # names the added tokens
+WORD_TOKENIZER = "word_bpe_49k.json"
+MOST_TOKENS = 2048       # longer texts do not fit a model that reads this many
 SHARDS = 40
 RECORD_OVERHEAD = 16     # bytes a stored record needs besides its text
 GOOD_QUALITY = 0.3
@@ -124,3 +127,10 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cut_repeats(read(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Tokens of every document under the lower-case word vocabulary, and whether they pass a model's limit."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), encoding="utf-8") as file:
+        counts = count_tokens(read(spark, data_dir, "documents"), file.read())
+    return counts.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
