@@ -21,6 +21,7 @@ from .page_text import extract_text
 from .quality import learn_quality, score_quality
 from .repeated_text import cut_repeats
 from .sharding import assign_shards
+from .source_divergence import source_divergence
 from .token_counts import count_tokens
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -134,3 +135,8 @@ def document_tokens(spark: SparkSession, data_dir: str, folder: str | None = Non
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), encoding="utf-8") as file:
         counts = count_tokens(read(spark, data_dir, "documents"), file.read())
     return counts.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
+
+
+def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the documents' sources differ in each language, and by which terms."""
+    return source_divergence(read(spark, data_dir, "documents"))
