@@ -18,6 +18,7 @@ from .near_text import near_duplicates
 from .near_vectors import near_vectors as group_vectors
 from .packing import Vocabulary, pack
 from .page_text import extract_text
+from .phrases import collocations
 from .quality import learn_quality, score_quality
 from .repeated_text import cut_repeats
 from .sharding import assign_shards
@@ -140,3 +141,8 @@ def document_tokens(spark: SparkSession, data_dir: str, folder: str | None = Non
 def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the documents' sources differ in each language, and by which terms."""
     return source_divergence(read(spark, data_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firmest phrases of the documents in each language."""
+    return collocations(read(spark, data_dir, "documents"))
