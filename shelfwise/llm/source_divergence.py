@@ -28,6 +28,7 @@ BILLION = 1_000_000_000
 TERM_DOCUMENTS = 3     # a language keeps terms that so many of its documents hold
 SHOWN_TERMS = 200
 SLICE = 4 << 20
+HELD_ROWS = 1 << 21    # counts that a task adds up before it passes them on
 # Letters: the ASCII ones and every byte of other characters.
 LETTERS = word_bytes(bytes(c for c in range(128) if not chr(c).isalpha()))
 
@@ -48,6 +49,23 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     ``docs`` is the number of documents that hold the term and ``n`` how often they do.
     """
+    held, keys = [], ["lang", "source", "term"]
+
+    def added_up() -> Iterator[pa.RecordBatch]:
+        sums = pa.concat_tables(held).group_by(keys).aggregate([("docs", "sum"), ("n", "sum")])
+        held.clear()
+        yield from sums.select([*keys, "docs_sum", "n_sum"]).rename_columns([*keys, "docs", "n"]).to_batches()
+
+    for table in slice_terms(batches):
+        held.append(table)
+        if sum(map(len, held)) > HELD_ROWS:
+            yield from added_up()
+    if held:
+        yield from added_up()
+
+
+def slice_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The counts of one slice of texts after another."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -82,8 +100,8 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             raw = texts.data.tobytes().lower()
             terms = pa.array([raw[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())],
                              pa.binary()).cast(pa.string())
-            yield from pa.table({"lang": langs.dictionary.take(sums["lang"]), "source": sources.dictionary.take(sums["source"]),
-                                 "term": terms.take(sums["term"]), "docs": sums["docs_sum"], "n": sums["n_sum"]}).to_batches()
+            yield pa.table({"lang": langs.dictionary.take(sums["lang"]), "source": sources.dictionary.take(sums["source"]),
+                            "term": terms.take(sums["term"]), "docs": sums["docs_sum"], "n": sums["n_sum"]})
 
 
 def share(n: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -176,7 +194,9 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
                          for name, to in ((lang, "lang"), (source, "source"), (text, "text"))))
     copies = (docs.mapInArrow(collapse, COPIES).withColumn("near", F.xxhash64("lang", "text")).repartition("near")
                   .sortWithinPartitions("near", "lang", "text").drop("near"))
-    counts = copies.mapInArrow(count_terms, COUNTS).groupBy("lang", "term", "source").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+    # Dealt by term, so that one shuffle serves both sums.
+    counts = (copies.mapInArrow(count_terms, COUNTS).repartition("lang", "term")
+                    .groupBy("lang", "term", "source").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")))
     kept = stage(counts.groupBy("lang", "term")
                        .agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("counts"))
                        .where(F.col("docs") >= TERM_DOCUMENTS), "terms")
