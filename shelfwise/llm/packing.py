@@ -7,7 +7,7 @@ where a sentence ends, more inside a sentence.  For an end at position p the bes
 earlier end q minimises ``cost(q) + q`` over the window ``p - q <= length``, which a
 monotone queue yields in constant time, so the work is linear in the boundaries.
 
-Each slice of texts (about eight megabytes) is one such problem, so a task holds little
+Each slice of texts (about a megabyte) is one such problem, so a task holds little
 at a time and any lost task can be redone alone.  What is left at a slice's end is
 cut into power-of-two lengths when that costs less than padding it.
 """
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from .words import Texts, Words, slices
 
-PROBLEM_BYTES = 8 << 20  # text laid end to end for one dynamic program
+PROBLEM_BYTES = 1 << 20  # text laid end to end for one dynamic program
 SENTENCE_END = 2      # penalties, in tokens of padding
 INSIDE_SENTENCE = 8
 STRIDE = 24           # tokens between possible ends inside a long sentence
