@@ -27,10 +27,10 @@ from .words import NOT_SPACE, joined, shingles, slices
 
 WINDOW = 13
 PREFIX = 4
-GROUP_SIZE = 2_000_000       # suffixes in a group, about 100 bytes of memory each
+GROUP_SIZE = 1_000_000       # suffixes in a group, about 100 bytes of memory each
 CODES_PER_GROUP = 16
 MOST_CODES = 1 << 22         # 32 MB of counts; fuller codes are split by their windows
-SLICE = 8 << 20
+SLICE = 4 << 20
 
 ENTRIES = "part BIGINT, documents BINARY, runs BINARY, positions BINARY, windows BINARY"
 
