@@ -191,6 +191,6 @@ def collocations(docs: DataFrame, least: int = 10, covered: int = 50, top: int =
                          .selectExpr("lang", "concat_ws(' ', first_word, second_word, third_word) AS phrase", "n AS a",
                                      "IF(late < early, start_n, first_n) AS l", "IF(late < early, third_n, end_n) AS r", "least(early, late) AS score"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (kept_pairs.union(kept_threes).withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    return (kept_pairs.union(kept_threes).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
                       .join(words.groupBy("lang").agg(F.sum("n").alias("n")), "lang")
-                      .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+                      .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
