@@ -1,23 +1,20 @@
 """Rating regression from reader and book attributes, and the model comparison.
 
-Features: author, title, publisher, city and state, each as the mean training
-rating of its category, then year and age.  Titles can number in the millions, so
-a column for each would make tree training cost rows x titles; one number per
-category column keeps it in proportion to the rows.  A mean is drawn towards the
-overall one by ``PRIOR_ROWS`` rows, and a training row's comes from the other folds,
-so no row sees its own label.  The label is the rating itself.  Test rows carrying a
-category unseen in training are not scored, and every result reports how many rows
-were scored.
+Features: author, title, publisher, city and state, one-hot encoded with categories
+numbered by training frequency, then year and age.  Titles can number in the millions, so
+the one-hot columns are never built: ``operators.category_trees`` splits on the numbers
+themselves, at a cost in proportion to the rows.  The label is the rating itself.  Test
+rows carrying a category unseen in training are not scored, and every result reports how
+many rows were scored.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import split_bucket, squared_error
+from ..functions.columns import squared_error
+from ..operators import category_trees
 from ..operators.metrics import rmse
 from ..operators.ranking import frequency_index
 from . import baseline, factorization
@@ -25,8 +22,7 @@ from . import baseline, factorization
 CATEGORICAL = ["author", "title", "publisher", "city", "state"]
 NUMERIC = ["year", "age"]
 SEED = 5
-PRIOR_ROWS = 10
-FOLDS = 5
+MOST_THRESHOLDS = 31
 
 
 def category_index(train: DataFrame) -> DataFrame:
@@ -44,55 +40,51 @@ INVALID = ("skip", "keep", "error")
 
 
 class FeatureEncoder:
-    """Category means learned from training rows, and assembly into a feature vector.
+    """Category numbers and thresholds learned from training rows.
 
-    A value unseen in training drops its row (``skip``), counts as the overall mean
-    (``keep``), or fails the job with a count of such rows (``error``).
+    A value unseen in training drops its row (``skip``), counts as none of the known
+    categories (``keep``), or fails the job with a count of such rows (``error``).
     """
 
     def __init__(self, train: DataFrame, invalid: str = "skip"):
         if invalid not in INVALID:
             raise ValueError(f"invalid must be one of {INVALID}")
         self.invalid = invalid
-        self.train = train.withColumn("_fold", split_bucket("fold", "user_id", "isbn", modulo=FOLDS))
-        self.mean = train.agg(F.avg("rating")).first()[0]
-        measures = [F.count("rating").alias("_n"), F.sum("rating").alias("_sum")]
-        self.by_fold = {c: self.train.groupBy(c, "_fold").agg(*measures) for c in CATEGORICAL}
-        self.totals = {c: self.train.groupBy(c).agg(*measures) for c in CATEGORICAL}
-        self.assembler = VectorAssembler(inputCols=[f"{c}_mean" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-
-    def _mean(self, n, total):
-        prior = F.lit(float(PRIOR_ROWS))
-        return (total + prior * F.lit(self.mean)) / (n + prior)
-
-    def _assemble(self, rows: DataFrame) -> DataFrame:
-        return self.assembler.transform(rows).withColumn("label", F.col("rating").cast("double"))
-
-    def transform_train(self) -> DataFrame:
-        """The training rows, each with its categories' means over the other folds."""
-        rows = self.train
-        for c in CATEGORICAL:
-            own = self.by_fold[c].withColumnsRenamed({"_n": "_own_n", "_sum": "_own_sum"})
-            others = own.join(self.totals[c], c).select(
-                c, "_fold", self._mean(F.col("_n") - F.col("_own_n"), F.col("_sum") - F.col("_own_sum")).alias(f"{c}_mean"))
-            rows = rows.join(others, [c, "_fold"])
-        return self._assemble(rows.drop("_fold"))
+        self.numbers = category_index(train)
+        self.thresholds = [thresholds(train, c) for c in NUMERIC]
+        self.bins = [len(t) for t in self.thresholds]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Rows that were not trained on, with their categories' means over all training rows."""
-        for c in CATEGORICAL:
-            means = self.totals[c].select(c, self._mean(F.col("_n"), F.col("_sum")).alias(f"{c}_mean"))
-            rows = rows.join(means, c, "inner" if self.invalid == "skip" else "left")
-        names = [f"{c}_mean" for c in CATEGORICAL]
+        """Add ``codes``, ``label`` and ``key``, as the trees read them."""
+        names = [f"{c}_number" for c in CATEGORICAL]
+        for c, name in zip(CATEGORICAL, names):
+            numbers = self.numbers.where(F.col("column_name") == c).select(F.col("category").alias(c), F.col("idx").alias(name))
+            rows = rows.join(numbers, c, "inner" if self.invalid == "skip" else "left")
         if self.invalid == "error" and (unseen := rows.where(" OR ".join(f"{c} IS NULL" for c in names)).count()):
             raise ValueError(f"{unseen} rows carry a category unseen in training")
-        return self._assemble(rows.fillna(self.mean, names) if self.invalid == "keep" else rows)
+        places = [F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < F.col(c)))
+                  for c, cuts in zip(NUMERIC, self.thresholds)]
+        return (rows.withColumn("codes", F.array(*[F.coalesce(name, F.lit(-1)) for name in names], *places)).drop(*names)
+                    .withColumn("label", F.col("rating").cast("double"))
+                    .withColumn("key", F.xxhash64(F.lit(SEED), "user_id", "isbn", "rating")))
 
 
-LEARNERS = {
-    "forest": lambda: RandomForestRegressor(numTrees=100, maxDepth=5, seed=SEED),
-    "boosted": lambda: GBTRegressor(maxIter=10, stepSize=0.1, maxDepth=5, lossType="squared", seed=SEED),
-}
+def thresholds(train: DataFrame, column: str) -> list[float]:
+    """Between all neighbouring values where they are few, else at even quantiles."""
+    values = [r[0] for r in train.select(F.col(column).cast("double")).distinct().limit(MOST_THRESHOLDS + 2).collect()]
+    if len(values) <= MOST_THRESHOLDS + 1:
+        values.sort()
+        return [(a + b) / 2 for a, b in zip(values, values[1:])]
+    places = [i / (MOST_THRESHOLDS + 1) for i in range(1, MOST_THRESHOLDS + 1)]
+    return sorted(set(train.approxQuantile(column, places, 0.001)))
+
+
+LEARNERS = {"forest": category_trees.forest, "boosted": category_trees.boosted}
+
+
+def learn(model: str, encoder: FeatureEncoder, encoded: DataFrame):
+    """Fit one of the ``LEARNERS`` on encoded training rows."""
+    return LEARNERS[model](encoded, encoder.bins, len(CATEGORICAL))
 
 
 def with_indexed_label(rows: DataFrame, train: DataFrame) -> DataFrame:
@@ -121,13 +113,13 @@ def regression_summary(spark: SparkSession, split_rows: DataFrame, model: str,
         counts = rows.agg(F.count_if(F.col("split") == "train").alias("n_train"),
                           F.count_if(F.col("split") == "test").alias("n_test")).first()
         encoder = FeatureEncoder(train)
-        train_x, test_x = encoder.transform_train(), encoder.transform(test)
+        train_x, test_x = encoder.transform(train), encoder.transform(test)
         if label == "indexed":
             train_x, test_x = with_indexed_label(train_x, train), with_indexed_label(test_x, train)
-        train_x = train_x.select("features", "label").persist()
-        fitted = LEARNERS[model]().fit(train_x)
+        train_x = train_x.select("codes", "label", "key").persist()
+        fitted = learn(model, encoder, train_x)
         train_x.unpersist()
-        scored = fitted.transform(test_x)
+        scored = test_x.withColumn("prediction", category_trees.prediction(fitted))
         row = scored.agg(F.count(F.lit(1)).alias("n"), rmse("label", "prediction").alias("r")).first()
     finally:
         rows.unpersist()
@@ -144,14 +136,13 @@ def compare_models(spark: SparkSession, split_rows: DataFrame) -> DataFrame:
         test = rows.where(F.col("split") == "test")
         n_test = test.count()
         encoder = FeatureEncoder(train)
-        train_x = encoder.transform_train().select("features", "label").persist()
-        forest = LEARNERS["forest"]().setPredictionCol("forest").fit(train_x)
-        boosted = LEARNERS["boosted"]().setPredictionCol("boosted").fit(train_x)
+        train_x = encoder.transform(train).select("codes", "label", "key").persist()
+        trees = {model: category_trees.prediction(learn(model, encoder, train_x)) for model in LEARNERS}
         train_x.unpersist()
         codes = factorization.Codes.of(rows)
         als = factorization.fit(codes.encode(train.select("user_id", "isbn", "rating")))
 
-        scored = boosted.transform(forest.transform(encoder.transform(test)))
+        scored = encoder.transform(test).withColumns(trees)
         scored = scored.join(baseline.item_means(train).withColumnRenamed("prediction", "baseline"), "isbn")
         scored = factorization.score(als, codes.encode(scored)).withColumnRenamed("score", "als")
         result = scored.agg(F.count(F.lit(1)).alias("n_common"),

@@ -167,8 +167,7 @@ def test_unseen_categories_skip_keep_error(spark):
                                   (4, "A", 9, 20, "c", "s", "usa", "t1", "a", 1990, "p")], cols)
     assert regression.FeatureEncoder(train).transform(test).count() == 1
     kept = regression.FeatureEncoder(train, invalid="keep").transform(test).orderBy("user_id").collect()
-    assert len(kept) == 2 and kept[0]["title_mean"] == 7.0
-    assert kept[0]["features"].size == kept[1]["features"].size
+    assert [r["codes"] for r in kept] == [[0, -1, 0, 0, 0, 1, 1], [0, 0, 0, 0, 0, 0, 0]]
     with pytest.raises(ValueError, match="1 rows"):
         regression.FeatureEncoder(train, invalid="error").transform(test)
 
