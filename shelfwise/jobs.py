@@ -205,6 +205,12 @@ def encode_isbns(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.isbn_codes(_clean(Tables(spark, data_dir)))
 
 
+def stable_isbn_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashed codes of all isbns that never change as data grows, and which isbns collide."""
+    t = Tables(spark, data_dir)
+    return splits.hashed_isbn_codes(t.books, t.book_ratings)
+
+
 def item_mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout RMSE of predicting each book's mean training rating."""
     return baseline.holdout_rmse(_split(Tables(spark, data_dir)))

@@ -172,30 +172,27 @@ def orphan_rating_report(readers: DataFrame, books: DataFrame, ratings: DataFram
     return out.select("reason", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
 
 
-def sql_over_tables(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
-    """Name DataFrames as temporary views and run SQL over them."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
+def sql_over_tables(spark: SparkSession, query: str, **tables: DataFrame | int) -> DataFrame:
+    """Run SQL in which ``{name}`` stands for a given DataFrame or number; the session's own views stay as they are."""
+    return spark.sql(query, **tables)
 
 
 TOP_BOOKS_SPARK_SQL = """
     WITH per_book AS (
         SELECT isbn, COUNT(*) AS n_ratings, AVG(rating) AS mean_rating
-        FROM clean_ratings GROUP BY isbn),
+        FROM {clean_ratings} GROUP BY isbn),
     best AS (
         SELECT * FROM per_book
         ORDER BY n_ratings DESC, mean_rating DESC, isbn LIMIT {k})
     SELECT CAST(ROW_NUMBER() OVER (ORDER BY best.n_ratings DESC, best.mean_rating DESC, best.isbn) AS INT) AS rank,
-           best.isbn, clean_books.title, best.n_ratings, best.mean_rating
-    FROM best JOIN clean_books ON clean_books.isbn = best.isbn
+           best.isbn, b.title, best.n_ratings, best.mean_rating
+    FROM best JOIN {clean_books} b ON b.isbn = best.isbn
 """
 
 
 def sql_top_books(spark: SparkSession, clean: DataFrame, books_clean: DataFrame, k: int = 10) -> DataFrame:
     """The k most-rated clean books by SQL over the named clean tables."""
-    return sql_over_tables(spark, TOP_BOOKS_SPARK_SQL.format(k=int(k)),
-                           clean_ratings=clean, clean_books=books_clean)
+    return sql_over_tables(spark, TOP_BOOKS_SPARK_SQL, k=k, clean_ratings=clean, clean_books=books_clean)
 
 
 # Expected results as DuckDB SQL -------------------------------------------------

@@ -7,7 +7,9 @@ key share a split, and the same split can be recomputed in SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import split_bucket
@@ -51,6 +53,21 @@ def isbn_codes(clean: DataFrame) -> DataFrame:
     return dense_codes(clean, "isbn")
 
 
+HASHED_CODES = 100_000_000
+
+
+def hashed_isbn_codes(*tables: DataFrame) -> DataFrame:
+    """A code below ``HASHED_CODES`` for every isbn in the tables, from its text alone.
+
+    Unlike dense codes these never change as books are added, but isbns may share one:
+    ``n_isbns`` says how many do.  So check it before such a code stands for a book.
+    """
+    isbns = reduce(DataFrame.union, [t.select("isbn") for t in tables]).where("isbn IS NOT NULL").distinct()
+    code = F.conv(F.substring(F.md5("isbn"), 1, 8), 16, 10).cast("bigint") % HASHED_CODES
+    return (isbns.withColumn("code", code.cast("int"))
+                 .withColumn("n_isbns", F.count("*").over(Window.partitionBy("code"))))
+
+
 # Expected results as DuckDB SQL -------------------------------------------------
 
 def bucket_sql(seed: str, *keys: str) -> str:
@@ -82,3 +99,11 @@ def _clean_sqls():
 
 RATING_SPLIT_SQL = rating_split_sql(_clean_sqls()[0])
 NESTED_RATING_SPLIT_SQL = nested_rating_split_sql(_clean_sqls()[1])
+
+
+STABLE_ISBN_CODES_SQL = f"""
+    WITH i AS (SELECT isbn FROM books UNION SELECT isbn FROM book_ratings),
+    c AS (SELECT isbn, CAST(CAST(('0x' || substr(md5(isbn), 1, 8)) AS BIGINT) % {HASHED_CODES} AS INTEGER) AS code
+          FROM i WHERE isbn IS NOT NULL)
+    SELECT isbn, code, COUNT(*) OVER (PARTITION BY code) AS n_isbns FROM c
+"""

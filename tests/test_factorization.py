@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from duck_sql import assert_same, duck
 from pyspark.sql import functions as F
@@ -56,6 +57,15 @@ def test_recommendations_are_the_exact_best(spark, small_dir, monkeypatch):
         assert got[user] == [isbn for _, isbn in scores[:5]]
 
 
+def test_blocks_of_short_books_are_skipped(spark):
+    """Made-up factors: the first two readers have five good books already, the third only four."""
+    users = spark.createDataFrame([(0, 1.0), (1, 2.0), (2, 1.0)], "user_code INT, length DOUBLE")
+    found = spark.createDataFrame([(u, b, 4.0 + b) for u in (0, 1, 2) for b in range(5 - (u == 2))],
+                                  "user_code INT, item_code INT, score FLOAT")
+    wanted = factorization.blocks_to_search(users, found, [9.0, 4.0, 2.0, 1.9], 5)
+    assert sorted((r["user_code"], r["books"]) for r in wanted.collect()) == [(0, 1), (1, 1), (1, 2), (2, 1), (2, 2), (2, 3)]
+
+
 def test_saved_model_serves_the_same_rows(spark, small_dir, monkeypatch):
     want = sorted(jobs.recommend_unread_books(spark, small_dir).collect())
     monkeypatch.setattr(factorization, "fit", None)
@@ -89,8 +99,11 @@ def test_best_trial_is_sweep_minimum(spark):
     assert [tuple(r) for r in best] == [("rank", 2, 20, 0.1, 10, 1.2)]
 
 
-def test_sweep_settings_and_counts(spark, small_dir):
-    rows = jobs.als_sweep_reg(spark, small_dir).orderBy("trial").collect()
+def test_sweep_settings_and_counts(spark, medium_dir):
+    rows = jobs.als_sweep_reg(spark, medium_dir).orderBy("trial").collect()
+    train = jobs.rating_split(spark, medium_dir).where("split = 'train'")
+    spread = train.agg(F.stddev_pop("rating")).first()[0]
+    assert all(r["train_rmse"] < spread / 2 for r in rows) and rows[-1]["train_rmse"] > rows[0]["train_rmse"]
     assert [(r["rank"], r["reg"], r["iterations"]) for r in rows] == factorization.sweep_settings("reg")
     n_scored = {r["n_scored"] for r in rows}
     assert len(n_scored) == 1
@@ -137,6 +150,14 @@ def test_indexed_label_option(spark, medium_dir):
     assert row["n_scored"] > 0 and row["rmse"] >= 0
 
 
+def test_fits_side_by_side_equal_single_ones(spark, small_dir, monkeypatch):
+    together = sorted(jobs.als_sweep_iters(spark, small_dir).collect())
+    monkeypatch.setattr(factorization, "FITS_AT_ONCE", 1)
+    alone = sorted(jobs.als_sweep_iters(spark, small_dir).collect())
+    assert [r["iterations"] for r in together] == factorization.ITER_GRID
+    assert np.allclose(np.array(together), np.array(alone))
+
+
 def test_best_trial_on_a_real_sweep(spark, small_dir):
     trials = jobs.als_sweep_rank(spark, small_dir)
     best = factorization.best_trials({"rank": trials}).collect()
