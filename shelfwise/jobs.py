@@ -520,32 +520,32 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into an accepted-ratings table (quarantine beside it)."""
     t = Tables(spark, data_dir)
-    return feed.ingest(spark, _feed(spark, data_dir), t.readers, t.books,
+    return feed.ingest(_feed(spark, data_dir), t.readers, t.books,
                        job_dir(spark, "stream_ratings_ingest", data_dir))
 
 
 def stream_latest_rating_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a table of each reader's current rating per book."""
-    return feed.latest_ratings(spark, _feed(spark, data_dir),
+    return feed.latest_ratings(_feed(spark, data_dir),
                                job_dir(spark, "stream_latest_rating_upsert", data_dir))
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed through the dump's cleaning rules into clean ratings."""
     t = Tables(spark, data_dir)
-    return feed.clean_feed(spark, _feed(spark, data_dir), t.readers, t.books,
+    return feed.clean_feed(_feed(spark, data_dir), t.readers, t.books,
                            job_dir(spark, "stream_clean_feed", data_dir))
 
 
 def stream_book_running_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count and mean of explicit ratings per book, from the feed."""
-    return feed.book_running_mean(spark, _feed(spark, data_dir),
+    return feed.book_running_mean(_feed(spark, data_dir),
                                   job_dir(spark, "stream_book_running_mean", data_dir))
 
 
 def stream_hourly_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per hour of rating time, late events in their own hour."""
-    return feed.hourly_rating_counts(spark, _feed(spark, data_dir),
+    return feed.hourly_rating_counts(_feed(spark, data_dir),
                                      job_dir(spark, "stream_hourly_rating_counts", data_dir))
 
 

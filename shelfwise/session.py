@@ -79,7 +79,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 # Version of the output folder layout; a change in how jobs lay out their
 # output or stream state moves them to a fresh folder instead of resuming an
 # incompatible one.
-LAYOUT_VERSION = "v4"
+LAYOUT_VERSION = "v5"
 
 
 OUTPUT_DIR_CONF = "spark.shelfwise.output.dir"

@@ -2,36 +2,30 @@
 
 The feed is a folder of Parquet files read with a declared schema.  Every job
 runs until it has caught up with the files present (``availableNow``) and can
-be started again with the same checkpoint to take new files; batches go
-through ``foreachBatch`` into exactly-once tables (``streaming.tables``).
-
-Redelivered events repeat their row exactly, arrival time included.  So each
-table keeps a ledger of the feed_ids it has applied, partitioned by day of
-arrival, and a batch is compared only with the days it holds.  No event is ever
-too late: files may come in any order and at any delay, and an event counts in
-the hour or day of its rated_at.
+be started again with the same checkpoint to take new files.
+
+What a stream remembers is Spark's own state, kept by RocksDB on the executors'
+disks and saved with the checkpoint: the feed_ids seen, so that redelivered events
+count once, and the totals or latest rating per key.  There is no watermark.  No event
+is ever too late: files may come in any order and at any delay, and an event counts in
+the hour of its rated_at.  The price is that the state grows with the distinct events.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..plans import cleaning
 from ..sources.tables import RATING_FEED
-from . import tables
 
-QUARANTINE = T.StructType(RATING_FEED.fields + [T.StructField("reason", T.StringType())])
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+SORTED_FEED = T.StructType(RATING_FEED.fields + [T.StructField("reason", T.StringType())])
 CLEAN_FEED = T.StructType([RATING_FEED[c] for c in ["feed_id", "user_id", "isbn", "rating", "rated_at"]])
-LATEST = T.StructType([RATING_FEED[c] for c in ["user_id", "isbn", "rating", "rated_at", "feed_id"]])
-BOOK_TOTALS = T.StructType([T.StructField("isbn", T.StringType()),
-                            T.StructField("n_events", T.LongType()),
-                            T.StructField("sum_rating", T.LongType())])
-HOUR_TOTALS = T.StructType([T.StructField("window_start", T.TimestampType()),
-                            T.StructField("n_events", T.LongType()),
-                            T.StructField("n_explicit", T.LongType()),
-                            T.StructField("sum_explicit", T.LongType())])
 
 
 def read_feed(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,73 +36,77 @@ def read_feed(spark: SparkSession, source: str, max_files_per_trigger: int | Non
     return reader.parquet(source)
 
 
-def apply_new_events(spark: SparkSession, root: str, apply):
-    """A ``foreachBatch`` function that gives ``apply`` only events not applied before.
+def explicit_events(feed: DataFrame) -> DataFrame:
+    """Events with a rating other than 0, each once however often it was delivered."""
+    return feed.where(F.col("rating") != 0).dropDuplicates(["feed_id"])
 
-    The new events are held while ``apply`` uses them, so the batch is read once.
-    """
-    day = F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int")
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if tables.batch_applied(spark, root, batch_id):
-            return
-        events = batch.dropDuplicates(["feed_id"]).withColumn("received_day", day).persist()
-        days = [r["received_day"] for r in events.select("received_day").distinct().collect()]
-        applied = tables.read_ledger(spark, root, days, batch_id)
-        new = events.join(applied, ["received_day", "feed_id"], "left_anti").persist()
-        try:
-            tables.write_ledger(new.select("feed_id", "received_day"), root, batch_id)
-            apply(new.drop("received_day"), batch_id)
-        finally:
-            new.unpersist()
-            events.unpersist()
-
-    return run
-
-
-def run_until_caught_up(stream: DataFrame, apply_batch, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(apply_batch)
-                   .option("checkpointLocation", checkpoint)
-                   .trigger(availableNow=True).start())
+
+def run_until_caught_up(writer, checkpoint: str, spark: SparkSession) -> None:
+    """Start a stream with its state in RocksDB and wait until no new file is left."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)  # a stream keeps the settings that it started with
     query.awaitTermination()
 
 
-def keys_in_batch(dimension: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The dimension's keys that occur in the batch.
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What a stream has written so far; nothing if it has not met a file yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
 
-    The batch's distinct keys are the small side of a semi-join, so the large
-    dimension is scanned (its key column only) but never shuffled for a batch.
+def append_events(events: DataFrame, out_root: str) -> DataFrame:
+    """Write a stream's rows to Spark's Parquet sink, which takes each batch once; returns all of them."""
+    path = f"{out_root}/events"
+    run_until_caught_up(events.writeStream.format("parquet").option("path", path), f"{out_root}/checkpoint", events.sparkSession)
+    return read_written(events.sparkSession, path, events.schema)
+
+
+def current_values(totals: DataFrame, keys: list[str], out_root: str) -> DataFrame:
+    """Follow a streaming aggregation; returns the newest row of every key.
+
+    A batch writes the keys that it changed, with its id.  A batch that runs again after a
+    stop gives the same rows from the same state, so writing them twice changes nothing.
     """
-    return dimension.select(key).join(batch.select(key).distinct(), key, "left_semi")
+    spark, path = totals.sparkSession, f"{out_root}/values"
+    schema = T.StructType([*totals.schema.fields, T.StructField("batch", T.LongType())])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(int(batch_id)).cast("long")).write.mode("append").parquet(path)
+
+    run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(write), f"{out_root}/checkpoint", spark)
+    values = [c for c in totals.columns if c not in keys]
+    return (read_written(spark, path, schema).groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+            .select(*keys, "newest.*"))
 
 
 # Ingest: accepted ratings and quarantine ----------------------------------------------
 
-def ingest(spark: SparkSession, feed: DataFrame, readers: DataFrame, books: DataFrame,
-           out_root: str) -> DataFrame:
-    """Append non-zero, first-delivery events naming a known reader and book to
-    ``accepted``; events naming an unknown reader or book go to ``quarantine``
-    with a reason.  Returns the accepted table."""
-    root = f"{out_root}/tables"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        known_readers = keys_in_batch(readers, batch, "user_id").withColumn("_reader", F.lit(True))
-        known_books = keys_in_batch(books, batch, "isbn").withColumn("_book", F.lit(True))
-        flagged = batch.join(known_readers, "user_id", "left").join(known_books, "isbn", "left")
-        accepted = flagged.where(F.col("_reader") & F.col("_book")).select(*RATING_FEED.fieldNames())
-        reason = (F.when(F.col("_reader").isNull() & F.col("_book").isNull(), "unknown_reader_and_book")
-                   .when(F.col("_reader").isNull(), "unknown_reader").otherwise("unknown_book"))
-        rejected = (flagged.where(F.col("_reader").isNull() | F.col("_book").isNull())
-                           .select(*RATING_FEED.fieldNames(), reason.alias("reason")))
-        tables.append_batch(spark, root, batch_id, {"accepted": accepted, "quarantine": rejected})
-
-    explicit = feed.where(F.col("rating") != 0)
-    run_until_caught_up(explicit, apply_new_events(spark, root, apply), f"{out_root}/checkpoint")
-    return tables.read_appended(spark, root, "accepted", RATING_FEED)
+def ingest(feed: DataFrame, readers: DataFrame, books: DataFrame, out_root: str) -> DataFrame:
+    """Sort explicit events into accepted ones and those naming an unknown reader or book.
+
+    All go to one table, where ``reason`` says why an event is in quarantine and is null for
+    accepted ones.  Returns the accepted events.
+    """
+    known_readers = readers.select("user_id").distinct().withColumn("known_reader", F.lit(True))
+    known_books = books.select("isbn").distinct().withColumn("known_book", F.lit(True))
+    flagged = explicit_events(feed).join(known_readers, "user_id", "left").join(known_books, "isbn", "left")
+    no_reader, no_book = F.col("known_reader").isNull(), F.col("known_book").isNull()
+    reason = (F.when(no_reader & no_book, "unknown_reader_and_book").when(no_reader, "unknown_reader").when(no_book, "unknown_book"))
+    events = append_events(flagged.select(*RATING_FEED.fieldNames(), reason.alias("reason")), out_root)
+    return events.where("reason IS NULL").drop("reason")
 
 
 def quarantined(spark: SparkSession, out_root: str) -> DataFrame:
-    return tables.read_appended(spark, f"{out_root}/tables", "quarantine", QUARANTINE)
+    """Events that the ingest of this folder did not accept, with the reason."""
+    return read_written(spark, f"{out_root}/events", SORTED_FEED).where("reason IS NOT NULL")
 
 
 def quarantine_report(spark: SparkSession, out_root: str) -> DataFrame:
@@ -121,86 +119,40 @@ def quarantine_report(spark: SparkSession, out_root: str) -> DataFrame:
 
 # Clean feed -------------------------------------------------------------------------
 
-def clean_feed(spark: SparkSession, feed: DataFrame, readers: DataFrame, books: DataFrame,
-               out_root: str) -> DataFrame:
+def clean_feed(feed: DataFrame, readers: DataFrame, books: DataFrame, out_root: str) -> DataFrame:
     """Append events passing the dump's row test (usable reader and book, rating not 0)."""
-    root = f"{out_root}/tables"
-    ok_readers = cleaning.usable_readers(readers).select("user_id")
-    ok_books = cleaning.usable_books(books).select("isbn")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        passed = (batch.join(keys_in_batch(ok_books, batch, "isbn"), "isbn", "left_semi")
-                       .join(keys_in_batch(ok_readers, batch, "user_id"), "user_id", "left_semi")
-                       .select(*CLEAN_FEED.fieldNames()))
-        tables.append_batch(spark, root, batch_id, {"clean": passed})
-
-    explicit = feed.where(F.col("rating") != 0)
-    run_until_caught_up(explicit, apply_new_events(spark, root, apply), f"{out_root}/checkpoint")
-    return tables.read_appended(spark, root, "clean", CLEAN_FEED)
+    passed = (explicit_events(feed).join(cleaning.usable_books(books).select("isbn"), "isbn", "left_semi")
+                                   .join(cleaning.usable_readers(readers).select("user_id"), "user_id", "left_semi"))
+    return append_events(passed.select(*CLEAN_FEED.fieldNames()), out_root)
 
 
 # Latest rating per (reader, book) -------------------------------------------------------
 
-def latest_ratings(spark: SparkSession, feed: DataFrame, out_root: str) -> DataFrame:
-    """Upsert each batch into a table keyed by (user_id, isbn).
+def latest_ratings(feed: DataFrame, out_root: str) -> DataFrame:
+    """Each reader's current rating per book: the one with the latest rated_at, then the largest feed_id.
 
-    A row is replaced only by an event with a later rated_at (or the same
-    rated_at and a larger feed_id), so late, older events and redeliveries
-    change nothing; replaying a batch is skipped by its id.
+    Late, older events and redeliveries therefore change nothing.
     """
-    root = f"{out_root}/tables"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        winners = cleaning.latest_per_pair(batch.select(*LATEST.fieldNames()))
-        tables.apply_keyed(spark, root, batch_id, winners, LATEST, cleaning.latest_per_pair)
-
-    run_until_caught_up(feed, apply, f"{out_root}/checkpoint")
-    return tables.read_keyed(spark, root, LATEST, cleaning.latest_per_pair)
+    latest = (feed.groupBy("user_id", "isbn").agg(F.max(F.struct("rated_at", "feed_id", "rating")).alias("latest"))
+                  .select("user_id", "isbn", "latest.rating", "latest.rated_at", "latest.feed_id"))
+    return current_values(latest, ["user_id", "isbn"], out_root)
 
 
 # Running totals -------------------------------------------------------------------------
 
-def _add_totals(keys: list[str], measures: list[str]):
-    """Reduce for running totals: sum each measure per key (map-side combined)."""
-    def reduce(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
-    return reduce
-
-
-def book_running_mean(spark: SparkSession, feed: DataFrame, out_root: str) -> DataFrame:
+def book_running_mean(feed: DataFrame, out_root: str) -> DataFrame:
     """Per book: distinct explicit events so far and their mean rating."""
-    root = f"{out_root}/tables"
-    reduce = _add_totals(["isbn"], ["n_events", "sum_rating"])
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy("isbn").agg(F.count(F.lit(1)).alias("n_events"),
-                                           F.sum("rating").cast("bigint").alias("sum_rating"))
-        tables.apply_keyed(spark, root, batch_id, totals, BOOK_TOTALS, reduce)
-
-    explicit = feed.where(F.col("rating") != 0)
-    run_until_caught_up(explicit, apply_new_events(spark, root, apply), f"{out_root}/checkpoint")
-    return tables.read_keyed(spark, root, BOOK_TOTALS, reduce).select(
-        "isbn", "n_events", (F.col("sum_rating") / F.col("n_events")).cast("double").alias("mean_rating"))
+    totals = explicit_events(feed).groupBy("isbn").agg(F.count(F.lit(1)).alias("n_events"), F.avg("rating").alias("mean_rating"))
+    return current_values(totals, ["isbn"], out_root)
 
 
-def hourly_rating_counts(spark: SparkSession, feed: DataFrame, out_root: str) -> DataFrame:
+def hourly_rating_counts(feed: DataFrame, out_root: str) -> DataFrame:
     """Per UTC hour of rated_at: distinct events, explicit ones and their mean rating."""
-    root = f"{out_root}/tables"
-    reduce = _add_totals(["window_start"], ["n_events", "n_explicit", "sum_explicit"])
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        explicit = F.col("rating") != 0
-        totals = (batch.groupBy(F.window("rated_at", "1 hour").start.alias("window_start"))
-                       .agg(F.count(F.lit(1)).alias("n_events"),
-                            F.count_if(explicit).cast("bigint").alias("n_explicit"),
-                            F.sum(F.when(explicit, F.col("rating"))).cast("bigint").alias("sum_explicit")))
-        tables.apply_keyed(spark, root, batch_id, totals, HOUR_TOTALS, reduce)
-
-    run_until_caught_up(feed, apply_new_events(spark, root, apply), f"{out_root}/checkpoint")
-    return tables.read_keyed(spark, root, HOUR_TOTALS, reduce).select(
-        "window_start", "n_events", "n_explicit",
-        F.when(F.col("n_explicit") > 0, F.col("sum_explicit") / F.col("n_explicit"))
-         .cast("double").alias("mean_explicit"))
+    explicit = F.col("rating") != 0
+    totals = (feed.dropDuplicates(["feed_id"]).groupBy(F.window("rated_at", "1 hour").start.alias("window_start"))
+                  .agg(F.count(F.lit(1)).alias("n_events"), F.count_if(explicit).alias("n_explicit"),
+                       F.avg(F.when(explicit, F.col("rating"))).alias("mean_explicit")))
+    return current_values(totals, ["window_start"], out_root)
 
 
 # Batch report -----------------------------------------------------------------------------

@@ -3,10 +3,10 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 from duck_sql import assert_same, duck
 
 from shelfwise import jobs
+from shelfwise.session import OUTPUT_DIR_CONF, job_dir
 from shelfwise.sources.tables import Tables
 from shelfwise.streaming import feed
 
@@ -50,12 +50,12 @@ def test_resume_after_stop_loses_and_repeats_nothing(spark, data_root, job, sql)
     out = os.path.join(work, "out")
     for i, chunk in enumerate(chunks[:3]):
         pq.write_table(chunk, os.path.join(inbox, f"part-{i:03d}.parquet"))
-    job(spark, feed.read_feed(spark, inbox, max_files_per_trigger=1), out)
+    job(feed.read_feed(spark, inbox, max_files_per_trigger=1), out)
     for i, chunk in enumerate(chunks[3:], start=3):
         pq.write_table(chunk, os.path.join(inbox, f"part-{i:03d}.parquet"))
-    result = job(spark, feed.read_feed(spark, inbox, max_files_per_trigger=1), out)
+    result = job(feed.read_feed(spark, inbox, max_files_per_trigger=1), out)
     assert_same(result, duck(src), sql)
-    again = job(spark, feed.read_feed(spark, inbox, max_files_per_trigger=1), out)
+    again = job(feed.read_feed(spark, inbox, max_files_per_trigger=1), out)
     assert_same(again, duck(src), sql)
 
 
@@ -70,7 +70,7 @@ def test_newest_files_first_and_late_redeliveries(spark, small_dir, job, sql):
     chunks = _feed_chunks(small_dir, 3)
     for i, chunk in enumerate([chunks[2], chunks[1], chunks[0], chunks[2].slice(0, 20)]):
         pq.write_table(chunk, os.path.join(inbox, f"part-{i:03d}.parquet"))
-        result = job(spark, feed.read_feed(spark, inbox), out)
+        result = job(feed.read_feed(spark, inbox), out)
     assert_same(result, duck(small_dir), sql)
 
 
@@ -80,41 +80,21 @@ def test_feed_may_be_a_folder_of_files(spark, small_dir):
     assert_same(jobs.stream_hourly_rating_counts(spark, folder), duck(small_dir), feed.STREAM_HOURLY_RATING_COUNTS_SQL)
 
 
-def test_replayed_batch_is_skipped(spark, small_dir):
-    from shelfwise.streaming import tables
-    root = os.path.join(tempfile.mkdtemp(prefix="merge-"), "t")
-    rows = Tables(spark, small_dir).rating_feed.select("isbn", F.lit(1).cast("bigint").alias("n_events"),
-                                                       F.col("rating").cast("bigint").alias("sum_rating"))
-    reduce = feed._add_totals(["isbn"], ["n_events", "sum_rating"])
-    tables.apply_keyed(spark, root, 0, rows, feed.BOOK_TOTALS, reduce)
-    first = sorted(tables.read_keyed(spark, root, feed.BOOK_TOTALS, reduce).collect())
-    tables.apply_keyed(spark, root, 0, rows, feed.BOOK_TOTALS, reduce)
-    assert sorted(tables.read_keyed(spark, root, feed.BOOK_TOTALS, reduce).collect()) == first
-
-
-def test_compaction_keeps_totals(spark, small_dir):
-    from shelfwise.streaming import tables
-    root = os.path.join(tempfile.mkdtemp(prefix="compact-"), "t")
-    rows = Tables(spark, small_dir).rating_feed.select("isbn", F.lit(1).cast("bigint").alias("n_events"),
-                                                       F.col("rating").cast("bigint").alias("sum_rating"))
-    reduce = feed._add_totals(["isbn"], ["n_events", "sum_rating"])
-    parts = rows.randomSplit([1.0] * 7, seed=3)
-    for batch_id, part in enumerate(parts):
-        tables.apply_keyed(spark, root, batch_id, part, feed.BOOK_TOTALS, reduce, compact_every=3)
-    got = sorted(tables.read_keyed(spark, root, feed.BOOK_TOTALS, reduce).collect())
-    assert got == sorted(reduce(rows).collect())
-
-
-def test_append_table_opens_few_runs(spark):
-    from shelfwise.streaming import tables
-    root = os.path.join(tempfile.mkdtemp(prefix="append-"), "t")
-    for batch_id in range(30):
-        rows = spark.range(batch_id, batch_id + 1, 1, 1)
-        tables.append_batch(spark, root, batch_id, {"t": rows}, compact_every=3)
-        if batch_id in (0, 7, 8, 25):
-            tables.append_batch(spark, root, batch_id, {"t": rows}, compact_every=3)  # a replay
-            got = tables.read_appended(spark, root, "t", rows.schema, compact_every=3)
-            assert sorted(r["id"] for r in got.collect()) == list(range(batch_id + 1))
-    got = tables.read_appended(spark, root, "t", rows.schema, compact_every=3)
-    assert sorted(r["id"] for r in got.collect()) == list(range(30))
-    assert len({os.path.dirname(os.path.dirname(f)) for f in got.inputFiles()}) == 2  # batches 0-26 and 27-29
+@pytest.mark.parametrize("job", ["stream_ratings_ingest", "stream_clean_feed", "stream_latest_rating_upsert",
+                                 "stream_book_running_mean", "stream_hourly_rating_counts"])
+def test_a_batch_that_runs_again_changes_nothing(spark, small_dir, job):
+    """Without the record that its last batch ended, as after a crash, a stream repeats that batch."""
+    spark.conf.set(OUTPUT_DIR_CONF, tempfile.mkdtemp(prefix="again-"))
+    want = sorted(getattr(jobs, job)(spark, small_dir).collect())
+    commits = os.path.join(job_dir(spark, job, small_dir), "checkpoint", "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    assert sorted(getattr(jobs, job)(spark, small_dir).collect()) == want and want
+
+
+def test_a_feed_without_files_gives_no_rows(spark):
+    inbox, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="out-")
+    assert feed.hourly_rating_counts(feed.read_feed(spark, inbox), f"{out}/a").count() == 0
+    assert feed.latest_ratings(feed.read_feed(spark, inbox), f"{out}/b").count() == 0
