@@ -3,7 +3,7 @@ they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT_MIN = -2147483648
@@ -62,3 +62,11 @@ def split_bucket(seed: str, *keys, modulo: int = 100) -> Column:
 def squared_error(label, prediction) -> Column:
     diff = _col(label).cast("double") - _col(prediction).cast("double")
     return diff * diff
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, led by as many underscores as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
