@@ -134,13 +134,13 @@ def cut_windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> ByteNetwork | None:
     """Train on up to ``TEXTS_PER_LANGUAGE`` texts of each language, chosen by a hash of their key.
 
+    Of each text the network sees up to ``WINDOWS_PER_TEXT`` windows, evenly spread over it.
     Rows without a language or text are passed over; None if nothing is left.
     """
-    known = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0))
+    known = docs.select(F.col(key).alias("of"), F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND text <> ''")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("of"), "of")
-    chosen = (known.select(F.col(key).alias("of"), F.col(lang).alias("lang"))
-                   .withColumn("place", F.row_number().over(order)).where(F.col("place") <= TEXTS_PER_LANGUAGE))
-    sample = known.join(F.broadcast(chosen.select("of")), F.col(key) == F.col("of"), "left_semi").select(lang, text)
+    chosen = known.select("of", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= TEXTS_PER_LANGUAGE)
+    sample = known.join(F.broadcast(chosen.select("of")), "of", "left_semi").select("lang", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,9 +8,11 @@ decision tree trained on the small labelled table below says which blocks are ma
 
 from __future__ import annotations
 
+import bisect
 import functools
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,11 +36,15 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 CONTAINERS = frozenset("address article aside body details dialog div fieldset figure footer form header main "
                        "menu nav ol section table td ul".split())
 FURNITURE = frozenset("nav footer aside form menu dialog address".split())
-# Words of a class, id or role that mark page furniture.
-NAMED_FURNITURE = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|consent|cookies?|disqus|"
-    r"footer|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|"
-    r"search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.I)
+# A class, id or role marks page furniture if it is made of these words alone ...
+FURNITURE_WORDS = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|consent|cookies?|disqus|footer|login|masthead|"
+    r"menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|"
+    r"signup|social|sponsor\w*|subscribe|toolbar|widget")
+# ... and of these, so "site-footer" does and "has-sidebar" does not.
+PLAIN_WORDS = frozenset("area articles bar block body bottom box buttons container form global header icons inner item "
+                        "items left links list main media page policy posts primary right secondary section site stories "
+                        "thread top wrap wrapper".split())
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 # Labelled blocks: words, link density; the same of the block before and after; in furniture;
@@ -207,11 +213,54 @@ def element_ends(page: str, name: str) -> dict[int, int]:
     return ends
 
 
+def names_furniture(attributes: str) -> bool:
+    """Whether a class, id or role among a tag's attributes is a name for page furniture."""
+    for value in NAMES.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            words = [word for word in re.split(r"[-_\d]+", name) if word and word not in PLAIN_WORDS]
+            if words and all(map(FURNITURE_WORDS.fullmatch, words)):
+                return True
+    return False
+
+
+class Articles:
+    """Where a page's own articles are, to tell what stands around them."""
+
+    def __init__(self, page: str):
+        self.page, self.ends = page, {}
+        self.starts, largest = [], (0, None)
+        for name in ("main", "article"):
+            for found in re.finditer(rf"<{name}(?=[\s/>])([^>]*)", page, re.I):
+                if not names_furniture(found[1]):  # a reader's comment may be an article too
+                    self.starts.append(found.start())
+                    largest = max(largest, (self.end(name, found.start()) - found.start(), found.start()), key=lambda x: x[0])
+            if self.starts and name == "main":
+                largest = (len(page) + 1, self.starts[0])
+        self.starts.sort()
+        self.largest = largest[1]
+
+    def end(self, name: str, start: int) -> int:
+        if name not in self.ends:
+            self.ends[name] = element_ends(self.page, name)
+        return self.ends[name].get(start, len(self.page))
+
+    def within(self, name: str, start: int) -> bool:
+        """Whether this element holds an article."""
+        at = bisect.bisect_right(self.starts, start)
+        return at < len(self.starts) and self.starts[at] < self.end(name, start)
+
+    def main_within(self, name: str, start: int) -> bool:
+        """Whether this element is or holds the page's main element, or else its largest article."""
+        return self.largest is not None and start <= self.largest < self.end(name, start)
+
+
 def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     """(text, words, link density, in furniture, in an article) of each block, in page order."""
     blocks, pieces, linked = [], [], []
     open_tags: list[tuple[str, bool, bool]] = [("", False, False)]  # name, in furniture, in an article
+    is_open: Counter[str] = Counter()
     in_link = False
+    articles = Articles(page)
 
     def close() -> None:
         words = html.unescape("".join(pieces)).split()
@@ -250,12 +299,16 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
                 continue
             if not closing:
                 _, furniture, article = open_tags[-1]
-                named = name != "body" and any(NAMED_FURNITURE.search(v) for v in NAMES.findall(found[5]))
-                open_tags.append((name, furniture or named or name in FURNITURE or name == "header" and not article,
+                start = found.start()
+                named = name != "body" and names_furniture(found[5]) and not articles.main_within(name, start)
+                own = name in FURNITURE and not (name == "form" and articles.within(name, start))
+                open_tags.append((name, furniture or named or own or name == "header" and not article,
                                   article or name in ("article", "main")))
-            elif any(tag[0] == name for tag in open_tags):
-                while open_tags.pop()[0] != name:
-                    pass
+                is_open[name] += 1
+            elif is_open[name]:
+                while (last := open_tags.pop()[0]) != name:
+                    is_open[last] -= 1
+                is_open[name] -= 1
     add(page[at:])
     close()
     return blocks

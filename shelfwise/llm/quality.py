@@ -88,7 +88,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     labels = labels.select(F.col(key).alias("of"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     sizes = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     chosen = [labels.where(F.col("label") == c).orderBy(F.xxhash64("of"), "of").limit(LABELLED_PER_CLASS) for c in (0, 1)]
-    sample = docs.join(F.broadcast(chosen[0].union(chosen[1])), F.col(key) == F.col("of")).select("label", text)
+    texts = docs.select(F.col(key).alias("of"), F.col(text).alias("text"))
+    sample = texts.join(F.broadcast(chosen[0].union(chosen[1])), "of").select("label", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

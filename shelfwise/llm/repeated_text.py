@@ -1,16 +1,15 @@
 """Find and cut passages that already occur in an earlier document.
 
-The repeats are the deep inner nodes of the corpus's suffix tree over words: a node
-``WINDOW`` words deep with suffixes of several documents is a passage they share, and
-maximal repeats are its runs along a document.  The tree is never built in one place.
-Prefixes split the suffixes into groups that fit a task's memory: a short prefix, or
-the whole window where too many suffixes begin alike.  Each group's subtree is its
-suffixes in order of their windows' fingerprints, cut off at that depth, as deeper
-nodes hold no more of a document than their ancestor does.
-
-A task first joins the suffixes of its own slice of texts.  A passage that very many
+A passage repeats where ``WINDOW`` words in a row also stand in another document.  Every
+such window of the corpus is a fingerprint, and equal ones have to meet.  The first words
+of a window decide its group: those of many rare beginnings share one that fits a task's
+memory, while the windows of a very common beginning are dealt to several by all their
+words.  Within a group, sorting the fingerprints shows which windows an earlier document
+holds.  Overlapping ones then join to the passage that goes.
+
+A task first compares the windows of its own slice of texts.  A passage that very many
 documents share is thus one entry per slice, so no group grows with its copies.
-Suffixes travel as packed arrays, about ten bytes each.
+Windows travel as packed arrays, about ten bytes each.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import unused_name
 from .words import NOT_SPACE, joined, shingles, slices
 
 WINDOW = 13
@@ -200,7 +200,8 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     docs = docs.drop("n_words", "n_removed")
     spans = repeated_spans(docs.select(F.col(key).cast("long").alias("doc_id"),
                                        F.col(text).cast("string").alias("text")))
-    spans = spans.select(F.col("doc_id").alias("_of"), F.col("starts").alias("_starts"), F.col("ends").alias("_ends"))
+    of, starts, ends = (unused_name(docs, name) for name in ("of", "starts", "ends"))
+    spans = spans.select(F.col("doc_id").alias(of), F.col("starts").alias(starts), F.col("ends").alias(ends))
     at, wide = docs.columns.index(text), len(docs.columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,5 +227,5 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                                                  names=[*part.schema.names[:wide], "n_words", "n_removed"])
 
     zero = F.lit(0).cast("long")
-    return (docs.join(spans, F.col(key) == F.col("_of"), "left").drop("_of")
+    return (docs.join(spans, F.col(key) == F.col(of), "left").drop(of)
                 .mapInArrow(run, docs.withColumn("n_words", zero).withColumn("n_removed", zero).schema))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import unused_name
 from ..session import ensure_checkpoint_dir
 
 
@@ -42,19 +43,18 @@ def assign_shards(records: DataFrame, weights: list[float], added_weight: float
     the new ones are replaced.
     """
     ensure_checkpoint_dir(records.sparkSession)
-    best, more = F.col("_best"), F.lit(len(weights))
+    part, row, start, at = (unused_name(records, name) for name in ("part", "row", "start", "at"))
+    best, more = best_shard(F.col(key), weights), F.lit(len(weights))
     grown = score(F.col(key), more, F.lit(float(added_weight))) > best["score"]
-    dealt = (records.withColumn("_best", best_shard(F.col(key), weights))
-                    .withColumn("shard", best["shard"])
-                    .withColumn("grown_shard", F.when(grown, more).otherwise(best["shard"]))
-                    .withColumn("_part", F.spark_partition_id())
-                    .withColumn("_row", F.monotonically_increasing_id())
-                    .drop("_best", "slot").checkpoint())
-    counts = dealt.groupBy("shard", "_part").agg(F.count("*").alias("_n"))
-    earlier = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("shard", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
-    inside = Window.partitionBy("shard", "_part").orderBy("_row")
-    return (dealt.withColumn("_at", F.row_number().over(inside) - 1)
-                 .join(starts, ["shard", "_part"])
-                 .withColumn("slot", F.col("_start") + F.col("_at"))
-                 .drop("_part", "_row", "_start", "_at"))
+    # Both from the given columns, as one of them may be the key.
+    dealt = (records.withColumns({"shard": best["shard"], "grown_shard": F.when(grown, more).otherwise(best["shard"]),
+                                  part: F.spark_partition_id(), row: F.monotonically_increasing_id()})
+                    .drop("slot").checkpoint())
+    counts = dealt.groupBy("shard", part).agg(F.count("*").alias(at))
+    earlier = Window.partitionBy("shard").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("shard", part, F.coalesce(F.sum(at).over(earlier), F.lit(0)).alias(start))
+    inside = Window.partitionBy("shard", part).orderBy(row)
+    return (dealt.withColumn(at, F.row_number().over(inside) - 1)
+                 .join(starts, ["shard", part])
+                 .withColumn("slot", F.col(start) + F.col(at))
+                 .drop(part, row, start, at))

@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from collections import Counter
 from itertools import product
 
@@ -14,6 +15,7 @@ from shelfwise.llm.licenses import find_notices, rules, scan_licenses
 from shelfwise.llm.near_vectors import near_vectors
 from shelfwise.llm.page_text import extract_text, main_text
 from shelfwise.llm.quality import learn_quality, score_quality
+from shelfwise.llm.repeated_text import cut_repeats
 from shelfwise.llm.sharding import assign_shards
 
 
@@ -201,3 +203,34 @@ def test_shards(spark):
     grown = {r["doc_id"]: r["shard"] for r in assign_shards(records, [1.0, 1.0, 2.0, 1.0]).collect()}
     assert all(r["grown_shard"] in (r["shard"], 3) and r["grown_shard"] == grown[r["doc_id"]] for r in got)
     assert assign_shards(records.limit(0), [1.0]).count() == 0
+
+
+@pytest.mark.parametrize("opening, closing", [
+    ('<div class="content has-sidebar"><article>', "</article></div>"), ('<div id="page" class="no-sidebar">', "</div>"),
+    ('<article class="post comments-open">', "</article>"), ('<article><section id="related-work">', "</section></article>"),
+    ('<form id="aspnetForm"><nav>Menu</nav><article>', "</article></form>"), ('<form><main>', "</main></form>"),
+    ('<div class="widget"><main><form><article>', "</article></form></main></div>")])
+def test_names_around_an_article_do_not_hide_it(opening, closing):
+    """Names as common page templates have them; the texts are made up."""
+    paragraph = "word " * 79 + "end."
+    around = '<div class="site-footer">Imprint</div><div id="sidebar-left"><p>Other stories of the day</p></div>'
+    comments = '<ol class="comment-list"><li><article class="comment-body"><p>Nice, thanks a lot!</p></article></li></ol>'
+    assert main_text(f"<body>{opening}<p>{paragraph}</p>{closing}{comments}{around}</body>") == paragraph
+
+
+def test_many_unclosed_tags_take_little_time():
+    start = time.process_time()
+    main_text("<div>" * 20_000 + "<p>text</p>" + "</section>" * 40_000)
+    assert time.process_time() - start < 3
+
+
+def test_helper_columns_give_way_to_given_ones(spark):
+    names = ["of", "starts", "ends", "part", "row", "start", "at", "place", "label", "_of"]
+    docs = spark.createDataFrame([(i, "one two three four five " * 5, "en", *[f"{n}{i}" for n in names]) for i in range(4)],
+                                 ["doc_id", "text", "lang", *names])
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id BIGINT, quality INT")
+    results = [assign_shards(docs, [1.0, 2.0]), cut_repeats(docs), score_quality(docs, learn_quality(docs, labels)),
+               identify_language(docs, learn_languages(docs))]
+    for result in results:
+        assert all(r[n] == f"{n}{r['doc_id']}" for r in result.collect() for n in names if n in result.columns)
+    assert all(set(names) <= set(result.columns) for result in results[:3])
