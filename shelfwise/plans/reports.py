@@ -345,8 +345,7 @@ def reader_activity_bands(clean: DataFrame) -> DataFrame:
     """Readers and clean ratings per band of history size.
 
     A reader's band is the smallest power of two at least their number of
-    distinct rated books (1, 2, 4, 8, ...); the recommendation search widens
-    its fetch by the same bands, so this table sizes that work.
+    distinct rated books (1, 2, 4, 8, ...).  It shows how unevenly readers rate.
     """
     per_reader = clean.groupBy("user_id").agg(F.count_distinct("isbn").alias("n_books"),
                                               F.count(F.lit(1)).alias("n_rows"))
