@@ -28,20 +28,22 @@ FILTER_BITS = 18
 PAIRS = "doc_id BIGINT, item_id BIGINT, shared BIGINT, containment DOUBLE"
 
 
-def all_shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles of each text: letters and digits make words, A-Z as a-z."""
+def item_words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Words of each text: runs of letters and digits, A-Z as a-z."""
     words = texts.find_words(ALPHANUMERIC)
-    found, _, offsets = shingles(words.fingerprints(fold_case=True), words.offsets, WIDTH, whole_short=True)
-    return found, offsets
+    return words.fingerprints(fold_case=True), words.offsets
 
 
 class ItemIndex:
     """Shingle sets of some items, and their sketches by hash."""
 
     def __init__(self, ids: list[int], texts: list[str], percent: int):
-        sets = []
+        sets, self.widths = [], {WIDTH}  # of the items' shingles
         for part in slices(pa.array(texts, pa.large_string())):
-            values, offsets = distinct(*all_shingles(part))
+            words, offsets = item_words(part)
+            self.widths.update(n for n in np.diff(offsets).tolist() if 0 < n < WIDTH)
+            values, _, offsets = shingles(words, offsets, WIDTH, whole_short=True)
+            values, offsets = distinct(values, offsets)
             sets += [values[a:b] for a, b in zip(offsets, offsets[1:])]
         self.ids, self.sets, self.percent = ids, sets, percent
         sizes = np.array([len(s) for s in sets], dtype=np.int64)
@@ -56,7 +58,10 @@ class ItemIndex:
 
     def search(self, texts: Texts) -> list[tuple[int, int, int]]:
         """(text, item, shared shingles) for each item contained in one of these texts."""
-        values, offsets = all_shingles(texts)
+        words, offsets = item_words(texts)
+        return [hit for width in sorted(self.widths) for hit in self.search_runs(*shingles(words, offsets, width)[::2])]
+
+    def search_runs(self, values: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
         near = np.flatnonzero(self.coarse[values >> np.uint64(64 - FILTER_BITS)])
         low = np.searchsorted(self.marks, values[near])
         hits = np.searchsorted(self.marks, values[near], side="right") - low
@@ -81,7 +86,8 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = 80,
     pass over the documents each, so the index a task holds is bounded however many items
     there are.
 
-    An item or text of 1 to 4 words is one shingle, so it matches only an equal text.
+    An item of 1 to 4 words is one shingle of that width, found wherever its words stand
+    in a row; take such items out first if they are too common to tell anything.
     Null, empty and wordless items or texts match nothing.  Repeated rows give repeated
     pairs.  Empty tables give no rows, and other columns are ignored.
     """

@@ -157,13 +157,24 @@ def test_cut_repeats_of_given_documents(spark, data_root):
 
 
 def test_contained_items_equal_brute_force(spark, texts):
-    plain = lambda t: {s for s in shingle_set(" ".join(re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", t or "")))}
-    items = {k: " ".join((t or "").split()[:15]) for k, t in texts.items() if k % 9 == 0} | {900: None, 901: "", 902: "..."}
+    def runs(text, width):
+        words = re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", (text or "").translate(ASCII_LOWER))
+        return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)}, len(words)
+
+    texts = texts | {1000: "He said: to be, or not to be there", 1001: "to be", 1002: "To be or not"}
+    items = {k: " ".join((t or "").split()[:15]) for k, t in texts.items() if k % 9 == 0 and k < 1000}
+    items |= {900: None, 901: "", 902: "...", 903: "to be or not", 904: "be there", 905: "Same"}
     got = contained_items(frame(spark, texts), spark.createDataFrame(list(items.items()), "item_id BIGINT, text STRING"))
-    sets, wanted = {k: plain(t) for k, t in texts.items()}, {k: plain(t) for k, t in items.items()}
-    want = {(k, i, len(s & w)) for k, s in sets.items() for i, w in wanted.items()
-            if w and 100 * len(s & w) >= 80 * len(w)}
+    want = set()
+    for i, item in items.items():
+        width = min(5, runs(item, 5)[1])
+        for k, text in texts.items() if width else ():
+            wanted = runs(item, width)[0]
+            shared = len(wanted & runs(text, width)[0])
+            if 100 * shared >= 80 * len(wanted):
+                want.add((k, i, shared))
     assert {(r["doc_id"], r["item_id"], r["shared"]) for r in got.collect()} == want and len(want) > 40
+    assert {(1000, 903, 1), (1002, 903, 1), (1000, 904, 1)} <= want
 
 
 def test_packing_loses_nothing(spark, texts):
