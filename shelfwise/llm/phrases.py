@@ -27,9 +27,9 @@ from ..sources.staging import stage
 from .repeated_text import pack_ints, unpack_ints
 from .words import Texts, Words, mix, slices, sums, word_bytes
 
-CONTAINER = 1_000_000   # phrases, about 100 bytes of memory each
+CONTAINER = 500_000   # phrases, about 100 bytes of memory each
 CODES = 1 << 18
-SLICE = 4 << 20
+SLICE = 2 << 20
 BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"  # no phrase reaches across these
 IN_WORD = word_bytes(BREAKS + b"\x20\x09")
 BREAK = ~word_bytes(BREAKS)
