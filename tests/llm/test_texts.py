@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.llm import jobs
 from shelfwise.llm.benchmark_overlap import contained_items
@@ -140,6 +141,14 @@ def test_cut_repeats_equals_brute_force(spark, texts, monkeypatch):
         monkeypatch.setattr("shelfwise.llm.repeated_text.GROUP_SIZE", 300)
 
 
+def test_false_matches_of_hashes_cut_nothing(spark, texts, monkeypatch):
+    """As if the hash of every word run stood in several documents: only equal words count."""
+    monkeypatch.setattr("shelfwise.llm.repeated_text.shared_anchors", lambda docs, groups: docs.select(
+        "doc_id", F.array(F.lit(0).cast("long")).alias("starts"), F.array(F.lit(1 << 40)).alias("ends")).distinct())
+    got = {r["doc_id"]: r["n_removed"] for r in cut_repeats(frame(spark, texts)).collect()}
+    assert got == {k: gone for k, (_, gone, _) in without_repeats(texts).items()}
+
+
 def test_cut_repeats_keeps_other_columns(spark):
     text = " ".join(f"w{i}" for i in range(13))
     rows = [(text, "a", 5, 1), (f"new {text}", "b", 6, 2), (None, None, None, 3)]
