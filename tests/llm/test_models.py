@@ -154,6 +154,35 @@ def test_license_spellings(text, label):
     assert find_notices(text).labels == [label] and find_notices(text).score == 0.8
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("SPDX-License-Identifier: MIT", "mit"), ("under GPLv2", "gpl-2"), ("released under GPLv3+", "gpl-3"), ("AGPLv3", "agpl-3"),
+    ("LGPL-2.1", "lgpl-2.1"), ("MPL 2.0", "mpl-2.0"), ("GPL-2.0-or-later", "gpl-2-or-later"), ("GPL-3.0-only", "gpl-3-only"),
+    ("Apache 2 helicopters", ""), ("Apache helicopters over MIT", ""), ("License: Apache-2.0", "apache-2.0"), ("MIT licensed", "mit"),
+    ("# SPDX-License-Identifier: (Apache-2.0 OR MIT) AND BSD-3-Clause\nfrom mit or isc", "apache-2.0,bsd-3-clause,mit"),
+    ("// SPDX-License-Identifier: GPL-2.0-or-later OR ISC", "gpl-2-or-later,isc"),
+    ("GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or "
+     "(at your option) any later version.", "gpl,gpl-2-or-later"),
+    ("Licensed under the Apache License, Version 2.0 (the \"License\")", "apache,apache-2.0"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd")])
+def test_licenses_as_repositories_name_them(text, labels):
+    assert ",".join(find_notices(text.encode()).labels) == labels
+
+
+def test_license_names_of_given_documents(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    want = Counter()
+    for r in jobs.read(spark, folder, "documents").collect():
+        words = re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", r["text"] or "")
+        words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in words]
+        places = {i: label for phrase, label in (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
+                  for i in range(len(words)) if words[i:i + phrase.count(" ") + 1] == phrase.split()}
+        want[r["doc_id"], len(words), len(places), min(places, default=None), max(places, default=None),
+             ",".join(sorted(set(places.values())))] += 1
+    got = jobs.license_notices(spark, folder).collect()
+    assert Counter(tuple(r)[:6] for r in got) == want
+    assert all(set(r["base_labels"].split(",")) - {""} <= set(r["labels"].split(",")) for r in got)
+
+
 def brute_groups(rows, threshold):
     """(links, group) by vector id, from every pair."""
     group, links = {r[0]: r[0] for r in rows}, Counter()
