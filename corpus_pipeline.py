@@ -4,6 +4,11 @@ Each stage takes (spark, docs, data_dir) and works on what the one before it kep
 junk goes, one document of each near-duplicate group stays, passages that an earlier
 document holds are cut, documents with benchmark items go, and the rest is packed.
 All stages but the last return the columns of ``documents``.
+
+Null and empty texts have nothing to compare or cut, so only the quality classifier may drop
+them; packing gives each the closing token alone.  Rows with the same key are one document and
+are never copies of each other.  A row with a null key goes only for its quality.  Other columns
+pass through until packing, and an empty table gives no rows.
 """
 
 from __future__ import annotations
