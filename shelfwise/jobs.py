@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (baseline, cleaning, evaluation, factorization, income, publishing, regression,
-                    reports, similar, splits)
+from .plans import (baseline, cleaning, evaluation, factorization, feed_models, income, publishing,
+                    regression, reports, similar, splits)
 from .session import job_dir
 from .sources.staging import stage
 from .sources.tables import Tables
@@ -325,6 +325,11 @@ def income_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return income.logistic_scores(_census(spark, data_dir))
 
 
+def audit_income_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the logistic model wrongly grants or denies a high income, per gender and race."""
+    return income.error_rates(income.logistic_scores(_census(spark, data_dir), *income.CATEGORICAL), income.CATEGORICAL)
+
+
 def predict_missing_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance of a high income for each person whose income is unknown."""
     return income.predict_missing(_census(spark, data_dir))
@@ -404,17 +409,42 @@ def recommend_unread_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/recommendations")
 
 
+def _saved_run(t: Tables, clean: DataFrame, books: DataFrame) -> str:
+    """The newest run with a model of these same tables; the whole recommendation job
+    runs first only if there is none."""
+    root = job_dir(t.spark, "recommend_unread_books", t.data_dir)
+    inputs = _inputs(t)
+    return (factorization.saved_run(t.spark, root, inputs)
+            or factorization.recommendation_job(t.spark, clean, books, t.wanted_readers, root, inputs))
+
+
 def recommend_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the requested readers from the newest saved model of these same tables;
-    the whole recommendation job runs first only if there is none."""
+    """Serve the requested readers from the saved model of these same tables."""
     t = Tables(spark, data_dir)
     clean = _clean_staged(t)
     books = cleaning.clean_books(t.books, clean)
-    root = job_dir(spark, "recommend_unread_books", data_dir)
-    inputs = _inputs(t)
-    run_dir = (factorization.saved_run(spark, root, inputs)
-               or factorization.recommendation_job(spark, clean, books, t.wanted_readers, root, inputs))
-    return factorization.recommend_from(spark, run_dir, clean, books, t.wanted_readers)
+    return factorization.recommend_from(spark, _saved_run(t, clean, books), clean, books, t.wanted_readers)
+
+
+def recommend_to_new_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five books for each reader known only from the feed, fitted into the saved model."""
+    t = Tables(spark, data_dir)
+    clean = _clean_staged(t)
+    model, codes = factorization.load(spark, f"{_saved_run(t, clean, cleaning.clean_books(t.books, clean))}/model")
+    seen = t.book_ratings.select("user_id", "isbn").union(t.rating_feed.select("user_id", "isbn"))
+    best = feed_models.recommend_to_new(model, codes, clean, feed.clean_events(t.rating_feed, t.readers, t.books), seen)
+    return (best.join(t.books.select("isbn", "title", "image_url_m"), "isbn")
+                .select("user_id", "rank", "isbn", "score", "n_rated", "title", "image_url_m"))
+
+
+def retrain_on_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the factor model with and without the feed on the feed's newest ratings;
+    the better model is saved."""
+    t = Tables(spark, data_dir)
+    run_dir = feed_models.retraining_job(spark, t.readers, t.books, t.book_ratings, t.rating_feed,
+                                         feed.clean_events(t.rating_feed, t.readers, t.books),
+                                         job_dir(spark, "retrain_on_feed", data_dir))
+    return spark.read.parquet(f"{run_dir}/comparison")
 
 
 def als_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -481,6 +511,23 @@ def refresh_clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/clean_ratings")
 
 
+def repair_rating_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend misspelt isbns and settle repeated pairs of the dump; rows that cannot be
+    settled are published beside the result, with the reason."""
+    t = Tables(spark, data_dir)
+    run_dir = publishing.write_repaired_ratings(spark, t.readers, t.books, t.book_ratings,
+                                                job_dir(spark, "repair_rating_dump", data_dir))
+    return spark.read.parquet(f"{run_dir}/ratings")
+
+
+def merge_book_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pool the ratings of books that are editions of one work; the work of every isbn is
+    published beside the result."""
+    t = Tables(spark, data_dir)
+    run_dir = publishing.write_works(spark, t.books, t.book_ratings, job_dir(spark, "merge_book_editions", data_dir))
+    return spark.read.parquet(f"{run_dir}/works")
+
+
 def write_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three clean tables as UTF-8 CSV folders; returns clean books read back."""
     t = Tables(spark, data_dir)

@@ -97,12 +97,12 @@ def with_category_indices(rows: DataFrame, index: DataFrame) -> DataFrame:
     return rows
 
 
-def featurize(split_rows: DataFrame) -> DataFrame:
-    """person_id, split, label and the feature vector (one-hot blocks, then numbers)."""
-    return assemble(encoded(split_rows))
+def featurize(split_rows: DataFrame, *keep: str) -> DataFrame:
+    """person_id, split, label and the feature vector (one-hot blocks, then numbers), then the columns to keep."""
+    return assemble(encoded(split_rows), *keep)
 
 
-def assemble(rows: DataFrame) -> DataFrame:
+def assemble(rows: DataFrame, *keep: str) -> DataFrame:
     """One-hot blocks (known from the train rows) and numbers as one vector."""
     train = rows.where(F.col("split") == "train")
     one_hot = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
@@ -110,7 +110,7 @@ def assemble(rows: DataFrame) -> DataFrame:
                             dropLast=True).fit(train)
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC,
                                 outputCol="features")
-    return assembler.transform(one_hot.transform(rows)).select("person_id", "split", "label", "features")
+    return assembler.transform(one_hot.transform(rows)).select("person_id", "split", "label", "features", *keep)
 
 
 def features_table(split_rows: DataFrame) -> DataFrame:
@@ -180,19 +180,32 @@ def compare_classifiers(spark: SparkSession, census: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "model STRING, n_test BIGINT, auc DOUBLE")
 
 
-def logistic_scores(census: DataFrame) -> DataFrame:
-    """Per test person: margin for label 1.0, its sigmoid and the 0.5-threshold class."""
-    features = featurize(split(model_input(census)))
+def logistic_scores(census: DataFrame, *keep: str) -> DataFrame:
+    """Per test person: the columns to keep, margin for label 1.0, its sigmoid and the 0.5-threshold class."""
+    features = featurize(split(model_input(census)), *keep)
     train = features.where(F.col("split") == "train")
     test = features.where(F.col("split") == "test")
     fitted = LEARNERS["logistic"]().fit(train)
     margin = vector_to_array(F.col("rawPrediction"))[1]
-    scored = fitted.transform(test).select("person_id", "label", margin.alias("margin"))
+    scored = fitted.transform(test).select("person_id", *keep, "label", margin.alias("margin"))
     probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
     return (scored.withColumn("probability", probability)
                   .withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0)))
 
 
+def error_rates(scored: DataFrame, groups: list[str]) -> DataFrame:
+    """How often a classifier wrongly grants (false positives) or denies (false negatives) label 1.0, per group.
+
+    ``scored`` holds label and prediction, each 0.0 or 1.0.  A rate is null in a group
+    where nobody could be wrong in that way.
+    """
+    positive, predicted = F.col("label") == 1.0, F.col("prediction") == 1.0
+    return scored.groupBy(*groups).agg(
+        F.count("*").alias("n"), F.count_if(positive).alias("n_positive"), F.count_if(predicted).alias("n_predicted"),
+        F.avg(F.when(~positive, predicted.cast("double"))).alias("false_positive_rate"),
+        F.avg(F.when(positive, (~predicted).cast("double"))).alias("false_negative_rate"))
+
+
 def predict_missing(census: DataFrame) -> DataFrame:
     """Per person of unknown income: the chance of a high income and whether it is above one half.
 

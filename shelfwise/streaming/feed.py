@@ -119,11 +119,16 @@ def quarantine_report(spark: SparkSession, out_root: str) -> DataFrame:
 
 # Clean feed -------------------------------------------------------------------------
 
+def clean_events(feed: DataFrame, readers: DataFrame, books: DataFrame) -> DataFrame:
+    """Events passing the dump's row test (usable reader and book, rating not 0), each once."""
+    return (explicit_events(feed).join(cleaning.usable_books(books).select("isbn"), "isbn", "left_semi")
+                                 .join(cleaning.usable_readers(readers).select("user_id"), "user_id", "left_semi")
+                                 .select(*CLEAN_FEED.fieldNames()))
+
+
 def clean_feed(feed: DataFrame, readers: DataFrame, books: DataFrame, out_root: str) -> DataFrame:
-    """Append events passing the dump's row test (usable reader and book, rating not 0)."""
-    passed = (explicit_events(feed).join(cleaning.usable_books(books).select("isbn"), "isbn", "left_semi")
-                                   .join(cleaning.usable_readers(readers).select("user_id"), "user_id", "left_semi"))
-    return append_events(passed.select(*CLEAN_FEED.fieldNames()), out_root)
+    """Append the feed's clean events to a table."""
+    return append_events(clean_events(feed, readers, books), out_root)
 
 
 # Latest rating per (reader, book) -------------------------------------------------------

@@ -108,3 +108,19 @@ def test_missing_income_without_any_known(spark):
     assert income.predict_missing(people).collect() == []
     one_class = spark.createDataFrame([*rows, (2, 40, "x", "y", 9, ">50K"), (3, 41, "x", "y", 9, ">50K")], people.schema)
     assert [r["person_id"] for r in income.predict_missing(one_class).collect()] == [1]
+
+
+def test_error_rates_per_group(spark, medium_dir):
+    audit = jobs.audit_income_errors(spark, medium_dir).collect()
+    people = {r["person_id"]: (r["gender"], r["race"]) for r in jobs.census_model_input(spark, medium_dir).collect()}
+    groups = {}
+    for r in jobs.income_logistic_scores(spark, medium_dir).collect():
+        groups.setdefault(people[r["person_id"]], []).append((r["label"], r["prediction"]))
+    assert {(r["gender"], r["race"]) for r in audit} == set(groups)
+    for r in audit:
+        rows = groups[r["gender"], r["race"]]
+        denied = [p == 0.0 for label, p in rows if label == 1.0]
+        granted = [p == 1.0 for label, p in rows if label == 0.0]
+        assert (r["n"], r["n_positive"], r["n_predicted"]) == (len(rows), len(denied), sum(p for _, p in rows))
+        assert r["false_negative_rate"] == (pytest.approx(sum(denied) / len(denied)) if denied else None)
+        assert r["false_positive_rate"] == (pytest.approx(sum(granted) / len(granted)) if granted else None)
