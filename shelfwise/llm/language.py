@@ -3,7 +3,7 @@
 Texts are cut into windows of ``WINDOW`` bytes.  Filters of two and three bytes slide
 over a window, the strongest answer of each is kept, and a softmax turns these into
 probabilities.  A text's are the mean over its windows, weighted by their length.  Bytes
-are first folded to 64 symbols, so a trained filter's answers fit in a table and a
+are first folded to 80 symbols, so a trained filter's answers fit in a table and a
 convolution is one look-up for each position.
 """
 
@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 from .words import Texts, slices
 
 WINDOW = 256
-SYMBOLS = 64
+# First bytes of UTF-8 letters where another script or part of one begins: accented Latin (three),
+# Greek (two), Cyrillic (three with Armenian), Hebrew, Arabic, Indic and Thai, Georgian and others,
+# punctuation, kana, Han, Hangul, compatibility forms, and all beyond.
+SCRIPTS = [0xC3, 0xC4, 0xC6, 0xCE, 0xCF, 0xD0, 0xD1, 0xD2, 0xD6, 0xD8, 0xE0, 0xE1, 0xE2, 0xE3, 0xE4, 0xEA, 0xEE, 0xF0]
+SYMBOLS = 62 + len(SCRIPTS)
 FILTERS = 16              # of each width
 WIDTHS = (2, 3)
 TEXTS_PER_LANGUAGE = 400
@@ -31,14 +35,13 @@ UNKNOWN = "und"
 
 
 def _symbols() -> np.ndarray:
-    """Space 0, letters 1-26 in either case, digits 27, signs 28, then the bytes of other letters."""
+    """Space 0, letters 1-26 in either case, digits 27, signs 28, then later and first bytes of other letters."""
     table = np.full(256, 28, dtype=np.uint8)
     table[:33] = 0
     table[48:58] = 27
     table[65:91] = table[97:123] = np.arange(1, 27)
     table[128:192] = 29 + np.arange(64) % 32   # continuation bytes; Latin capitals fold to small letters
-    table[192:] = 61
-    table[0xC3] = 62
+    table[192:] = 61 + np.searchsorted(SCRIPTS, np.arange(192, 256), side="right")
     return table
 
 
@@ -138,8 +141,12 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     Rows without a language or text are passed over; None if nothing is left.
     """
     known = docs.select(F.col(key).alias("of"), F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND text <> ''")
+    # About four times as many as needed are ranked, however many texts a language has.
+    drawn = F.xxhash64("of") / 2.0**64 + 0.5
+    counts = known.groupBy("lang").agg(F.count("*").alias("n"))  # a row per language, as the network has outputs
+    few = known.select("of", "lang").join(F.broadcast(counts), "lang").where(drawn * F.col("n") <= 4 * TEXTS_PER_LANGUAGE)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("of"), "of")
-    chosen = known.select("of", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= TEXTS_PER_LANGUAGE)
+    chosen = few.withColumn("place", F.row_number().over(order)).where(F.col("place") <= TEXTS_PER_LANGUAGE)
     sample = known.join(F.broadcast(chosen.select("of")), "of", "left_semi").select("lang", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -53,6 +53,17 @@ def test_language_of_odd_texts(spark):
     assert learn_languages(docs.limit(0)) is None and identify_language(docs.limit(0), None).count() == 0
 
 
+def test_scripts_are_told_apart_by_their_first_bytes(spark):
+    # Made-up words: every Greek letter has a Cyrillic one with the same second byte.
+    draw = np.random.default_rng(5)
+    letters = {"el": [chr(0x3B1 + i) for i in range(15)], "ru": [chr(0x431 + i) for i in range(15)]}
+    assert [c.encode()[1] for c in letters["el"]] == [c.encode()[1] for c in letters["ru"]]
+    rows = [(i, " ".join("".join(draw.choice(letters[lang], 5)) for _ in range(30)), lang) for i, lang in enumerate(["el", "ru"] * 40)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING")
+    got = identify_language(docs.where("doc_id >= 40"), learn_languages(docs.where("doc_id < 40"))).collect()
+    assert len(got) == 40 and all(r["lang_pred"] == r["lang"] for r in got)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p><p>no";</script></head><body>
 <header><a href=/>Home</a> Site name</header><nav><ul><li><a href=/a>One</a></li></ul></nav><!-- <p>no</p> -->
 <div class="cookie-notice">We use cookies</div>
