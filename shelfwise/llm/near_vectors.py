@@ -30,6 +30,7 @@ class Rounded:
     """Vectors of length one, their 8-bit steps, and the error this makes."""
 
     def __init__(self, vectors: np.ndarray):
+        vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # squares of any length stay in range
         self.unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         self.scale = np.abs(self.unit).max(axis=1) / 127
         steps = np.rint(self.unit / self.scale[:, None])

@@ -221,6 +221,12 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch, block):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got.collect()} == brute_groups(rows, 0.93)
 
 
+def test_vectors_of_any_length_link(spark):
+    rows = [(i, [size, 2 * size], 1) for i, size in enumerate([1e-170, 1.0, 1e200, 1e-320])] + [(4, [1e200, -1e200], 1)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"))
+    assert {r["vec_id"]: r["n_links"] for r in got.collect()} == {0: 3, 1: 3, 2: 3, 3: 3, 4: 0}
+
+
 def test_near_vectors_of_given_embeddings(spark, data_root):
     folder = os.path.join(data_root, "odd")
     rows = [tuple(r[c] for c in ("vec_id", "embedding", "label")) for r in jobs.read(spark, folder, "embeddings").collect()]
