@@ -57,6 +57,10 @@ def test_recommendations_are_the_exact_best(spark, small_dir, monkeypatch):
         assert got[user] == [isbn for _, isbn in scores[:5]]
 
 
+def test_fit_deletes_what_early_iterations_shuffled():
+    assert factorization.als(32, 0.25, 20, True).getCheckpointInterval() <= 2
+
+
 def test_blocks_of_short_books_are_skipped(spark):
     """Made-up factors: the first two readers have five good books already, the third only four."""
     users = spark.createDataFrame([(0, 1.0), (1, 2.0), (2, 1.0)], "user_code INT, length DOUBLE")
