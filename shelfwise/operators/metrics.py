@@ -38,20 +38,21 @@ def macro_mean(per_group: DataFrame, value: str = "mse") -> DataFrame:
                          F.avg(value).alias("macro_mse"))
 
 
-def roc_auc(scored: DataFrame, label: str, score: str, positive=1.0) -> DataFrame:
+def roc_auc(scored: DataFrame, label: str, score: str, positive=1.0, weight: str | None = None) -> DataFrame:
     """One row (n_pos, n_neg, auc): exact area under the ROC curve.
 
     The Mann-Whitney form: each positive earns the negatives scored lower plus
     half of those tied with it.  Rows are grouped by distinct score (partial
     aggregation), and the running count of negatives below each score is a
     distributed prefix sum, so no step holds all scores in one task.  auc is
-    null when either class is empty.
+    null when either class is empty.  A row counts ``weight`` times, a whole number.
     """
     from .ranking import prefix_sum
-    rows = scored.select(F.col(score).cast("double").alias("_s"),
+    times = F.lit(1) if weight is None else F.col(weight)
+    rows = scored.select(F.col(score).cast("double").alias("_s"), times.alias("_n"),
                          (F.col(label) == F.lit(positive)).cast("int").alias("_p"))
-    groups = rows.groupBy("_s").agg(F.sum("_p").alias("_pos"),
-                                    (F.count(F.lit(1)) - F.sum("_p")).alias("_neg"))
+    groups = rows.groupBy("_s").agg(F.sum(F.col("_n") * F.col("_p")).alias("_pos"),
+                                    (F.sum("_n") - F.sum(F.col("_n") * F.col("_p"))).alias("_neg"))
     ranked = prefix_sum(groups, "_s", "_neg", "_below")
     totals = ranked.agg(F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"),
                         F.sum(F.col("_pos") * (F.col("_below") + 0.5 * F.col("_neg"))).alias("_wins"))

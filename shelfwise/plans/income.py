@@ -5,8 +5,11 @@ category), incomplete rows dropped, and rows split 70/30 by a bucket of
 person_id.  Encoders are fitted on training rows only: gender and race are
 numbered by training frequency (ties by value) and one-hot encoded with the last
 category dropped, then age and education years follow; the label is the income
-class numbered the same way, so the commonest class is 0.  The encoded rows are
-computed once and shared by all four learners.
+class numbered the same way, so the commonest class is 0.
+
+People who are equal in label and features count as one row with their number as its
+weight, so learners and scores cost work by the number of different people.  Only the
+random forest, which draws people by chance, reads everyone.
 
 Category numbering is a grouped count plus a distributed numbering, so no
 vocabulary is collected to the driver; learners are Spark ML estimators.
@@ -30,6 +33,7 @@ NUMERIC = ["age", "education_years"]
 TEXT_COLUMNS = ["race", "gender", "income"]
 HIGH_INCOME = ">50K"
 SEED = 5
+PEOPLE_PER_TASK = 250_000
 
 
 def load_census(spark: SparkSession, path: str) -> DataFrame:
@@ -85,15 +89,18 @@ def encoded(split_rows: DataFrame) -> DataFrame:
     """Rows with category indices and label; rows with a value unseen in train drop."""
     index = train_index(split_rows)
     rows = with_category_indices(split_rows, index)
-    return rows.join(label_index(split_rows, index).select("income", "label"), "income")
+    return rows.join(F.broadcast(label_index(split_rows, index).select("income", "label")), "income")
 
 
 def with_category_indices(rows: DataFrame, index: DataFrame) -> DataFrame:
-    """Add each category column's number; rows with a value that ``index`` lacks drop."""
+    """Add each category column's number; rows with a value that ``index`` lacks drop.
+
+    The few categories are sent to the people, never the other way round.
+    """
     for c in CATEGORICAL:
         idx = index.where(F.col("column_name") == c).select(
             F.col("category").alias(c), F.col("idx").cast("double").alias(f"{c}_idx"))
-        rows = rows.join(idx, c)
+        rows = rows.join(F.broadcast(idx), c)
     return rows
 
 
@@ -119,12 +126,17 @@ def features_table(split_rows: DataFrame) -> DataFrame:
                                         vector_to_array("features").alias("features"))
 
 
+def tally(features: DataFrame) -> DataFrame:
+    """Each different (split, label, features) once, with the number ``n`` of people who have it."""
+    return features.groupBy("split", "label", "features").agg(F.count("*").alias("n"))
+
+
 LEARNERS = {
-    "logistic": lambda: LogisticRegression(maxIter=100, regParam=0.0, threshold=0.5),
-    "tree": lambda: DecisionTreeClassifier(maxDepth=5, impurity="gini", seed=SEED),
+    "logistic": lambda: LogisticRegression(maxIter=100, regParam=0.0, threshold=0.5, weightCol="n"),
+    "tree": lambda: DecisionTreeClassifier(maxDepth=5, impurity="gini", seed=SEED, weightCol="n"),
     "forest": lambda: RandomForestClassifier(numTrees=100, maxDepth=5, seed=SEED),
     "boosted": lambda: GBTClassifier(maxIter=20, stepSize=0.1, maxDepth=5,
-                                     lossType="logistic", seed=SEED),
+                                     lossType="logistic", seed=SEED, weightCol="n"),
 }
 
 
@@ -138,54 +150,64 @@ def positive_probability(scored: DataFrame, column: str = "probability") -> Data
 
 
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> float | None:
-    """Exact ROC AUC of ``score`` for label 1.0, equal scores counting one half."""
-    return metrics.roc_auc(scored, label, score).first()["auc"]
+    """Exact ROC AUC of ``score`` for label 1.0 over ``n`` people a row, equal scores counting one half."""
+    return metrics.roc_auc(scored, label, score, weight="n").first()["auc"]
 
 
-def fit_and_score(features: DataFrame, model: str, score_column: str = "probability"):
-    """Fit one learner on train rows; return the model and its scored test rows."""
-    train = features.where(F.col("split") == "train")
-    test = features.where(F.col("split") == "test")
+def fit_and_score(features: DataFrame, tallied: DataFrame, model: str, score_column: str = "probability"):
+    """Fit one learner on train rows; return the model and its scored test rows, tallied.
+
+    ``features`` has a row for each person, ``tallied`` is their :func:`tally`.
+    """
+    train = tallied.where(F.col("split") == "train")
+    n_rows, n_people = train.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    if model != "forest":
+        train = train.coalesce(max(1, -(-n_rows // PEOPLE_PER_TASK)))  # each task answers the driver once a step
+    else:
+        train = features.where(F.col("split") == "train").select("label", "features")
+        if n_people > PEOPLE_PER_TASK:
+            train = train.repartition(-(-n_people // PEOPLE_PER_TASK))
     fitted = LEARNERS[model]().fit(train)
-    scored = positive_probability(fitted.transform(test), score_column)
+    scored = positive_probability(fitted.transform(tallied.where(F.col("split") == "test")), score_column)
     return fitted, scored
 
 
 def classification_summary(spark: SparkSession, census: DataFrame, model: str,
                            score_column: str = "probability") -> DataFrame:
     """One row (n_train, n_test, auc) for one learner, scored by ``score_column``."""
-    features = featurize(split(model_input(census))).persist()
+    features = featurize(split(model_input(census)))
+    tallied = tally(features).persist()
     try:
-        counts = features.groupBy().agg(F.count_if(F.col("split") == "train").alias("n_train"),
-                                        F.count_if(F.col("split") == "test").alias("n_test")).first()
-        _, scored = fit_and_score(features, model, score_column)
+        counts = tallied.agg(*[F.coalesce(F.sum(F.when(F.col("split") == part, F.col("n"))), F.lit(0)).alias(f"n_{part}")
+                               for part in ("train", "test")]).first()
+        _, scored = fit_and_score(features, tallied, model, score_column)
         auc = roc_auc(scored)
     finally:
-        features.unpersist()
+        tallied.unpersist()
     return spark.createDataFrame([(counts["n_train"], counts["n_test"], auc)],
                                  "n_train BIGINT, n_test BIGINT, auc DOUBLE")
 
 
 def compare_classifiers(spark: SparkSession, census: DataFrame) -> DataFrame:
     """AUC of all four learners on one shared encoding and split."""
-    features = featurize(split(model_input(census))).persist()
+    features = featurize(split(model_input(census)))
+    tallied = tally(features).persist()
     try:
-        n_test = features.where(F.col("split") == "test").count()
+        n_test = tallied.where(F.col("split") == "test").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
         rows = []
         for name in LEARNERS:
-            _, scored = fit_and_score(features, name)
+            _, scored = fit_and_score(features, tallied, name)
             rows.append((name, n_test, roc_auc(scored)))
     finally:
-        features.unpersist()
+        tallied.unpersist()
     return spark.createDataFrame(rows, "model STRING, n_test BIGINT, auc DOUBLE")
 
 
 def logistic_scores(census: DataFrame, *keep: str) -> DataFrame:
     """Per test person: the columns to keep, margin for label 1.0, its sigmoid and the 0.5-threshold class."""
     features = featurize(split(model_input(census)), *keep)
-    train = features.where(F.col("split") == "train")
     test = features.where(F.col("split") == "test")
-    fitted = LEARNERS["logistic"]().fit(train)
+    fitted = LEARNERS["logistic"]().fit(tally(features).where(F.col("split") == "train"))
     margin = vector_to_array(F.col("rawPrediction"))[1]
     scored = fitted.transform(test).select("person_id", *keep, "label", margin.alias("margin"))
     probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))
@@ -220,7 +242,7 @@ def predict_missing(census: DataFrame) -> DataFrame:
     if known.isEmpty():
         return census.sparkSession.createDataFrame([], "person_id BIGINT, probability DOUBLE, above_50k BOOLEAN")
     features = assemble(rows)
-    fitted = LEARNERS["logistic"]().fit(features.where(F.col("split") == "train"))
+    fitted = LEARNERS["logistic"]().fit(tally(features).where(F.col("split") == "train"))
     scored = positive_probability(fitted.transform(features.where(F.col("split") == "unknown").drop("label")))
     return scored.select("person_id", F.col("score").alias("probability"), (F.col("score") > 0.5).alias("above_50k"))
 

@@ -65,6 +65,33 @@ def test_compare_classifiers_quality(spark, medium_dir):
     assert all(r["auc"] > 0.80 for r in rows)
 
 
+def test_equal_people_are_learned_from_once(spark, medium_dir):
+    census = income.load_census(spark, os.path.join(medium_dir, "census.parquet"))
+    features = income.featurize(income.split(income.model_input(census)))
+    once, twice = income.tally(features), income.tally(features.union(features))
+    assert once.count() == twice.count() < features.count()
+    assert twice.agg({"n": "sum"}).first()[0] == 2 * features.count()
+    aucs = [income.roc_auc(income.fit_and_score(features, rows, "tree")[1]) for rows in (once, twice)]
+    assert aucs[0] == pytest.approx(aucs[1], abs=1e-9)
+
+
+def test_forest_shares_people_out_to_tasks(spark, medium_dir, monkeypatch):
+    census = income.load_census(spark, os.path.join(medium_dir, "census.parquet"))
+    features = income.featurize(income.split(income.model_input(census))).coalesce(1)
+    learned = []
+
+    class Learner:
+        def fit(self, train):
+            learned.append(train.rdd.getNumPartitions())
+            return income.DecisionTreeClassifier(maxDepth=2).fit(train)
+
+    monkeypatch.setitem(income.LEARNERS, "forest", Learner)
+    monkeypatch.setattr(income, "PEOPLE_PER_TASK", 1000)
+    income.fit_and_score(features, income.tally(features), "forest")
+    n_train = features.where("split = 'train'").count()
+    assert learned == [-(-n_train // 1000)]
+
+
 def test_tree_scored_by_raw_output(spark, medium_dir):
     from shelfwise.plans import income
     census = income.load_census(spark, os.path.join(medium_dir, "census.parquet"))
