@@ -34,3 +34,11 @@ CASES = [
 def test_matches_duckdb_sql(spark, data_root, folder, name, sql):
     d = os.path.join(data_root, folder)
     assert_same(getattr(jobs, name)(spark, d), duck(d), sql)
+
+
+def test_duplicate_report_deals_pairs_out_to_tasks(spark, monkeypatch):
+    monkeypatch.setattr(reports, "PAIRS_PER_TASK", 10)
+    ratings = spark.createDataFrame([(i % 150, "a", i % 3) for i in range(200)], "user_id BIGINT, isbn STRING, rating INT")
+    report = reports.duplicate_rating_report(ratings)
+    assert report.rdd.getNumPartitions() == 20
+    assert {r["user_id"] for r in report.collect()} == set(range(50))
