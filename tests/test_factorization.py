@@ -40,6 +40,8 @@ def test_recommendations_are_the_exact_best(spark, small_dir, monkeypatch):
 
     monkeypatch.setattr(factorization, "READER_BLOCK", 50)
     monkeypatch.setattr(factorization, "BOOK_BLOCK", 70)
+    monkeypatch.setattr(factorization, "READERS_AT_ONCE", 20)
+    monkeypatch.setattr(factorization, "BOOKS_AT_ONCE", 30)
     clean = jobs.clean_ratings(spark, small_dir)
     codes = factorization.Codes.of(clean)
     coded = codes.encode(clean)
@@ -61,6 +63,26 @@ def test_fit_deletes_what_early_iterations_shuffled():
     assert factorization.als(32, 0.25, 20, True).getCheckpointInterval() <= 2
 
 
+def test_few_readers_of_many_share_a_block(spark, monkeypatch):
+    """Made-up factors: readers whose codes lie far apart do not each have the books sent to them."""
+    search = factorization.best_in_block
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(table, n):
+        seen.add(1)
+        return search(table, n)
+
+    monkeypatch.setattr(factorization, "best_in_block", counted)
+    users = spark.createDataFrame([(i * 100_000, [1.0, float(i)]) for i in range(20)], "user_code INT, features ARRAY<FLOAT>")
+    books = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(8)], "id INT, features ARRAY<FLOAT>")
+    codes = factorization.Codes(users.selectExpr("cast(user_code AS bigint) AS user_id", "user_code"),
+                                books.selectExpr("cast(id AS string) AS isbn", "id AS item_code"))
+    rated = spark.createDataFrame([(0, 7)], "user_code INT, item_code INT")
+    best = factorization.best_unread(users, books, rated, codes, 2).orderBy("user_id", "rank").collect()
+    assert [r["isbn"] for r in best] == ["6", "5"] + ["7", "6"] * 19
+    assert seen.value == 1
+
+
 def test_blocks_of_short_books_are_skipped(spark):
     """Made-up factors: the first two readers have five good books already, the third only four."""
     users = spark.createDataFrame([(0, 1.0), (1, 2.0), (2, 1.0)], "user_code INT, length DOUBLE")
