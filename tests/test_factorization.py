@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 import pytest
 from duck_sql import assert_same, duck
@@ -63,6 +65,23 @@ def test_fit_deletes_what_early_iterations_shuffled():
     assert factorization.als(32, 0.25, 20, True).getCheckpointInterval() <= 2
 
 
+def test_sweep_deletes_finished_fits(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "sweep_settings", lambda grid: [(2, reg, 1) for reg in (0.1, 0.2, 0.3, 0.4, 0.5, 0.6)])
+    split = spark.createDataFrame([(u, str(b), 1 + (u * b) % 9, "test" if (u + b) % 5 == 0 else "train")
+                                   for u in range(6) for b in range(6)], "user_id BIGINT, isbn STRING, rating INT, split STRING")
+
+    def held():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before = held()
+    assert factorization.sweep(spark, split, "reg").count() == 6
+    most = 2 * factorization.FITS_AT_ONCE  # the factors of readers and of books
+    end = time.time() + 20
+    while len(held() - before) > most and time.time() < end:
+        time.sleep(0.2)
+    assert len(held() - before) <= most
+
+
 def test_few_readers_of_many_share_a_block(spark, monkeypatch):
     """Made-up factors: readers whose codes lie far apart do not each have the books sent to them."""
     search = factorization.best_in_block
