@@ -102,6 +102,14 @@ def test_few_readers_of_many_share_a_block(spark, monkeypatch):
     assert seen.value == 1
 
 
+def test_books_that_few_readers_want_are_sent_once(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "READER_BLOCK", 10)
+    wanted = spark.range(100).selectExpr("cast(id AS int) AS user_code", "explode(if(id % 20 = 0, array(0, 1), array(0))) AS books")
+    blocks = {r["books"]: r["n"] for r in factorization.in_reader_blocks(wanted, 3).groupBy("books")
+              .agg(F.countDistinct("readers").alias("n")).collect()}
+    assert blocks == {0: 10, 1: 1}
+
+
 def test_blocks_of_short_books_are_skipped(spark):
     """Made-up factors: the first two readers have five good books already, the third only four."""
     users = spark.createDataFrame([(0, 1.0), (1, 2.0), (2, 1.0)], "user_code INT, length DOUBLE")
