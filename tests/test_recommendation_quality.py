@@ -3,6 +3,7 @@ import os
 import numpy as np
 import pytest
 from duck_sql import duck
+from pyspark.sql import functions as F
 
 from shelfwise import jobs
 from shelfwise.plans import cleaning, evaluation, similar
@@ -49,6 +50,40 @@ def test_similar_books_over_many_tiles(spark, monkeypatch):
         assert got.get(isbn[b], []) == [(i, n) for _, i, n in near[:5]]
 
 
+def test_similar_books_of_active_readers(spark, monkeypatch):
+    monkeypatch.setattr(similar, "MANY", 40)
+    rng = np.random.default_rng(4)
+    # Four active readers share most books; forty others rated a few each.
+    n_books = 300
+    seen = np.zeros((44, n_books), int)
+    seen[:4] = rng.random((4, n_books)) < [[1.0], [0.6], [0.5], [0.3]]
+    for u in range(4, 44):
+        seen[u, rng.integers(0, n_books, 12)] = 1
+    isbn = [f"{b:05d}" for b in range(n_books)]
+    clean = spark.createDataFrame([(int(u), isbn[b], 5) for u, b in zip(*np.nonzero(seen))], "user_id BIGINT, isbn STRING, rating INT")
+    books = spark.createDataFrame([(i, f"title {i}") for i in isbn], "isbn STRING, title STRING")
+    got = {}
+    for r in similar.similar_books(clean, books).orderBy("isbn", "rank").collect():
+        got.setdefault(r["isbn"], []).append((r["similar_isbn"], r["n_common"]))
+    common, sizes = seen.T @ seen, seen.sum(axis=0)
+    for b in range(n_books):
+        near = sorted((-common[b, o] ** 2 / sizes[o], isbn[o], common[b, o])
+                      for o in range(n_books) if o != b and common[b, o] >= 2)
+        assert got.get(isbn[b], []) == [(i, n) for _, i, n in near[:5]]
+
+
+def test_one_active_reader_costs_no_pair_of_tiles(spark, monkeypatch):
+    active = spark.createDataFrame([(b, 2, [7]) for b in range(100)], "book BIGINT, n_readers BIGINT, active ARRAY<BIGINT>")
+    assert similar.shared_by_active(active, 5).count() == 0
+    monkeypatch.setattr(similar, "TILE", 8)
+    # A hundred books with the same two active readers: six stand for all, in one tile.
+    alike = active.withColumn("active", F.array(F.lit(7), F.lit(8)).cast("array<bigint>"))
+    pairs = {}
+    for r in similar.shared_by_active(alike, 5).collect():
+        pairs.setdefault(r["book"], set()).add(r["similar"])
+    assert pairs == {b: set(range(6)) - {b} for b in range(100)}
+
+
 def test_refreshed_tables_agree_and_replace(spark, small_dir):
     from shelfwise.session import job_dir
     from shelfwise.sources import published
