@@ -65,6 +65,34 @@ def test_fit_deletes_what_early_iterations_shuffled():
     assert factorization.als(32, 0.25, 20, True).getCheckpointInterval() <= 2
 
 
+def test_fit_keeps_the_shuffles_of_one_iteration(spark):
+    assert factorization.als(32, 0.25, 20, True).getCheckpointInterval() == 1
+
+
+def test_serving_starts_without_what_the_fit_held(spark, tmp_path, monkeypatch):
+    clean = spark.createDataFrame([(u, str(b), 1 + (u * b) % 9) for u in range(6) for b in range(u, 8)],
+                                  "user_id BIGINT, isbn STRING, rating INT")
+    books = spark.createDataFrame([(str(b), "title", "cover") for b in range(8)], "isbn STRING, title STRING, image_url_m STRING")
+    wanted = clean.select("user_id", F.current_timestamp().alias("asked_at")).distinct()
+    serve, left = factorization.recommend_unread, []
+
+    def held():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def serve_later(*args):
+        end = time.time() + 20
+        while held() - before and time.time() < end:
+            factorization.delete_remains(spark)
+            time.sleep(0.2)
+        left.append(len(held() - before))
+        return serve(*args)
+
+    before = held()
+    monkeypatch.setattr(factorization, "recommend_unread", serve_later)
+    factorization.recommendation_job(spark, clean, books, wanted, str(tmp_path / "runs"), "made up")
+    assert left == [0]
+
+
 def test_sweep_deletes_finished_fits(spark, monkeypatch):
     monkeypatch.setattr(factorization, "sweep_settings", lambda grid: [(2, reg, 1) for reg in (0.1, 0.2, 0.3, 0.4, 0.5, 0.6)])
     split = spark.createDataFrame([(u, str(b), 1 + (u * b) % 9, "test" if (u + b) % 5 == 0 else "train")
