@@ -26,9 +26,12 @@ DRAWN = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 12)]))
 LEAST_GAIN = 1e-6
 
 
-def scrambled(*numbers: np.ndarray | int) -> np.ndarray:
-    """An even 64-bit number for each combination of whole numbers."""
-    x = np.uint64(0)
+def scrambled(*numbers: np.ndarray | int, begun: np.ndarray | int = 0) -> np.ndarray:
+    """An even 64-bit number for each combination of whole numbers.
+
+    ``begun`` is the result for the numbers before these, which need not be gone through again.
+    """
+    x = np.asarray(begun, np.uint64)
     with np.errstate(over="ignore"):
         for number in numbers:
             x = (x ^ np.asarray(number).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)
@@ -47,11 +50,12 @@ class Trees:
 
     def nodes(self, codes: np.ndarray) -> np.ndarray:
         """The node that each row reaches, a row of the result for each tree."""
-        every, rows = np.arange(len(self.col))[:, None], np.arange(len(codes))
+        first, rows = np.arange(len(self.col))[:, None] * self.col.shape[1], np.arange(len(codes)) * codes.shape[1]
         at = np.ones((len(self.col), len(codes)), dtype=np.int64)
-        for _ in range(self.depth):
-            col, code = self.col[every, at], self.code[every, at]
-            own = codes[rows, col]
+        last_split = np.flatnonzero((self.col >= 0).any(axis=0)).max(initial=0)
+        for _ in range(int(last_split).bit_length()):  # the levels grown so far
+            col, code = self.col.take(first + at), self.code.take(first + at)
+            own = codes.take(rows + np.maximum(col, 0))
             yes = np.where(col < self.n_categorical, own == code, own <= code)
             at = np.where(col < 0, at, 2 * at + ~yes)
         return at
@@ -102,29 +106,34 @@ class Level:
     def totals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, tree, node, _, weight, label = self.rows(batch)
-            yield self.sums(tree, node, -1, np.zeros_like(tree), weight, weight * label)
+            yield self.sums(tree * self.trees.col.shape[1] + node, -1, np.zeros_like(tree), weight, weight * label)
 
     def splits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums on the yes side of every split."""
+        every_tree, every_node = np.indices(self.trees.col.shape).reshape(2, -1)
+        nodes = scrambled(every_tree, every_node)
         for batch in batches:
             codes, tree, node, row, weight, label = self.rows(batch)
+            place, total = tree * self.trees.col.shape[1] + node, weight * label
             for col in range(codes.shape[1]):
-                code, numeric = codes[row, col], col >= self.trees.n_categorical
-                # A tree of many looks at a third of the splits in each node.
-                seen = scrambled(tree, node, col, 0 if numeric else code) % np.uint64(3) == 0 if self.sampled else slice(None)
-                parts = tree[seen], node[seen], code[seen], weight[seen], (weight * label)[seen]
-                yield self.up_to(col, *parts) if numeric else self.sums(*parts[:2], col, *parts[2:])
-
-    def sums(self, tree: np.ndarray, node: np.ndarray, col: int, code: np.ndarray, n: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
-        size = self.trees.col.shape[1]
-        keys, which = np.unique(((tree * size + node) << 32) | (code.astype(np.int64) + 1), return_inverse=True)
+                code, numeric = codes[:, col].take(row), col >= self.trees.n_categorical
+                parts = place, code, weight, total
+                if self.sampled:  # a tree of many looks at a third of the splits in each node
+                    draw = scrambled(0, begun=scrambled(col, begun=nodes)).take(place) if numeric else \
+                        scrambled(code, begun=scrambled(col, begun=nodes).take(place))
+                    seen = np.flatnonzero(draw % np.uint64(3) == 0)
+                    parts = [part.take(seen) for part in parts]
+                yield self.up_to(col, *parts) if numeric else self.sums(parts[0], col, *parts[1:])
+
+    def sums(self, place: np.ndarray, col: int, code: np.ndarray, n: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
+        keys, which = np.unique((place << 32) | (code.astype(np.int64) + 1), return_inverse=True)
         place = keys >> 32
         return self.batch(place, col, (keys & 0xFFFFFFFF) - 1,
                           np.bincount(which, n, len(keys)), np.bincount(which, total, len(keys)))
 
-    def up_to(self, col: int, tree: np.ndarray, node: np.ndarray, code: np.ndarray, n: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
-        size, bins = self.trees.col.shape[1], self.bins[col - self.trees.n_categorical]
-        places, which = np.unique(tree * size + node, return_inverse=True)
+    def up_to(self, col: int, place: np.ndarray, code: np.ndarray, n: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
+        bins = self.bins[col - self.trees.n_categorical]
+        places, which = np.unique(place, return_inverse=True)
         below = [np.bincount(which * (bins + 1) + code, w, len(places) * (bins + 1)).reshape(-1, bins + 1).cumsum(axis=1)[:, :-1].ravel()
                  for w in (n, total)]
         places = np.repeat(places, bins)

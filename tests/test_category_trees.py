@@ -51,6 +51,12 @@ def test_forest_learns_and_repeats(rows):
     assert np.mean((a - label) ** 2) < 0.8 * label.var()
 
 
+def test_draws_go_on_from_those_of_the_nodes():
+    codes = np.arange(-1, 50)
+    whole = category_trees.scrambled(7, 12, 3, codes)
+    assert np.array_equal(whole, category_trees.scrambled(3, codes, begun=category_trees.scrambled(7, 12)))
+
+
 def test_rows_that_cannot_be_split(rows):
     same = rows.limit(3).selectExpr("array(1, 1, 0) AS codes", "4D AS label", "key")
     assert category_trees.boosted(same, [1], 2).predict(np.array([[1, 1, 0], [9, -1, 5]])).tolist() == [4.0, 4.0]
