@@ -106,7 +106,7 @@ def shared_by_active(books: DataFrame, n: int) -> DataFrame:
 def best_in_tiles(n: int):
     """A function that counts the common readers of two tiles' books and keeps each book's best ``n``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = np.zeros(TILE * TILE, np.int64)
+        common = np.zeros((TILE, TILE), np.int64)
         readers_a, readers_b = np.ones(TILE, np.int64), np.ones(TILE, np.int64)
         tile_a = tile_b = 0
         for batch in batches:
@@ -116,7 +116,6 @@ def best_in_tiles(n: int):
             books_a, lengths_a = listed(batch["books_a"], readers_a)
             books_b, lengths_b = listed(batch["books_b"], readers_b)
             add_pairs(common, books_a, lengths_a, books_b, lengths_b)
-        common = common.reshape(TILE, TILE)
         if tile_a == tile_b:
             np.fill_diagonal(common, 0)
         yield best_partners(common, readers_b, tile_a, tile_b, n)
@@ -129,7 +128,7 @@ def best_in_tiles(n: int):
 def listed(lists: pa.ListArray, readers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All listed books as places in their tile, and each list's length; notes the books' readers."""
     entries = lists.flatten()
-    places = entries.field("book").to_numpy() % TILE
+    places = entries.field("book").to_numpy() % len(readers)
     readers[places] = entries.field("n_readers").to_numpy()
     return places, lists.value_lengths().to_numpy().astype(np.int64)
 
@@ -144,8 +143,8 @@ def add_pairs(common: np.ndarray, books_a: np.ndarray, lengths_a: np.ndarray,
     for part in np.split(np.arange(len(books_a)), np.flatnonzero(np.diff(parts)) + 1):
         many = partners[part]
         within = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        pairs = np.repeat(books_a[part], many) * TILE + books_b[np.repeat(first[part], many) + within]
-        common += np.bincount(pairs, minlength=TILE * TILE)
+        pairs = np.repeat(books_a[part], many) * len(common) + books_b[np.repeat(first[part], many) + within]
+        common += np.bincount(pairs, minlength=common.size).reshape(common.shape)
 
 
 def best_partners(common: np.ndarray, readers: np.ndarray, tile: int, other_tile: int, n: int) -> pa.RecordBatch:
@@ -163,7 +162,7 @@ def best_partners(common: np.ndarray, readers: np.ndarray, tile: int, other_tile
     place = np.arange(len(order)) - np.searchsorted(book[order], book[order])
     kept = order[place < n]
     return pa.record_batch({
-        "book": book[kept] + tile * TILE, "similar": other[kept] + other_tile * TILE, "n_common": shared[kept]})
+        "book": book[kept] + tile * len(common), "similar": other[kept] + other_tile * len(common), "n_common": shared[kept]})
 
 
 # Expected result as DuckDB SQL --------------------------------------------------
